@@ -319,3 +319,47 @@ def bronze_erp_px_cat_g1v2(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
     from spokehouse.sources.extract import rejects_from_lines
     return rejects_from_lines(_lines(spark, folder))
+
+
+# Audited loads ------------------------------------------------------------------------
+
+def _warehouse(spark: SparkSession):
+    from spokehouse.session import scratch_root
+    from spokehouse.sources.warehouse import Warehouse
+    return Warehouse(spark, scratch_root(spark, "warehouse"))
+
+
+def load_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    from spokehouse.plans import loads
+    return loads.load_bronze(_warehouse(spark), _lines(spark, folder))
+
+
+def load_silver(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    from spokehouse.plans import loads
+    return loads.load_silver(_warehouse(spark), RawTables.from_folder(spark, folder), as_of)
+
+
+def build_gold(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    from spokehouse.plans import loads
+    warehouse = _warehouse(spark)
+    warehouse.create_layers()
+    return loads.build_gold(warehouse, Load(spark, folder, as_of).silver)
+
+
+def refresh_warehouse(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    from spokehouse.plans import loads
+    return loads.refresh_warehouse(_warehouse(spark), _lines(spark, folder), as_of)
+
+
+# Incremental deliveries -------------------------------------------------------------
+
+def merge_customer_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    from spokehouse.plans import deliveries
+    return deliveries.merge_customer_delivery(_warehouse(spark), _raw(spark, folder, "crm_cust_info"),
+                                              _lines(spark, folder))
+
+
+def append_sales_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    from spokehouse.plans import deliveries
+    return deliveries.append_sales_delivery(_warehouse(spark), _raw(spark, folder, "crm_sales_details"),
+                                            _lines(spark, folder))

@@ -29,15 +29,24 @@ def rank_struct(newest: str, tiebreak: Sequence[str]) -> Column:
     )
 
 
-def newest_per_key(df: DataFrame, key: str, newest: str, tiebreak: Sequence[str]) -> DataFrame:
+def newest_per_key(df: DataFrame, key: str, newest: str, tiebreak: Sequence[str],
+                   keep_rank: bool = False) -> DataFrame:
     """One row per ``key``: the latest ``newest`` value wins, NULL dates lose,
     ties go to the first row in ascending order of ``tiebreak``.
 
     Rows equal on key, date and every tie-break column are interchangeable;
     callers pass every remaining column as a tie-break so the winner is unique.
+    With ``keep_rank`` the winner's sort struct is kept as column ``_rank`` so
+    that later records can be merged with the same rule (see ``upsert``).
     """
     payload = [c for c in df.columns if c != key]
-    best = F.min(F.struct(rank_struct(newest, tiebreak).alias(RANK_FIELD),
-                          F.struct(*payload).alias("_row"))).alias("_best")
-    return df.groupBy(key).agg(best).select(key, *[F.col(f"_best._row.{c}").alias(c) for c in payload]) \
-        .select(*df.columns)
+    ranked = df.select(key, rank_struct(newest, tiebreak).alias(RANK_FIELD), *payload)
+    return best_per_key(ranked, [key]).select(*df.columns, *([RANK_FIELD] if keep_rank else []))
+
+
+def best_per_key(ranked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per ``keys``: the row with the smallest ``_rank`` struct."""
+    payload = [c for c in ranked.columns if c not in keys and c != RANK_FIELD]
+    best = F.min(F.struct(F.col(RANK_FIELD).alias(RANK_FIELD), F.struct(*payload).alias("_row"))).alias("_best")
+    return ranked.groupBy(*keys).agg(best).select(
+        *keys, F.col(f"_best.{RANK_FIELD}").alias(RANK_FIELD), *[F.col(f"_best._row.{c}").alias(c) for c in payload])

@@ -49,15 +49,17 @@ def load_time_literal(loaded_at: datetime | None = None) -> Column:
 
 
 def silver_crm_cust_info(bronze: DataFrame, loaded_at: datetime | None = None,
-                         as_written: bool = False) -> DataFrame:
+                         as_written: bool = False, keep_rank: bool = False) -> DataFrame:
     """Newest record per customer id, names trimmed, codes decoded.
 
     Rows without an id are dropped.  The latest create date wins, NULL dates
     losing; ties go to the first row in ascending order of the raw key,
     names and codes (NULLs first), so repeated rows collapse to one.
+    ``keep_rank`` keeps the winner's raw sort struct (``_rank``) for merging
+    later deliveries by the same rule.
     """
     newest = newest_per_key(bronze.where(F.col("cst_id").isNotNull()), "cst_id", "cst_create_date",
-                            CUSTOMER_TIEBREAK)
+                            CUSTOMER_TIEBREAK, keep_rank=keep_rank)
     marital = decode("cst_material_status", MARITAL_STATUS_CODES)
     gender = decode("cst_gndr", CRM_GENDER_CODES)
     if as_written:
@@ -71,6 +73,7 @@ def silver_crm_cust_info(bronze: DataFrame, loaded_at: datetime | None = None,
         gender.alias("cst_gndr"),
         "cst_create_date",
         load_time_literal(loaded_at),
+        *(["_rank"] if keep_rank else []),
     )
 
 
@@ -109,8 +112,11 @@ def repaired_price() -> Column:
 
 
 def silver_crm_sales_details(bronze: DataFrame, loaded_at: datetime | None = None,
-                             as_written: bool = False) -> DataFrame:
-    """Every sales line with real dates and repaired amounts (one narrow projection)."""
+                             as_written: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Every sales line with real dates and repaired amounts (one narrow projection).
+
+    ``carry`` names extra input columns passed through after the table's columns.
+    """
     key = F.col("sls_prd_key")
     if as_written:
         key = F.substring(key, 1, SALES_KEY_LENGTH_AS_WRITTEN)
@@ -125,6 +131,7 @@ def silver_crm_sales_details(bronze: DataFrame, loaded_at: datetime | None = Non
         "sls_quantity",
         repaired_price().alias("sls_price"),
         load_time_literal(loaded_at),
+        *carry,
     )
 
 

@@ -1,0 +1,68 @@
+"""Keyed Parquet tables updated in place by upsert.
+
+Rows are stored in hash buckets of their key (one folder per bucket), so an
+upsert reads and rewrites only the buckets its changes touch; the rest of
+the table is not read.  The winner per key is decided by a rank struct kept
+with each row (``_rank``, smallest wins), which makes an upsert idempotent:
+applying the same changes again, or replaying a micro-batch after a restart,
+leaves the table unchanged.  Without a rank, incoming rows replace stored
+ones (for changes that carry absolute values).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from spokehouse.operators.dedup import RANK_FIELD, best_per_key
+from spokehouse.operators.materialize import materialize
+
+BUCKET = "_bucket"
+DEFAULT_BUCKETS = 64
+
+
+class KeyedTable:
+    """A table with a key, stored as ``<path>/_bucket=<n>/``."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS):
+        self.spark, self.path, self.keys, self.buckets = spark, path.rstrip("/"), list(keys), buckets
+
+    def bucket_of(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def exists(self) -> bool:
+        jvm = self.spark._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        return bool(p.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(p))
+
+    def read(self, with_rank: bool = False) -> DataFrame:
+        df = self.spark.read.parquet(self.path).drop(BUCKET)
+        return df if with_rank else df.drop(RANK_FIELD)
+
+    def _write(self, rows: DataFrame) -> None:
+        rows.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy(BUCKET).parquet(self.path)
+
+    def upsert(self, changes: DataFrame) -> None:
+        """Merge ``changes`` (table columns, ``_rank`` when ranked) into the table."""
+        ranked = RANK_FIELD in changes.columns
+        incoming = changes.withColumn(BUCKET, self.bucket_of())
+        if not ranked:
+            incoming = incoming.dropDuplicates(self.keys)
+        if not self.exists():
+            self._write(best_per_key(incoming, self.keys + [BUCKET]) if ranked else incoming)
+            return
+        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]  # at most `buckets` values
+        if not touched:
+            return
+        current = self.spark.read.parquet(self.path).where(F.col(BUCKET).isin(touched))
+        current = current.select(*incoming.columns)
+        if ranked:
+            merged = best_per_key(current.unionByName(incoming), self.keys + [BUCKET])
+        else:
+            kept = current.join(incoming.select(*self.keys), self.keys, "left_anti")
+            merged = kept.unionByName(incoming)
+        # the merged buckets are materialised before they replace the buckets they were read from
+        self._write(materialize(merged.select(*incoming.columns)))
