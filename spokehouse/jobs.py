@@ -363,3 +363,42 @@ def append_sales_delivery(spark: SparkSession, folder: str) -> DataFrame:
     from spokehouse.plans import deliveries
     return deliveries.append_sales_delivery(_warehouse(spark), _raw(spark, folder, "crm_sales_details"),
                                             _lines(spark, folder))
+
+
+# Streams ---------------------------------------------------------------------------------
+
+def _stream_root(spark: SparkSession, name: str) -> str:
+    from spokehouse.session import scratch_root
+    return scratch_root(spark, f"streams/{name}")
+
+
+def stream_silver_sales(spark: SparkSession, folder: str) -> DataFrame:
+    from spokehouse.streaming import sales
+    from spokehouse.streaming.sources import raw_table_stream
+    root = _stream_root(spark, "silver_sales")
+    source = raw_table_stream(spark, folder, "crm_sales_details", "crm_sales_details.parquet")
+    return sales.stream_silver_sales(source, f"{root}/silver/crm_sales_details", f"{root}/_checkpoint")
+
+
+def stream_latest_customers(spark: SparkSession, folder: str) -> DataFrame:
+    from spokehouse.streaming import customers
+    from spokehouse.streaming.sources import raw_table_stream
+    root = _stream_root(spark, "latest_customers")
+    source = raw_table_stream(spark, folder, "crm_cust_info", "crm_cust_info.parquet")
+    return customers.stream_latest_customers(source, f"{root}/silver/crm_cust_info", f"{root}/_checkpoint")
+
+
+def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    from spokehouse.streaming import sales
+    from spokehouse.streaming.sources import raw_table_stream
+    root = _stream_root(spark, "daily_sales")
+    source = raw_table_stream(spark, folder, "crm_sales_details", "crm_sales_details.parquet")
+    return sales.stream_daily_sales(source, root, f"{root}/_checkpoint")
+
+
+def stream_ingest_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    from spokehouse.streaming import deliveries
+    from spokehouse.streaming.sources import file_stream
+    root = _stream_root(spark, "ingest_deliveries")
+    source = file_stream(spark, folder, "extract_lines.parquet")
+    return deliveries.stream_ingest_deliveries(source, root, f"{root}/_checkpoint")

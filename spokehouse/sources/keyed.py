@@ -26,11 +26,14 @@ DEFAULT_BUCKETS = 64
 class KeyedTable:
     """A table with a key, stored as ``<path>/_bucket=<n>/``."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS,
+                 bucket_by: Sequence[str] | None = None):
         self.spark, self.path, self.keys, self.buckets = spark, path.rstrip("/"), list(keys), buckets
+        self.bucket_by = list(bucket_by or keys)
 
     def bucket_of(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+        """Bucket number of a row (the hash of ``bucket_by``, a prefix of the key)."""
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.bucket_by]), F.lit(self.buckets)).cast("int")
 
     def exists(self) -> bool:
         jvm = self.spark._jvm
@@ -49,8 +52,6 @@ class KeyedTable:
         """Merge ``changes`` (table columns, ``_rank`` when ranked) into the table."""
         ranked = RANK_FIELD in changes.columns
         incoming = changes.withColumn(BUCKET, self.bucket_of())
-        if not ranked:
-            incoming = incoming.dropDuplicates(self.keys)
         if not self.exists():
             self._write(best_per_key(incoming, self.keys + [BUCKET]) if ranked else incoming)
             return
@@ -62,7 +63,11 @@ class KeyedTable:
         if ranked:
             merged = best_per_key(current.unionByName(incoming), self.keys + [BUCKET])
         else:
-            kept = current.join(incoming.select(*self.keys), self.keys, "left_anti")
-            merged = kept.unionByName(incoming)
+            replaced = incoming.select(*[F.col(k).alias(f"_in_{k}") for k in self.keys])
+            same_key = None
+            for k in self.keys:
+                cond = current[k].eqNullSafe(replaced[f"_in_{k}"])
+                same_key = cond if same_key is None else same_key & cond
+            merged = current.join(replaced, same_key, "left_anti").unionByName(incoming)
         # the merged buckets are materialised before they replace the buckets they were read from
         self._write(materialize(merged.select(*incoming.columns)))
