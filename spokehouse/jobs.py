@@ -36,6 +36,8 @@ class Load:
         self._raw: RawTables | None = None
         self._silver: SilverTables | None = None
         self._gold: GoldTables | None = None
+        self._customers: tuple[DataFrame, int] | None = None
+        self._products: tuple[DataFrame, int] | None = None
 
     @property
     def raw(self) -> RawTables:
@@ -49,10 +51,28 @@ class Load:
             self._silver = silver_plans.build_silver(self.raw, self.as_of, self.loaded_at, self.as_written)
         return self._silver
 
+    @property
+    def customers(self) -> tuple[DataFrame, int]:
+        """Customer dimension and its row count (built once)."""
+        if self._customers is None:
+            s = self.silver
+            self._customers = gold_plans.dim_customers(s.crm_cust_info, s.erp_cust_az12, s.erp_loc_a101)
+        return self._customers
+
+    @property
+    def products(self) -> tuple[DataFrame, int]:
+        """Product dimension and its row count (built once)."""
+        if self._products is None:
+            self._products = gold_plans.dim_products(self.silver.crm_prd_info, self.silver.erp_px_cat_g1v2)
+        return self._products
+
     @property
     def gold(self) -> GoldTables:
         if self._gold is None:
-            self._gold = gold_plans.build_gold(self.silver)
+            (customers, n_customers), (products, n_products) = self.customers, self.products
+            fact = gold_plans.fact_sales(self.silver.crm_sales_details, products, customers, n_products,
+                                         n_customers)
+            self._gold = GoldTables(customers, products, fact, n_customers, n_products)
         return self._gold
 
     def report_customers(self) -> DataFrame:
@@ -108,15 +128,15 @@ def silver_erp_px_cat_g1v2(spark: SparkSession, folder: str) -> DataFrame:
 # Star schema -----------------------------------------------------------------
 
 def dim_customers(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return Load(spark, folder, as_of).gold.dim_customers
+    return Load(spark, folder, as_of).customers[0]
 
 
 def dim_customers_as_written(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return Load(spark, folder, as_of, as_written=True).gold.dim_customers
+    return Load(spark, folder, as_of, as_written=True).customers[0]
 
 
 def dim_products(spark: SparkSession, folder: str) -> DataFrame:
-    return Load(spark, folder).gold.dim_products
+    return Load(spark, folder).products[0]
 
 
 def fact_sales(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
