@@ -1,13 +1,20 @@
-"""Joins against lookup tables with a checked broadcast.
+"""Joins of a large table against a lookup table, with checked broadcasts
+and hot keys split off.
 
 A lookup side is broadcast only after counting it against a row bound (the
-count stops reading once the bound is passed).  Beyond the bound the join is
-a regular shuffle join; adaptive execution then splits partitions made
-oversized by hot keys on the large side.
+count stops reading once the bound is passed).  Beyond the bound the join
+shuffles, and a key that holds a large share of the large side (one guest
+customer can own a third of all sales lines) would land whole in one task.
+``left_lookup`` therefore finds such hot keys first, with a map-side
+combined count, and joins their rows against a broadcast of just their
+lookup rows; only the remaining keys are shuffled.  Rows with a NULL key
+match nothing and skip the join.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +22,8 @@ from pyspark.sql import functions as F
 # here are narrow (a few short columns), so this keeps a broadcast within a
 # few tens of megabytes.
 DEFAULT_BROADCAST_ROWS = 500_000
+# A key with more rows than this on the large side is joined by broadcast.
+DEFAULT_HOT_KEY_ROWS = 1_000_000
 
 
 def is_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
@@ -27,3 +36,35 @@ def join_bounded(left: DataFrame, right: DataFrame, on: Column | str | list, how
     """``left.join(right, on, how)``, broadcasting ``right`` when it is provably small."""
     side = F.broadcast(right) if is_bounded(right, max_rows) else right
     return left.join(side, on, how)
+
+
+def left_lookup(left: DataFrame, key: str, lookup: DataFrame, lookup_key: str, values: Sequence[str],
+                lookup_rows: int | None = None, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+    """Left join adding ``values`` of ``lookup`` where ``left[key] = lookup[lookup_key]``.
+
+    Every left row is kept; a key with several lookup rows repeats the left
+    row, one without gives NULL values.  ``lookup_rows`` (when known) saves
+    counting the lookup side.
+    """
+    side = lookup.select(F.col(lookup_key).alias("_lookup_key"), *values)
+    small = lookup_rows <= max_broadcast_rows if lookup_rows is not None else is_bounded(side, max_broadcast_rows)
+    if small:
+        return left.join(F.broadcast(side), F.col(key) == F.col("_lookup_key"), "left").drop("_lookup_key")
+
+    missing = [F.lit(None).cast(side.schema[v].dataType).alias(v) for v in values]
+    no_key = left.where(F.col(key).isNull()).select(*left.columns, *missing)
+    keyed = left.where(F.col(key).isNotNull())
+    hot = keyed.groupBy(F.col(key).alias("_hot_key")).agg(F.count(F.lit(1)).alias("_rows")) \
+        .where(F.col("_rows") > hot_key_rows).select("_hot_key")
+    # at most (rows / hot_key_rows) keys can be hot; check before broadcasting them
+    if not is_bounded(hot, max_broadcast_rows):
+        return no_key.unionByName(
+            keyed.join(side, F.col(key) == F.col("_lookup_key"), "left").drop("_lookup_key"))
+    hot_keys = F.broadcast(hot)
+    hot_side = side.join(hot_keys, F.col("_lookup_key") == F.col("_hot_key"), "left_semi")
+    hot_rows = keyed.join(hot_keys, F.col(key) == F.col("_hot_key"), "left_semi") \
+        .join(F.broadcast(hot_side), F.col(key) == F.col("_lookup_key"), "left").drop("_lookup_key")
+    cold_rows = keyed.join(hot_keys, F.col(key) == F.col("_hot_key"), "left_anti") \
+        .join(side, F.col(key) == F.col("_lookup_key"), "left").drop("_lookup_key")
+    return no_key.unionByName(hot_rows).unionByName(cold_rows)

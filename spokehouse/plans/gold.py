@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions import match_key
 from spokehouse.functions.codes import NOT_AVAILABLE
 from spokehouse.operators import join_bounded, number_rows
-from spokehouse.operators.lookup import DEFAULT_BROADCAST_ROWS
+from spokehouse.operators.lookup import left_lookup
 from spokehouse.plans.silver import SilverTables
 
 CUSTOMER_COLUMNS = ["customer_id", "customer_number", "first_name", "last_name", "country",
@@ -97,19 +97,15 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
     """Cleansed sales lines with surrogate keys instead of natural keys.
 
     Unmatched lines keep a NULL key; a repeated dimension row repeats the
-    line.  A dimension is broadcast when its known (or counted) row count is
-    within the bound, otherwise the join shuffles and adaptive execution
-    splits partitions made large by hot customers or products.
+    line.  Each dimension is broadcast when its known row count is within the
+    bound; otherwise the join shuffles, with hot customers or products split
+    off and joined by broadcast (see ``operators.lookup.left_lookup``).
     """
     s = sales.withColumn("_p_key", match_key("sls_prd_key"))
     p = products.select(match_key("product_number").alias("_d_key"), "product_key")
     c = customers.select(F.col("customer_id").alias("_c_id"), "customer_key")
-    if products_rows is not None and products_rows <= DEFAULT_BROADCAST_ROWS:
-        p = F.broadcast(p)
-    if customers_rows is not None and customers_rows <= DEFAULT_BROADCAST_ROWS:
-        c = F.broadcast(c)
-    joined = s.join(p, s["_p_key"] == p["_d_key"], "left") \
-        .join(c, F.col("sls_cust_id") == c["_c_id"], "left")
+    with_product = left_lookup(s, "_p_key", p, "_d_key", ["product_key"], products_rows)
+    joined = left_lookup(with_product, "sls_cust_id", c, "_c_id", ["customer_key"], customers_rows)
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",

@@ -180,3 +180,19 @@ def test_checks_fire_on_bad_rows(spark):
                                 "sls_due_dt int")
     assert sorted((r[0] or 0) for r in quality.check_raw_due_dates(due).collect()) == [
         -5, 0, 2023011, 18991231, 20500102]
+
+
+def test_left_lookup_splits_hot_keys_exactly(spark):
+    from collections import Counter
+
+    from spokehouse.operators.lookup import left_lookup
+    # one hot key with most rows, a repeated lookup key, an unknown key and NULL keys
+    left = spark.createDataFrame([(k, i) for i, k in enumerate([7] * 40 + [1, 2, 2, 3, None, None, 9])],
+                                 "k bigint, i int")
+    lookup = spark.createDataFrame([(7, "seven"), (1, "one"), (2, "two"), (2, "deux"), (3, "three")],
+                                   "lk bigint, v string")
+    expected = left.join(lookup, left["k"] == lookup["lk"], "left").select("k", "i", "v")
+    for rows, max_rows in ((None, 2), (5, 100), (None, 100)):
+        got = left_lookup(left, "k", lookup, "lk", ["v"], lookup_rows=rows, max_broadcast_rows=max_rows,
+                          hot_key_rows=10).select("k", "i", "v")
+        assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expected.collect()))
