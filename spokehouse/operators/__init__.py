@@ -2,7 +2,8 @@
 
 - ``newest_per_key``: keep one record per key, newest first, with a total
   tie-break (pre-aggregated on the map side, so a hot key stays cheap).
-- ``close_validity_ranges``: rebuild type-2 validity ranges from start dates.
+- ``add_validity_end``: rebuild type-2 validity ranges from start dates, also
+  when one key holds a large share of all versions.
 - ``number_rows``: gap-free surrogate keys 1..N in a total order, computed in
   parallel (range-sorted partitions plus per-partition offsets).
 - ``join_bounded``: left join that broadcasts the right side only after
@@ -14,6 +15,6 @@ from spokehouse.operators.dedup import newest_per_key
 from spokehouse.operators.lookup import join_bounded
 from spokehouse.operators.materialize import materialize
 from spokehouse.operators.surrogate import number_rows
-from spokehouse.operators.validity import close_validity_ranges
+from spokehouse.operators.validity import add_validity_end
 
-__all__ = ["close_validity_ranges", "join_bounded", "materialize", "newest_per_key", "number_rows"]
+__all__ = ["add_validity_end", "join_bounded", "materialize", "newest_per_key", "number_rows"]

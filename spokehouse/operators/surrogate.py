@@ -30,7 +30,11 @@ def number_rows(df: DataFrame, order: Sequence[Column], key: str,
     """
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = materialize(df.repartitionByRange(parts, *order).sortWithinPartitions(*order))
+    # a random last sort key lets the range partitioner split a large group of
+    # identical rows; identical rows are interchangeable, so keys do not change
+    salted = df.withColumn("_salt", F.rand(seed=17))
+    ordered = materialize(salted.repartitionByRange(parts, *order, F.col("_salt"))
+                          .sortWithinPartitions(*order).drop("_salt"))
     indexed = ordered.withColumn("_mid", F.monotonically_increasing_id()) \
         .withColumn("_part", F.shiftright("_mid", _ROW_BITS)) \
         .withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_part"), _ROW_BITS))

@@ -33,7 +33,7 @@ from spokehouse.functions import (
     truncating_div,
 )
 from spokehouse.functions.codes import ERP_GENDER_CODES_AS_WRITTEN
-from spokehouse.operators import close_validity_ranges, newest_per_key
+from spokehouse.operators import add_validity_end, newest_per_key
 from spokehouse.sources import RawTables
 
 CUSTOMER_TIEBREAK = ["cst_key", "cst_firstname", "cst_lastname", "cst_material_status", "cst_gndr"]
@@ -81,7 +81,8 @@ def silver_crm_prd_info(bronze: DataFrame, loaded_at: datetime | None = None) ->
     """Every product version with category id split off, cost defaulted, line
     decoded and validity rebuilt: a version ends the day before the next
     version of the same raw key starts."""
-    return bronze.select(
+    with_end = add_validity_end(bronze, "prd_key", "prd_start_dt", PRODUCT_TIEBREAK, "_end")
+    return with_end.select(
         "prd_id",
         F.translate(F.substring("prd_key", 1, 5), "-", "_").alias("cat_id"),
         F.substring("prd_key", 7, _TO_END).alias("prd_key"),
@@ -89,7 +90,7 @@ def silver_crm_prd_info(bronze: DataFrame, loaded_at: datetime | None = None) ->
         F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
         decode("prd_line", PRODUCT_LINE_CODES).alias("prd_line"),
         F.col("prd_start_dt").cast("date").alias("prd_start_dt"),
-        close_validity_ranges(bronze, "prd_key", "prd_start_dt", PRODUCT_TIEBREAK).alias("prd_end_dt"),
+        F.col("_end").alias("prd_end_dt"),
         load_time_literal(loaded_at),
     )
 

@@ -196,3 +196,20 @@ def test_left_lookup_splits_hot_keys_exactly(spark):
         got = left_lookup(left, "k", lookup, "lk", ["v"], lookup_rows=rows, max_broadcast_rows=max_rows,
                           hot_key_rows=10).select("k", "i", "v")
         assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expected.collect()))
+
+
+def test_validity_end_is_the_same_for_hot_keys(spark, sf_odd):
+    from collections import Counter
+
+    from spokehouse.operators import add_validity_end
+    from spokehouse.plans.silver import PRODUCT_TIEBREAK
+    from spokehouse.sources import read_raw
+    raw = read_raw(spark, sf_odd, "crm_prd_info")
+    # made-up extra versions: many rows under one key and under the NULL key
+    extra = spark.createDataFrame([(900 + i, key, "n", i, "M", None, None) for i in range(30)
+                                   for key in ("HOT-XX-KEY", None)], BRONZE_DDL["crm_prd_info"]) \
+        .withColumn("prd_start_dt", F.expr("timestamp_ntz'2020-01-01 00:00:00' + make_interval(0, 0, 0, prd_cost % 7)"))
+    products = raw.unionByName(extra)
+    window = add_validity_end(products, "prd_key", "prd_start_dt", PRODUCT_TIEBREAK, "end")
+    numbered = add_validity_end(products, "prd_key", "prd_start_dt", PRODUCT_TIEBREAK, "end", max_group_rows=5)
+    assert Counter(map(tuple, numbered.collect())) == Counter(map(tuple, window.collect()))
