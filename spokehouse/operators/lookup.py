@@ -7,7 +7,9 @@ shuffles, and a key that holds a large share of the large side (one guest
 customer can own a third of all sales lines) would land whole in one task.
 ``left_lookup`` therefore finds such hot keys first, with a map-side
 combined count, and joins their rows against a broadcast of just their
-lookup rows; only the remaining keys are shuffled.  Rows with a NULL key
+lookup rows.  A key repeated many times on the lookup side (copies of one
+ERP record) is handled the other way round: its few left rows are
+broadcast.  Only the remaining keys are shuffled.  Rows with a NULL key
 match nothing and skip the join.
 """
 
@@ -55,16 +57,35 @@ def left_lookup(left: DataFrame, key: str, lookup: DataFrame, lookup_key: str, v
     missing = [F.lit(None).cast(side.schema[v].dataType).alias(v) for v in values]
     no_key = left.where(F.col(key).isNull()).select(*left.columns, *missing)
     keyed = left.where(F.col(key).isNotNull())
-    hot = keyed.groupBy(F.col(key).alias("_hot_key")).agg(F.count(F.lit(1)).alias("_rows")) \
-        .where(F.col("_rows") > hot_key_rows).select("_hot_key")
-    # at most (rows / hot_key_rows) keys can be hot; check before broadcasting them
-    if not is_bounded(hot, max_broadcast_rows):
-        return no_key.unionByName(
-            keyed.join(side, F.col(key) == F.col("_lookup_key"), "left").drop("_lookup_key"))
-    hot_keys = F.broadcast(hot)
-    hot_side = side.join(hot_keys, F.col("_lookup_key") == F.col("_hot_key"), "left_semi")
-    hot_rows = keyed.join(hot_keys, F.col(key) == F.col("_hot_key"), "left_semi") \
-        .join(F.broadcast(hot_side), F.col(key) == F.col("_lookup_key"), "left").drop("_lookup_key")
-    cold_rows = keyed.join(hot_keys, F.col(key) == F.col("_hot_key"), "left_anti") \
-        .join(side, F.col(key) == F.col("_lookup_key"), "left").drop("_lookup_key")
-    return no_key.unionByName(hot_rows).unionByName(cold_rows)
+
+    def match(a: DataFrame, b: DataFrame, how: str = "left") -> DataFrame:
+        return a.join(b, F.col(key) == F.col("_lookup_key"), how).drop("_lookup_key")
+
+    def hot_keys(df: DataFrame, column: str) -> DataFrame:
+        return df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_hot_key")) \
+            .agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > hot_key_rows).select("_hot_key")
+
+    # at most (rows / hot_key_rows) keys can be hot on either side; check before broadcasting them
+    hot_left, hot_lookup = hot_keys(keyed, key), hot_keys(side, "_lookup_key")
+    if not (is_bounded(hot_left, max_broadcast_rows) and is_bounded(hot_lookup, max_broadcast_rows)):
+        return no_key.unionByName(match(keyed, side))
+    hot_lookup = hot_lookup.join(hot_left, "_hot_key", "left_anti")
+    hot = F.broadcast(hot_left.unionByName(hot_lookup))
+
+    def only(df: DataFrame, column: str, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+        return df.join(F.broadcast(keys), F.col(column) == F.col("_hot_key"), how)
+
+    lookup_of_hot_left = only(side, "_lookup_key", hot_left)
+    left_of_hot_lookup = only(keyed, key, hot_lookup)
+    # the sides to broadcast are checked too; if one is large, the plain join is left to adaptive execution
+    if not (is_bounded(lookup_of_hot_left, max_broadcast_rows) and is_bounded(left_of_hot_lookup, max_broadcast_rows)):
+        return no_key.unionByName(match(keyed, side))
+    # keys with many left rows: broadcast their few lookup rows
+    left_hot_rows = match(only(keyed, key, hot_left), F.broadcast(lookup_of_hot_left))
+    # keys with many lookup rows: broadcast their few left rows (every one of them has a match)
+    lookup_hot_rows = F.broadcast(left_of_hot_lookup) \
+        .join(only(side, "_lookup_key", hot_lookup), F.col(key) == F.col("_lookup_key"), "inner") \
+        .drop("_lookup_key")
+    cold_rows = match(only(keyed, key, hot, "left_anti"), only(side, "_lookup_key", hot, "left_anti"))
+    return no_key.unionByName(left_hot_rows).unionByName(lookup_hot_rows.select(*left.columns, *values)) \
+        .unionByName(cold_rows)

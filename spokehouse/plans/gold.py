@@ -38,7 +38,7 @@ def customer_rows(customers: DataFrame, demographics: DataFrame, locations: Data
                          "cst_gndr", "cst_create_date", match_key("cst_key").alias("_key"))
     a = demographics.select(match_key("cid").alias("_a_key"), F.col("bdate"), F.col("gen"))
     loc = locations.select(match_key("cid").alias("_l_key"), F.col("cntry"))
-    joined = c.join(a, c["_key"] == a["_a_key"], "left").join(loc, c["_key"] == loc["_l_key"], "left")
+    joined = left_lookup(left_lookup(c, "_key", a, "_a_key", ["bdate", "gen"]), "_key", loc, "_l_key", ["cntry"])
     return joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),

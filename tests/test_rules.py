@@ -189,7 +189,8 @@ def test_left_lookup_splits_hot_keys_exactly(spark):
     # one hot key with most rows, a repeated lookup key, an unknown key and NULL keys
     left = spark.createDataFrame([(k, i) for i, k in enumerate([7] * 40 + [1, 2, 2, 3, None, None, 9])],
                                  "k bigint, i int")
-    lookup = spark.createDataFrame([(7, "seven"), (1, "one"), (2, "two"), (2, "deux"), (3, "three")],
+    lookup = spark.createDataFrame([(7, "seven"), (1, "one"), (2, "two"), (2, "deux"), (3, "three")]
+                                   + [(3, f"copy{i}") for i in range(15)] + [(None, "none")],
                                    "lk bigint, v string")
     expected = left.join(lookup, left["k"] == lookup["lk"], "left").select("k", "i", "v")
     for rows, max_rows in ((None, 2), (5, 100), (None, 100)):
