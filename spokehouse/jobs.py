@@ -280,8 +280,10 @@ def check_fact_orphans(spark: SparkSession, folder: str, as_of: date = DEFAULT_A
 
 
 def data_quality_summary(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    from spokehouse.plans.checks import run_checks, summarize
-    return summarize(run_checks(Load(spark, folder, as_of)))
+    from spokehouse.plans import loads
+    warehouse = _warehouse(spark)
+    warehouse.create_layers()
+    return loads.run_quality_checks(warehouse, Load(spark, folder, as_of))
 
 
 # Reconciliation ----------------------------------------------------------------------

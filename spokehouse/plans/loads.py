@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from spokehouse import DEFAULT_AS_OF
 from spokehouse.plans import reports
+from spokehouse.plans.checks import run_checks, summarize
 from spokehouse.plans.gold import build_gold as build_gold_tables
 from spokehouse.plans.reconcile import union_all
 from spokehouse.plans.silver import SilverTables, build_silver
@@ -104,6 +105,24 @@ def publish_reports(warehouse: Warehouse, as_of: date = DEFAULT_AS_OF) -> DataFr
     return warehouse.run_stage("report", {name: publish(name) for name in REPORTS})
 
 
+def run_quality_checks(warehouse: Warehouse, load) -> DataFrame:
+    """Run every data-quality check of ``load``; write each non-empty result to
+    ``quality.<check>`` and append the summary, stamped with the run time, to
+    the quality history.  Returns the summary (check_name, offending_rows)."""
+    checks = run_checks(load)
+    summary = summarize(checks).collect()  # one row per check
+    for row in summary:
+        if row["offending_rows"] > 0:
+            warehouse.publish(checks[row["check_name"]], "quality", row["check_name"])
+    run_at = datetime.now().isoformat(sep=" ")
+    history = warehouse.spark.createDataFrame(
+        [(warehouse.run_id, run_at, r["check_name"], r["offending_rows"]) for r in summary],
+        "run_id string, run_at string, check_name string, offending_rows bigint") \
+        .withColumn("run_at", F.col("run_at").cast("timestamp_ntz"))
+    history.coalesce(1).write.mode("append").parquet(f"{warehouse.root}/quality/history")
+    return history.select("check_name", "offending_rows")
+
+
 def refresh_warehouse(warehouse: Warehouse, lines: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Extract lines -> raw -> cleansed -> star schema -> reports, stopping at
     the first failed stage; returns the audit rows of every stage."""

@@ -238,3 +238,18 @@ def test_stream_ingest_counts_each_file_once(spark, tmp_path):
     second = {r["table_name"]: (r["row_count"], r["rejected_lines"]) for r in stream_ingest_deliveries(
         file_stream(spark, str(source), "extract_lines*.parquet"), str(out), str(out / "ck")).collect()}
     assert second == first
+
+
+def test_quality_results_and_history_are_written(spark, sf_small, tmp_path):
+    from spokehouse.jobs import Load
+    warehouse = Warehouse(spark, str(tmp_path / "wh"))
+    warehouse.create_layers()
+    summary = {r["check_name"]: r["offending_rows"] for r in
+               loads.run_quality_checks(warehouse, Load(spark, sf_small)).collect()}
+    assert len(summary) == 18
+    for name, count in summary.items():
+        if count:
+            assert warehouse.read("quality", name).count() == count
+    loads.run_quality_checks(warehouse, Load(spark, sf_small))
+    history = spark.read.parquet(str(tmp_path / "wh" / "quality" / "history"))
+    assert history.count() == 36 and history.select("run_id").distinct().count() == 2
