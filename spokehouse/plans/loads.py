@@ -10,6 +10,7 @@ durations, and any error, to the audit log.
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -115,8 +116,9 @@ def run_quality_checks(warehouse: Warehouse, load) -> DataFrame:
         if row["offending_rows"] > 0:
             warehouse.publish(checks[row["check_name"]], "quality", row["check_name"])
     run_at = datetime.now().isoformat(sep=" ")
+    check_run = uuid.uuid4().hex
     history = warehouse.spark.createDataFrame(
-        [(warehouse.run_id, run_at, r["check_name"], r["offending_rows"]) for r in summary],
+        [(check_run, run_at, r["check_name"], r["offending_rows"]) for r in summary],
         "run_id string, run_at string, check_name string, offending_rows bigint") \
         .withColumn("run_at", F.col("run_at").cast("timestamp_ntz"))
     history.coalesce(1).write.mode("append").parquet(f"{warehouse.root}/quality/history")
