@@ -13,6 +13,8 @@ from __future__ import annotations
 import uuid
 from datetime import date, datetime
 
+from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,31 +26,68 @@ from spokehouse.plans.reconcile import union_all
 from spokehouse.plans.silver import SilverTables, build_silver
 from spokehouse.schemas import EXTRACT_FILES, RAW_TABLES
 from spokehouse.sources import RawTables
-from spokehouse.sources.extract import REASON, parse_lines
+from spokehouse.sources.extract import REASON, parse_lines, read_extract_files
 from spokehouse.sources.warehouse import Warehouse, new_version
 
 REPORTS = ["report_customers", "report_products", "customer_spending", "customer_segment_counts",
            "sales_by_age_group"]
 
 
+def _ingest(warehouse: Warehouse, table: str, lines: DataFrame) -> int:
+    """Parse one file type once: publish its well-formed rows, quarantine the rest.
+
+    The parsed lines are kept on executor disks for the two writes (a lost
+    executor only means recomputing its part of the parse).
+    """
+    parsed = parse_lines(lines, table).persist(StorageLevel.DISK_ONLY)
+    try:
+        rejected = parsed.where(F.col(REASON).isNotNull()).select("file_name", "line_no", "line", REASON)
+        warehouse.write_version(rejected, f"{warehouse.root}/quarantine/{table}/{new_version()}")
+        rows = parsed.where(F.col(REASON).isNull()).drop("file_name", "line_no", "line", REASON)
+        return warehouse.publish(rows, "bronze", table)
+    finally:
+        parsed.unpersist()
+
+
 def load_bronze(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Refresh the six raw tables from extract lines; quarantine malformed lines.
 
-    Each file type is parsed once; well-formed rows are published and the
-    rejected lines of the same parse are written to quarantine.
+    The delivered file names are listed once (one pass over one column) to
+    fail a table whose file is missing; each file type is parsed in one pass.
     """
     warehouse.create_layers()
     lines = lines.select("file_name", "line_no", "line")
+    delivered = [r["file_name"] for r in lines.select("file_name").distinct().collect()]  # one row per file
 
     def ingest(table: str):
         def run() -> int:
-            if lines.where(F.col("file_name").endswith(EXTRACT_FILES[table])).limit(1).count() == 0:
+            if not any(name.endswith(EXTRACT_FILES[table]) for name in delivered):
                 raise FileNotFoundError(f"no extract file for {table}")
-            parsed = parse_lines(lines, table)
-            rejected = parsed.where(F.col(REASON).isNotNull()).select("file_name", "line_no", "line", REASON)
-            warehouse.write_version(rejected, f"{warehouse.root}/quarantine/{table}/{new_version()}")
-            rows = parsed.where(F.col(REASON).isNull()).drop("file_name", "line_no", "line", REASON)
-            return warehouse.publish(rows, "bronze", table)
+            return _ingest(warehouse, table, lines)
+        return run
+
+    return warehouse.run_stage("bronze", {t: ingest(t) for t in RAW_TABLES})
+
+
+def load_bronze_from_files(warehouse: Warehouse, deliveries: str) -> DataFrame:
+    """Refresh the six raw tables from delivered CSV files.
+
+    ``deliveries`` is the folder holding delivery folders; each table reads
+    only its own files (``<deliveries>/*/source_crm/cust_info.csv`` and so
+    on), so no table scans another table's data.  A table without files
+    fails the load and keeps its previous rows.
+    """
+    warehouse.create_layers()
+    spark = warehouse.spark
+
+    def ingest(table: str):
+        def run() -> int:
+            pattern = f"{deliveries.rstrip('/')}/*/{EXTRACT_FILES[table]}"
+            try:
+                lines = read_extract_files(spark, pattern)
+            except AnalysisException as exc:
+                raise FileNotFoundError(f"no extract file for {table} at {pattern}") from exc
+            return _ingest(warehouse, table, lines)
         return run
 
     return warehouse.run_stage("bronze", {t: ingest(t) for t in RAW_TABLES})

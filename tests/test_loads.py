@@ -125,6 +125,32 @@ def test_csv_files_round_trip(spark, tmp_path):
     assert by_file == {name: len(texts) for name, texts in DELIVERY.items()}
 
 
+def write_delivery(folder, skip=()):
+    for name, texts in DELIVERY.items():
+        if name in skip:
+            continue
+        path = folder / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(("\n".join(texts) + "\n").encode("utf-8"))
+
+
+def test_bronze_from_files_matches_bronze_from_lines(spark, tmp_path):
+    folder = tmp_path / "deliveries"
+    write_delivery(folder)
+    warehouse = Warehouse(spark, str(tmp_path / "wh"))
+    audit = {r["table_name"]: r["row_count"] for r in loads.load_bronze_from_files(warehouse, str(folder)).collect()}
+    lines = lines_df(spark)
+    for table, count in audit.items():
+        expected = bronze_from_lines(lines, table)
+        assert count == expected.count()
+        assert Counter(map(tuple, warehouse.read("bronze", table).collect())) == \
+            Counter(map(tuple, expected.collect()))
+    partial = tmp_path / "partial"
+    write_delivery(partial, skip={"d1/source_erp/loc_a101.csv"})
+    with pytest.raises(TableWriteError):
+        loads.load_bronze_from_files(Warehouse(spark, str(tmp_path / "wh2")), str(partial))
+
+
 def test_failed_refresh_keeps_previous_rows(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "wh"))
     warehouse.create_layers()
