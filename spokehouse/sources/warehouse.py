@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -32,7 +33,7 @@ LAYERS = ("bronze", "silver", "gold", "report", "quality")
 SUCCESS = "_SUCCESS"
 COMMITTED = "_committed"
 AUDIT_COLUMNS = ["layer", "table_name", "status", "row_count"]
-AUDIT_LOG_DDL = AUDIT_DDL + ", seconds double, error string, run_id string, logged_at timestamp_ntz"
+AUDIT_LOG_DDL = AUDIT_DDL + ", seconds double, error string, run_id string, logged_at string"
 
 
 def new_version() -> str:
@@ -99,9 +100,19 @@ class Warehouse:
         return f"{self.root}/{layer}/{table}"
 
     def _register(self, layer: str, table: str, location: str) -> None:
+        """Point the catalog table ``<layer>.<table>`` at ``location``.
+
+        With an unchanged schema this is one catalog change; a refresh with a
+        new schema replaces the table definition.
+        """
+        name = f"{layer}.{table}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}'")
-        self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{table}")
-        self.spark.sql(f"CREATE TABLE {layer}.{table} USING parquet LOCATION '{location}'")
+        if self.spark.catalog.tableExists(name):
+            if self.spark.table(name).schema == self.spark.read.parquet(location).schema:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+                return
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
 
     def write_version(self, df: DataFrame, path: str) -> int:
         """Write ``df`` as Parquet to a new folder; returns the rows written.
@@ -155,7 +166,7 @@ class Warehouse:
         now = datetime.now().isoformat(sep=" ")
         data = [(r.layer, r.table_name, r.status, r.row_count, float(r.seconds), r.error, self.run_id, now)
                 for r in rows]
-        log = self.spark.createDataFrame(data, AUDIT_LOG_DDL.replace("logged_at timestamp_ntz", "logged_at string")) \
+        log = self.spark.createDataFrame(data, AUDIT_LOG_DDL) \
             .withColumn("logged_at", F.col("logged_at").cast("timestamp_ntz"))
         log.coalesce(1).write.mode("append").parquet(f"{self.root}/audit")
         return log.select(*AUDIT_COLUMNS)
@@ -163,7 +174,7 @@ class Warehouse:
     def audit_log(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/audit")
 
-    def run_stage(self, layer: str, jobs: dict[str, "callable"]) -> DataFrame:
+    def run_stage(self, layer: str, jobs: dict[str, Callable[[], int]]) -> DataFrame:
         """Refresh tables one by one, timing each; stop at the first failure.
 
         ``jobs`` maps a table name to a function that publishes it and
