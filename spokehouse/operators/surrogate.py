@@ -30,11 +30,14 @@ def number_rows(df: DataFrame, order: Sequence[Column], key: str,
     """
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # a random last sort key lets the range partitioner split a large group of
-    # identical rows; identical rows are interchangeable, so keys do not change
-    salted = df.withColumn("_salt", F.rand(seed=17))
-    ordered = materialize(salted.repartitionByRange(parts, *order, F.col("_salt"))
-                          .sortWithinPartitions(*order).drop("_salt"))
+    # Identical rows are first collapsed (map-side) and then re-expanded with a
+    # copy number, which makes every row distinct in the sort order: a large
+    # group of copies is then split across range partitions like any other
+    # rows, deterministically.  Copies are interchangeable, so keys are the same.
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies")) \
+        .select(*df.columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
+    ordered = materialize(copies.repartitionByRange(parts, *order, F.col("_copy"))
+                          .sortWithinPartitions(*order, F.col("_copy")).drop("_copy"))
     indexed = ordered.withColumn("_mid", F.monotonically_increasing_id()) \
         .withColumn("_part", F.shiftright("_mid", _ROW_BITS)) \
         .withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_part"), _ROW_BITS))

@@ -214,3 +214,14 @@ def test_validity_end_is_the_same_for_hot_keys(spark, sf_odd):
     window = add_validity_end(products, "prd_key", "prd_start_dt", PRODUCT_TIEBREAK, "end")
     numbered = add_validity_end(products, "prd_key", "prd_start_dt", PRODUCT_TIEBREAK, "end", max_group_rows=5)
     assert Counter(map(tuple, numbered.collect())) == Counter(map(tuple, window.collect()))
+
+
+def test_number_rows_with_many_copies(spark):
+    from spokehouse.operators import number_rows
+    rows = [(5, "b")] * 50 + [(1, "a"), (9, None), (None, "z"), (5, "a")]
+    df = spark.createDataFrame(rows, "x int, y string")
+    keyed, n = number_rows(df, [F.col("x").asc_nulls_first(), F.col("y").asc_nulls_first()], "k", num_partitions=4)
+    got = sorted((r["k"], r["x"], r["y"]) for r in keyed.collect())
+    assert n == len(rows) and [k for k, _, _ in got] == list(range(1, len(rows) + 1))
+    expected = [(None, "z"), (1, "a"), (5, "a")] + [(5, "b")] * 50 + [(9, None)]
+    assert [(x, y) for _, x, y in got] == expected
