@@ -44,6 +44,14 @@ class KeyedTable:
         df = self.spark.read.parquet(self.path).drop(BUCKET)
         return df if with_rank else df.drop(RANK_FIELD)
 
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """Stored rows whose ``bucket_by`` columns match a row of ``keys``,
+        reading only the buckets those keys hash to."""
+        wanted = keys.select(*self.bucket_by).distinct()
+        buckets = [r[0] for r in wanted.select(self.bucket_of().alias(BUCKET)).distinct().collect()]
+        stored = self.spark.read.parquet(self.path).where(F.col(BUCKET).isin(buckets)).drop(BUCKET, RANK_FIELD)
+        return stored.join(wanted, self.bucket_by, "left_semi")
+
     def _write(self, rows: DataFrame) -> None:
         rows.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy(BUCKET).parquet(self.path)

@@ -49,8 +49,7 @@ def stream_daily_sales(raw_sales: DataFrame, root: str, checkpoint: str) -> Data
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         pairs_table.upsert(batch)
-        dates = batch.select("order_date").distinct()
-        stored = pairs_table.read().join(dates, "order_date", "left_semi")
+        stored = pairs_table.read_matching(batch.select("order_date"))
         days = stored.groupBy("order_date").agg(
             F.sum("order_lines").alias("order_lines"),
             F.count("order_number").alias("orders"),
