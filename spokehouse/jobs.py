@@ -424,3 +424,22 @@ def stream_ingest_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     root = _stream_root(spark, "ingest_deliveries")
     source = file_stream(spark, folder, "extract_lines.parquet")
     return deliveries.stream_ingest_deliveries(source, root, f"{root}/_checkpoint")
+
+
+# Trends -----------------------------------------------------------------------------------
+
+def sales_by_month(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    from spokehouse.plans import trends
+    return trends.sales_by_month(Load(spark, folder, as_of).gold.fact_sales)
+
+
+def category_contribution(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    from spokehouse.plans import trends
+    gold = Load(spark, folder, as_of).gold
+    return trends.category_contribution(gold.fact_sales, gold.dim_products)
+
+
+def product_yearly_performance(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    from spokehouse.plans import trends
+    gold = Load(spark, folder, as_of).gold
+    return trends.product_yearly_performance(gold.fact_sales, gold.dim_products)
