@@ -15,6 +15,7 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokehouse import DEFAULT_AS_OF
 from spokehouse.plans import gold as gold_plans
@@ -443,3 +444,55 @@ def product_yearly_performance(spark: SparkSession, folder: str, as_of: date = D
     from spokehouse.plans import trends
     gold = Load(spark, folder, as_of).gold
     return trends.product_yearly_performance(gold.fact_sales, gold.dim_products)
+
+
+# Single operators over whole raw tables ----------------------------------------------------
+
+def parse_int_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw sales lines with the three integer dates parsed (other columns raw)."""
+    from spokehouse.functions import parse_yyyymmdd
+    raw = _raw(spark, folder, "crm_sales_details")
+    dates = ("sls_order_dt", "sls_ship_dt", "sls_due_dt")
+    return raw.select(*[parse_yyyymmdd(c).alias(c) if c in dates else c for c in raw.columns])
+
+
+def repair_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw sales lines with sales amount and unit price repaired (other columns raw)."""
+    raw = _raw(spark, folder, "crm_sales_details")
+    repaired = {"sls_sales": silver_plans.repaired_sales(), "sls_price": silver_plans.repaired_price()}
+    return raw.select(*[repaired[c].alias(c) if c in repaired else c for c in raw.columns])
+
+
+def latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest raw customer record per customer id, values unchanged."""
+    from spokehouse.operators import newest_per_key
+    raw = _raw(spark, folder, "crm_cust_info")
+    return newest_per_key(raw.where("cst_id IS NOT NULL"), "cst_id", "cst_create_date",
+                          silver_plans.CUSTOMER_TIEBREAK)
+
+
+def close_validity_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw product versions with the end date rebuilt from the next version's start."""
+    from spokehouse.operators import add_validity_end
+    raw = _raw(spark, folder, "crm_prd_info")
+    ended = add_validity_end(raw, "prd_key", "prd_start_dt", silver_plans.PRODUCT_TIEBREAK, "_end")
+    return ended.select(*[F.col("_end").alias(c) if c == "prd_end_dt" else c for c in raw.columns])
+
+
+def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw customer row (copies included) numbered 1..N by all its columns."""
+    from spokehouse.operators import number_rows
+    raw = _raw(spark, folder, "crm_cust_info")
+    keyed, _ = number_rows(raw, [F.col(c).asc_nulls_first() for c in raw.columns], "row_key")
+    return keyed
+
+
+def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the raw sales table twice into a fresh warehouse; the current
+    version holds the rows once (a refresh replaces, never appends)."""
+    warehouse = _warehouse(spark)
+    warehouse.create_layers()
+    raw = _raw(spark, folder, "crm_sales_details")
+    warehouse.publish(raw, "bronze", "crm_sales_details")
+    warehouse.publish(raw, "bronze", "crm_sales_details")
+    return warehouse.read("bronze", "crm_sales_details")
