@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from spokehouse import DEFAULT_AS_OF
 from spokehouse.plans import reports
-from spokehouse.plans.checks import run_checks, summarize
+from spokehouse.plans.checks import run_checks
 from spokehouse.plans.gold import build_gold as build_gold_tables
 from spokehouse.plans.reconcile import union_all
 from spokehouse.plans.silver import SilverTables, build_silver
@@ -148,16 +148,17 @@ def publish_reports(warehouse: Warehouse, as_of: date = DEFAULT_AS_OF) -> DataFr
 def run_quality_checks(warehouse: Warehouse, load) -> DataFrame:
     """Run every data-quality check of ``load``; write each non-empty result to
     ``quality.<check>`` and append the summary, stamped with the run time, to
-    the quality history.  Returns the summary (check_name, offending_rows)."""
-    checks = run_checks(load)
-    summary = summarize(checks).collect()  # one row per check
-    for row in summary:
-        if row["offending_rows"] > 0:
-            warehouse.publish(checks[row["check_name"]], "quality", row["check_name"])
+    the quality history.  Returns the summary (check_name, offending_rows).
+
+    Each check is computed once: its rows are counted while they are
+    written.  A clean check publishes an empty version, so the current
+    quality table always shows the latest run.
+    """
+    counts = {name: warehouse.publish(rows, "quality", name) for name, rows in run_checks(load).items()}
     run_at = datetime.now().isoformat(sep=" ")
     check_run = uuid.uuid4().hex
     history = warehouse.spark.createDataFrame(
-        [(check_run, run_at, r["check_name"], r["offending_rows"]) for r in summary],
+        [(check_run, run_at, name, n) for name, n in counts.items()],
         "run_id string, run_at string, check_name string, offending_rows bigint") \
         .withColumn("run_at", F.col("run_at").cast("timestamp_ntz"))
     history.coalesce(1).write.mode("append").parquet(f"{warehouse.root}/quality/history")

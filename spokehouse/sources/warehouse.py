@@ -99,7 +99,7 @@ class Warehouse:
     def table_folder(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
-    def _register(self, layer: str, table: str, location: str) -> None:
+    def register(self, layer: str, table: str, location: str) -> None:
         """Point the catalog table ``<layer>.<table>`` at ``location``.
 
         With an unchanged schema this is one catalog change; a refresh with a
@@ -127,7 +127,7 @@ class Warehouse:
         """Full refresh of one table: write a new version, then make it current."""
         location = f"{self.table_folder(layer, table)}/{new_version()}"
         rows = self.write_version(df, location)
-        self._register(layer, table, location)
+        self.register(layer, table, location)
         return rows
 
     def read(self, layer: str, table: str) -> DataFrame:
@@ -147,7 +147,7 @@ class Warehouse:
         self.spark.createDataFrame([(datetime.now().isoformat(sep=' '),)], "committed_at string") \
             .coalesce(1).write.parquet(f"{version_folder}/{COMMITTED}")
         for name in tables:
-            self._register(layer, name, f"{version_folder}/{name}")
+            self.register(layer, name, f"{version_folder}/{name}")
         return counts
 
     def read_set(self, layer: str) -> dict[str, DataFrame]:
