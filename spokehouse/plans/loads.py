@@ -26,7 +26,7 @@ from spokehouse.plans.reconcile import union_all
 from spokehouse.plans.silver import SilverTables, build_silver
 from spokehouse.schemas import EXTRACT_FILES, RAW_TABLES
 from spokehouse.sources import RawTables
-from spokehouse.sources.extract import REASON, parse_lines, read_extract_files
+from spokehouse.sources.extract import REASON, parse_lines, read_extract_files, table_for_file
 from spokehouse.sources.warehouse import Warehouse, new_version
 
 REPORTS = ["report_customers", "report_products", "customer_spending", "customer_segment_counts",
@@ -52,18 +52,23 @@ def _ingest(warehouse: Warehouse, table: str, lines: DataFrame) -> int:
 def load_bronze(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Refresh the six raw tables from extract lines; quarantine malformed lines.
 
-    The delivered file names are listed once (one pass over one column) to
-    fail a table whose file is missing; each file type is parsed in one pass.
+    The lines are first split by file type into a staging folder, in one pass
+    over the input, so each table then reads only its own lines.  A file
+    type with no staged lines was not delivered: its table fails the load
+    and keeps its previous rows.
     """
     warehouse.create_layers()
-    lines = lines.select("file_name", "line_no", "line")
-    delivered = [r["file_name"] for r in lines.select("file_name").distinct().collect()]  # one row per file
+    staged = f"{warehouse.root}/staging/extract_lines/{new_version()}"
+    lines.select("file_name", "line_no", "line", table_for_file(F.col("file_name")).alias("_table")) \
+        .where(F.col("_table").isNotNull()) \
+        .write.partitionBy("_table").parquet(staged)
 
     def ingest(table: str):
         def run() -> int:
-            if not any(name.endswith(EXTRACT_FILES[table]) for name in delivered):
+            part = f"{staged}/_table={table}"
+            if not warehouse.exists(part):
                 raise FileNotFoundError(f"no extract file for {table}")
-            return _ingest(warehouse, table, lines)
+            return _ingest(warehouse, table, warehouse.spark.read.parquet(part))
         return run
 
     return warehouse.run_stage("bronze", {t: ingest(t) for t in RAW_TABLES})

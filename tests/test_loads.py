@@ -278,3 +278,12 @@ def test_quality_results_and_history_are_written(spark, sf_small, tmp_path):
     loads.run_quality_checks(warehouse, Load(spark, sf_small))
     history = spark.read.parquet(str(tmp_path / "wh" / "quality" / "history"))
     assert history.count() == 36 and history.select("run_id").distinct().count() == 2
+
+
+def test_missing_extract_file_fails_its_table(spark, tmp_path):
+    lines = lines_df(spark).where(~F.col("file_name").endswith("loc_a101.csv"))
+    warehouse = Warehouse(spark, str(tmp_path / "wh"))
+    with pytest.raises(TableWriteError):
+        loads.load_bronze(warehouse, lines)
+    audit = {r["table_name"]: r["status"] for r in warehouse.audit_log().collect()}
+    assert audit["erp_loc_a101"] == "failed" and audit["erp_cust_az12"] == "ok"
