@@ -11,6 +11,8 @@ few thousand ranges for each shard, and the moves themselves are joins.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -36,15 +38,19 @@ def _move(state: DataFrame, wishes: DataFrame, chosen: list[tuple[int, int, int]
                                    "left").withColumn("shard", F.coalesce("_to", "shard")).select(*state.columns))
 
 
-def _gather(state: DataFrame, shards: int) -> DataFrame | None:
-    """One round of propagation; None if nobody can move."""
-    loads = _loads(state, shards)
+def _gather(state: DataFrame, others: list[int]) -> DataFrame | None:
+    """One round of propagation among linked documents; None if nobody can move.
+
+    ``others`` is what the remaining documents take up in each shard.
+    """
+    shards = len(others)
+    loads = [a + b for a, b in zip(_loads(state, shards), others, strict=True)]
     mean = sum(loads) / shards
     room = [_QUOTA * mean - load for load in loads]
     has_room = [s for s in range(shards) if room[s] > _FULL * mean]
     if not has_room:
         return None
-    votes = state.where("linked").groupBy("text_key", "shard").agg(F.sum("size").alias("bytes"))
+    votes = state.groupBy("text_key", "shard").agg(F.sum("size").alias("bytes"))
     rank = F.struct("bytes", -F.col("shard"))
     leading = votes.groupBy(F.col("text_key").alias("_text")).agg(
         F.sum("bytes").alias("_bytes"), F.max_by("shard", rank).alias("_most"),
@@ -52,7 +58,7 @@ def _gather(state: DataFrame, shards: int) -> DataFrame | None:
     # a group too large for one shard fills it and gathers the rest elsewhere; any other group leaves a full shard
     settled = (F.col("_bytes") > _LARGE_GROUP * mean) & (F.col("shard") == F.col("_most"))
     wishes = state.join(leading, F.col("text_key") == F.col("_text"), "left") \
-        .withColumn("wish", F.when(F.col("linked") & ~settled & (F.col("shard") != F.col("_open")), F.col("_open")))
+        .withColumn("wish", F.when(~settled & (F.col("shard") != F.col("_open")), F.col("_open")))
     wanted = wishes.where("wish is not null").groupBy("wish", "range").agg(F.sum("size").alias("bytes")) \
         .orderBy("wish", "range").collect()  # at most a few thousand ranges for each shard
     chosen = []
@@ -63,13 +69,14 @@ def _gather(state: DataFrame, shards: int) -> DataFrame | None:
     return _move(state, wishes, chosen, "wish") if chosen else None
 
 
-def _even_out(state: DataFrame, shards: int) -> DataFrame | None:
+def _even_out(state: DataFrame, others: list[int]) -> DataFrame | None:
     """Move unlinked documents from large shards to small ones; None if that can't improve the sizes."""
-    loads = _loads(state, shards)
+    shards = len(others)
+    loads = [a + b for a, b in zip(_loads(state, shards), others, strict=True)]
     mean = sum(loads) / shards
     over = [load - mean for load in loads]
     fits = F.col("size") <= F.get(F.array(*(F.lit(float(x)) for x in over)), F.col("shard"))
-    wishes = state.withColumn("leaves", F.when(~F.col("linked") & fits, F.col("shard")))
+    wishes = state.withColumn("leaves", F.when(fits, F.col("shard")))
     offered = wishes.where("leaves is not null").groupBy("leaves", "range").agg(F.sum("size").alias("bytes")) \
         .orderBy(F.desc("bytes"), "leaves", "range").collect()  # as above
     chosen = []
@@ -103,13 +110,20 @@ def assign_shards(docs: DataFrame, shards: int = 8, max_rounds: int = MAX_ROUNDS
         .withColumn("linked", F.coalesce("linked", F.lit(False)))
         .withColumn("range", F.shiftrightunsigned(key, 64 - _RANGE_BITS).cast("int"))
         .withColumn("shard", F.pmod(key, F.lit(shards)).cast("int")))
-    for step in (_gather, _even_out):
-        for _ in range(max_rounds):
-            moved = step(state, shards)
-            if moved is None:
-                break
-            state = moved
-    return _with_slots(state)
+    linked, single = state.where("linked"), state.where(~F.col("linked"))
+    linked = _repeat(_gather, linked, _loads(single, shards), max_rounds)
+    single = _repeat(_even_out, single, _loads(linked, shards), max_rounds)
+    return _with_slots(linked.unionByName(single))
+
+
+def _repeat(step: Callable[[DataFrame, list[int]], DataFrame | None], state: DataFrame, others: list[int],
+            max_rounds: int) -> DataFrame:
+    for _ in range(max_rounds):
+        moved = step(state, others)
+        if moved is None:
+            break
+        state = moved
+    return state
 
 
 def _with_slots(state: DataFrame) -> DataFrame:
