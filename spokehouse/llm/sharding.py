@@ -3,7 +3,8 @@
 Documents with equal texts are linked.  All start in shards given by a hash.  In
 each round a group's scattered members want to join the shard that holds most
 of it, and move as far as that shard's quota allows.  When nothing moves any
-more, documents without links leave the shards that are too large.
+more, documents without links leave the shards that are too large, and if those
+are too few, whole groups do.
 
 Who may move is decided by ranges of a hash: the driver only sees the bytes of a
 few thousand ranges for each shard, and the moves themselves are joins.
@@ -23,6 +24,7 @@ MAX_ROUNDS = 8
 _RANGE_BITS = 12
 _QUOTA = 1.25  # of the mean size, while linked documents gather
 _LARGE_GROUP = 0.5  # of the mean size
+_UNEVEN = 0.01  # of the mean size, between the largest and the smallest shard
 _FULL = 0.01  # a shard with less room than this part of the mean takes nobody
 
 
@@ -70,7 +72,7 @@ def _gather(state: DataFrame, others: list[int]) -> DataFrame | None:
 
 
 def _even_out(state: DataFrame, others: list[int]) -> DataFrame | None:
-    """Move unlinked documents from large shards to small ones; None if that can't improve the sizes."""
+    """Move ranges of documents from large shards to small ones; None if that can't improve the sizes."""
     shards = len(others)
     loads = [a + b for a, b in zip(_loads(state, shards), others, strict=True)]
     mean = sum(loads) / shards
@@ -113,9 +115,21 @@ def assign_shards(docs: DataFrame, shards: int = 8, max_rounds: int = MAX_ROUNDS
     linked, single = state.where("linked"), state.where(~F.col("linked"))
     linked = _repeat(_gather, linked, _loads(single, shards), max_rounds)
     single = _repeat(_even_out, single, _loads(linked, shards), max_rounds)
+    loads = [a + b for a, b in zip(_loads(linked, shards), _loads(single, shards), strict=True)]
+    if max(loads) - min(loads) > _UNEVEN * sum(loads) / shards:  # too few documents without links: move whole groups
+        linked = _repeat(_even_out, _ranges_of_groups(linked), _loads(single, shards), max_rounds)
     return _with_slots(linked.unionByName(single))
 
 
+def _ranges_of_groups(linked: DataFrame) -> DataFrame:
+    """``linked`` with ranges that hold whole groups, except groups that more than one shard has anyway."""
+    divided = linked.groupBy(F.col("text_key").alias("_text")) \
+        .agg((F.min("shard") != F.max("shard")).alias("_divided")).where("_divided")
+    by_text = F.shiftrightunsigned(F.xxhash64("text_key"), 64 - _RANGE_BITS).cast("int")
+    return linked.join(divided, F.col("text_key") == F.col("_text"), "left") \
+        .withColumn("range", F.when(F.col("_divided"), F.col("range")).otherwise(by_text)).select(*linked.columns)
+
+
 def _repeat(step: Callable[[DataFrame, list[int]], DataFrame | None], state: DataFrame, others: list[int],
             max_rounds: int) -> DataFrame:
     for _ in range(max_rounds):
