@@ -25,12 +25,14 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.llm.tokens import BYTE_LETTERS, MAX_REMEMBERED, independent_pieces
+from spokehouse.llm.tokens import BYTE_LETTERS, independent_pieces
 from spokehouse.llm.workers import batch, map_batches
 
 # The split before merging: English contractions, letters, numbers, other signs, white space.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+# pieces and runs that a Python worker remembers, about 75 MB each
+MAX_REMEMBERED = 300_000
 _TOKEN_BITS = 24
 _TOKEN_MASK = (1 << _TOKEN_BITS) - 1
 _NO_MERGE = 1 << 62
