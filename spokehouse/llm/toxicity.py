@@ -12,10 +12,13 @@ number for each n-gram, and scoring is a sum over remembered words.
 
 from __future__ import annotations
 
+import math
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -34,7 +37,7 @@ _MIN_DOCUMENTS = 5  # rarer n-grams are left out
 _DIMENSIONS, _EPOCHS, _BATCH, _RATE, _SCALE = 8, 8, 64, 0.3, 100.0
 _LEAST_STEPS = 500  # small samples are gone through more often
 _EDGES = ".,;:!?*$%&#|\"'()[]"
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 700_000
 
 _FEATURES = "toxic int, buckets binary, weights binary"
 _ARROW_FEATURES = pa.schema([("toxic", pa.int32()), ("buckets", pa.binary()), ("weights", pa.binary())])
@@ -42,9 +45,15 @@ _ARROW_FEATURES = pa.schema([("toxic", pa.int32()), ("buckets", pa.binary()), ("
 
 def word_grams(word: str) -> list[int]:
     """Buckets of a word and of its character 3- to 5-grams."""
-    padded = f"<{word}>"
-    grams = [padded, *(padded[i:i + n] for n in (3, 4, 5) for i in range(len(padded) - n + 1))]
-    return [zlib.crc32(g.encode("utf-8", "surrogatepass")) % BUCKETS for g in grams]
+    padded: str | bytes = f"<{word}>"
+    size, hashed = len(padded), zlib.crc32
+    if padded.isascii():  # bytes are characters
+        padded = padded.encode()
+        grams = [padded, *(padded[i:i + n] for n in (3, 4, 5) for i in range(size - n + 1))]
+    else:
+        grams = [g.encode("utf-8", "surrogatepass")
+                 for g in (padded, *(padded[i:i + n] for n in (3, 4, 5) for i in range(size - n + 1)))]
+    return [hashed(g) & (BUCKETS - 1) for g in grams]
 
 
 def word_shares(text: str | None) -> dict[str, float]:
@@ -53,7 +62,7 @@ def word_shares(text: str | None) -> dict[str, float]:
     for word, n in Counter((text or "").lower().split()).items():
         counts[word.strip(_EDGES)] += n
     counts.pop("", None)
-    weights = {w: 1.0 if n == 1 else 1 + np.log(n) for w, n in counts.items()}
+    weights = {w: 1.0 if n == 1 else 1 + math.log(n) for w, n in counts.items()}
     total = sum(weights.values()) + _NEUTRAL_WORDS
     return {w: x / total for w, x in weights.items()}
 
@@ -72,11 +81,12 @@ def features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 class ToxicityModel:
     """What training comes down to: a number for each n-gram bucket, and an offset."""
 
-    grams: np.ndarray
+    grams: array[float]
     offset: float
 
     def word(self, word: str) -> float:
-        return float(self.grams[word_grams(word)].mean())
+        grams = word_grams(word)
+        return sum(map(self.grams.__getitem__, grams)) / len(grams)
 
     def score(self, text: str | None, words: dict[str, float]) -> float:
         """The probability of the toxic class; ``words`` remembers what words add."""
@@ -88,7 +98,13 @@ class ToxicityModel:
                     words.clear()
                 value = words[word] = self.word(word)
             total += share * value
-        return float(1 / (1 + np.exp(-np.clip(total, -50, 50))))
+        return 1 / (1 + math.exp(-min(max(total, -50.0), 50.0)))
+
+
+@lru_cache(maxsize=1)
+def _remembered_words(model_checksum: int) -> dict[str, float]:
+    """What words add by one model; a Python worker keeps it for its next tasks."""
+    return {}
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -102,7 +118,7 @@ def fit(bags: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, odds: floa
     Without both labels there is nothing to tell apart, and every score is 0 or 1.
     """
     if len(set(toxic.tolist())) < 2:
-        return ToxicityModel(np.zeros(BUCKETS, np.float32), 50.0 if toxic.any() else -50.0)
+        return ToxicityModel(array("f", bytes(4 * BUCKETS)), 50.0 if toxic.any() else -50.0)
     documents = np.zeros(BUCKETS, np.int64)
     for buckets, _ in bags:
         documents[buckets] += 1
@@ -136,7 +152,8 @@ def fit(bags: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, odds: floa
             softmax -= (_RATE * turn / np.sqrt(seen_softmax)).astype(np.float32)
             seen_offset += float(error.sum() ** 2)
             offset -= _RATE * float(error.sum()) / np.sqrt(seen_offset)
-    return ToxicityModel((vectors @ softmax) * _SCALE * used, offset + odds)
+    grams = ((vectors @ softmax) * _SCALE * used).astype(np.float32)
+    return ToxicityModel(array("f", grams.tobytes()), offset + odds)
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = TOXIC_ROWS, clean_rows: int = CLEAN_ROWS,
@@ -181,7 +198,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        words: dict[str, float] = {}
+        words = _remembered_words(zlib.crc32(model.grams.tobytes()))
         for texts in batches:
             yield pd.Series([model.score(t, words) for t in texts], dtype=float)
 
