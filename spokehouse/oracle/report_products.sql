@@ -1,33 +1,16 @@
 -- uses: fact_sales, dim_products
--- Per-product report over dated sales lines, as of 2025-06-30.
-WITH base AS (
-    SELECT f.order_number, f.customer_key, f.order_date, f.sales_amount, f.quantity, p.product_key, p.product_name,
-           p.category, p.subcategory, p.cost
-    FROM fact_sales f
-    LEFT JOIN dim_products p ON p.product_key = f.product_key
-    WHERE f.order_date IS NOT NULL
-), agg AS (
-    SELECT product_key, product_name, category, subcategory, cost,
-           max(order_date) AS last_sale_date,
-           CAST((year(max(order_date)) - year(min(order_date))) * 12
-                + month(max(order_date)) - month(min(order_date)) AS INTEGER) AS lifespans,
-           count(DISTINCT order_number) AS total_orders,
-           CAST(sum(sales_amount) AS BIGINT) AS total_sales,
-           CAST(sum(quantity) AS BIGINT) AS total_quantity_sold,
-           count(DISTINCT customer_key) AS total_customers,
-           round(avg(CASE WHEN quantity <> 0 THEN CAST(sales_amount AS DOUBLE) / quantity END), 1)
-               AS avg_selling_price
-    FROM base
-    GROUP BY product_key, product_name, category, subcategory, cost
-)
-SELECT product_key, product_name, category, subcategory, cost, last_sale_date,
-       CAST((year(DATE '2025-06-30') - year(last_sale_date)) * 12
-            + month(DATE '2025-06-30') - month(last_sale_date) AS INTEGER) AS recency_in_months,
-       CASE WHEN total_sales > 50000 THEN 'High-Performer' WHEN total_sales >= 10000 THEN 'MID-Range'
+-- Dated sales per product, with what the product is, as of 2025-06-30.
+SELECT m.product_key, d.product_name, d.category, d.subcategory, d.cost, m.newest AS last_sale_date,
+       date_diff('month', m.newest, DATE '2025-06-30')::INTEGER AS recency_in_months,
+       CASE WHEN m.sales BETWEEN 10000 AND 50000 THEN 'MID-Range' WHEN m.sales > 50000 THEN 'High-Performer'
             ELSE 'Low-Performer' END AS product_segment,
-       lifespans, CAST(total_orders AS BIGINT) AS total_orders, total_sales, total_quantity_sold,
-       CAST(total_customers AS BIGINT) AS total_customers, avg_selling_price,
-       CAST(CASE WHEN total_orders = 0 THEN 0 ELSE total_sales // total_orders END AS BIGINT) AS avg_order_revenue,
-       CAST(CASE WHEN lifespans = 0 THEN total_sales ELSE total_sales // lifespans END AS BIGINT)
-           AS avg_monthly_revenue
-FROM agg
+       m.months AS lifespans, m.orders AS total_orders, m.sales AS total_sales, m.pieces AS total_quantity_sold,
+       m.customers AS total_customers, round(round(m.price, 9), 1) AS avg_selling_price,
+       (m.sales // m.orders)::BIGINT AS avg_order_revenue,
+       (m.sales // if(m.months = 0, 1, m.months))::BIGINT AS avg_monthly_revenue
+FROM (SELECT product_key, count(DISTINCT order_number) AS orders, count(DISTINCT customer_key) AS customers,
+             sum(sales_amount)::BIGINT AS sales, sum(quantity)::BIGINT AS pieces, max(order_date) AS newest,
+             date_diff('month', min(order_date), max(order_date))::INTEGER AS months,
+             avg(sales_amount::DOUBLE / nullif(quantity, 0)) AS price
+      FROM fact_sales WHERE order_date IS NOT NULL GROUP BY ALL) m
+LEFT JOIN dim_products d USING (product_key)

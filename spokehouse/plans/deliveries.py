@@ -49,7 +49,8 @@ def merge_customer_delivery(warehouse: Warehouse, raw_customers: DataFrame, line
 
 
 def _source_name(file_name: F.Column) -> F.Column:
-    return F.regexp_replace(file_name, "[^A-Za-z0-9_.-]", "_")
+    """A partition name that no other file shares."""
+    return F.sha2(file_name, 256)
 
 
 def sales_path(warehouse: Warehouse) -> str:
@@ -74,7 +75,7 @@ def append_sales_delivery(warehouse: Warehouse, raw_sales: DataFrame, lines: Dat
     def write(rows: DataFrame) -> None:
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(SOURCE).parquet(path)
 
-    if not warehouse.exists(path):
+    if not warehouse.exists(f"{path}/{SOURCE}={BASE_SOURCE}"):  # moved into place when its write commits
         write(silver_crm_sales_details(raw_sales.withColumn(SOURCE, F.lit(BASE_SOURCE)), loaded_at,
                                        carry=(SOURCE,)))
     mine = lines.where(F.col("file_name").endswith(EXTRACT_FILES["crm_sales_details"]))

@@ -105,7 +105,9 @@ def report_customers(fact: DataFrame, customers: DataFrame, as_of: date = DEFAUL
 
 def product_measures(fact: DataFrame) -> DataFrame:
     """Per product_key over dated lines: orders, customers, totals, price mean."""
-    unit = F.when((F.col("quantity") != 0), F.col("sales_amount").cast("double") / F.col("quantity"))
+    # decimal quotients are off by less than 1e-11, and so is their mean
+    unit = F.when(F.col("quantity") != 0,
+                  F.col("sales_amount").cast("decimal(20,0)") / F.col("quantity").cast("decimal(10,0)"))
     return _dated(fact).groupBy("product_key").agg(
         F.min("order_date").alias("first_sale_date"),
         F.max("order_date").alias("last_sale_date"),
@@ -118,8 +120,8 @@ def product_measures(fact: DataFrame) -> DataFrame:
 
 
 def round_half_away(col: str, digits: int) -> F.Column:
-    """Round a double half away from zero on its shortest decimal form."""
-    return F.round(F.col(col), digits)
+    """Round a decimal half away from zero; a mean that is a tie but for its last digits counts as one."""
+    return F.round(F.round(F.col(col), 9), digits).cast("double")
 
 
 def report_products(fact: DataFrame, products: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -147,16 +149,16 @@ def report_products(fact: DataFrame, products: DataFrame, as_of: date = DEFAULT_
     )
 
 
-def approx_product_distinct_counts(fact: DataFrame, products: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct orders and customers per product (HyperLogLog++).
+def approx_product_distinct_counts(fact: DataFrame, products: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Estimated distinct orders and customers per product (HyperLogLog sketches).
 
     Each group keeps a fixed-size sketch instead of its set of distinct
-    values, so memory stays constant however long the sales history is.  A
-    relative standard deviation of 1% keeps every estimate well inside 5%.
+    values, so memory stays constant however long the sales history is.
+    Small counts are exact and 2^14 registers keep large ones well inside 5%.
     """
     measures = _dated(fact).groupBy("product_key").agg(
-        F.approx_count_distinct("order_number", relative_sd).cast("double").alias("approx_orders"),
-        F.approx_count_distinct("customer_key", relative_sd).cast("double").alias("approx_customers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("order_number", sketch_bits)).cast("double").alias("approx_orders"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_key", sketch_bits)).cast("double").alias("approx_customers"),
     )
     dims = products.select("product_key", "product_name", "category", "subcategory", "cost")
     return join_bounded(measures, dims, "product_key", "left") \

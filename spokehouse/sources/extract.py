@@ -26,9 +26,10 @@ from spokehouse.schemas import BRONZE_DDL, EXTRACT_FILES, columns_of
 
 LINE_COLUMNS = ["file_name", "line_no", "line"]
 REASON = "reason"
-_INTEGER = r"^-?[0-9]+$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+# \z, unlike $, does not match before a final line end
+_INTEGER = r"^-?[0-9]+\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def table_for_file(file_name: Column) -> Column:

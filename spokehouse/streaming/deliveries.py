@@ -15,7 +15,8 @@ FILE = "_file"
 
 
 def _file_key(name: F.Column) -> F.Column:
-    return F.regexp_replace(name, "[^A-Za-z0-9_.-]", "_")
+    """A partition name that no other file shares."""
+    return F.sha2(name, 256)
 
 
 def stream_ingest_deliveries(lines: DataFrame, root: str, checkpoint: str) -> DataFrame:
