@@ -2,9 +2,9 @@
 
 Every function takes a session and the folder holding the raw tables
 (``<folder>/<table>.parquet``) and returns the job's result as a DataFrame.
-Jobs that publish tables (the loads, deliveries and streams) write under a
-fresh folder beside the session's checkpoint folder, or under
-``spark.spokehouse.root`` when set.
+Jobs that publish tables keep them in one warehouse per folder of raw tables,
+beside the session's checkpoint folder or under ``spark.spokehouse.root`` when
+set, and return the table as stored.
 
 A job builds only the layers it needs, from one load time, so the
 dimensions and the fact of one result always agree.
@@ -71,8 +71,7 @@ class Load:
     def gold(self) -> GoldTables:
         if self._gold is None:
             (customers, n_customers), (products, n_products) = self.customers, self.products
-            fact = gold_plans.fact_sales(self.silver.crm_sales_details, products, customers, n_products,
-                                         n_customers)
+            fact = gold_plans.fact_sales(self.silver.crm_sales_details, products, customers)
             self._gold = GoldTables(customers, products, fact, n_customers, n_products)
         return self._gold
 
@@ -91,7 +90,8 @@ def _raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
 # Cleansing -----------------------------------------------------------------
 
 def silver_crm_cust_info(spark: SparkSession, folder: str) -> DataFrame:
-    return silver_plans.silver_crm_cust_info(_raw(spark, folder, "crm_cust_info"))
+    rows = silver_plans.silver_crm_cust_info(_raw(spark, folder, "crm_cust_info"))
+    return _warehouse(spark, folder).refresh(rows, "silver", "crm_cust_info")
 
 
 def silver_crm_cust_info_as_written(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,11 +99,13 @@ def silver_crm_cust_info_as_written(spark: SparkSession, folder: str) -> DataFra
 
 
 def silver_crm_prd_info(spark: SparkSession, folder: str) -> DataFrame:
-    return silver_plans.silver_crm_prd_info(_raw(spark, folder, "crm_prd_info"))
+    rows = silver_plans.silver_crm_prd_info(_raw(spark, folder, "crm_prd_info"))
+    return _warehouse(spark, folder).refresh(rows, "silver", "crm_prd_info")
 
 
 def silver_crm_sales_details(spark: SparkSession, folder: str) -> DataFrame:
-    return silver_plans.silver_crm_sales_details(_raw(spark, folder, "crm_sales_details"))
+    rows = silver_plans.silver_crm_sales_details(_raw(spark, folder, "crm_sales_details"))
+    return _warehouse(spark, folder).refresh(rows, "silver", "crm_sales_details")
 
 
 def silver_crm_sales_details_as_written(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +113,8 @@ def silver_crm_sales_details_as_written(spark: SparkSession, folder: str) -> Dat
 
 
 def silver_erp_cust_az12(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return silver_plans.silver_erp_cust_az12(_raw(spark, folder, "erp_cust_az12"), as_of=as_of)
+    rows = silver_plans.silver_erp_cust_az12(_raw(spark, folder, "erp_cust_az12"), as_of=as_of)
+    return _warehouse(spark, folder).refresh(rows, "silver", "erp_cust_az12")
 
 
 def silver_erp_cust_az12_as_written(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -119,17 +122,19 @@ def silver_erp_cust_az12_as_written(spark: SparkSession, folder: str, as_of: dat
 
 
 def silver_erp_loc_a101(spark: SparkSession, folder: str) -> DataFrame:
-    return silver_plans.silver_erp_loc_a101(_raw(spark, folder, "erp_loc_a101"))
+    rows = silver_plans.silver_erp_loc_a101(_raw(spark, folder, "erp_loc_a101"))
+    return _warehouse(spark, folder).refresh(rows, "silver", "erp_loc_a101")
 
 
 def silver_erp_px_cat_g1v2(spark: SparkSession, folder: str) -> DataFrame:
-    return silver_plans.silver_erp_px_cat_g1v2(_raw(spark, folder, "erp_px_cat_g1v2"))
+    rows = silver_plans.silver_erp_px_cat_g1v2(_raw(spark, folder, "erp_px_cat_g1v2"))
+    return _warehouse(spark, folder).refresh(rows, "silver", "erp_px_cat_g1v2")
 
 
 # Star schema -----------------------------------------------------------------
 
 def dim_customers(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return Load(spark, folder, as_of).customers[0]
+    return _warehouse(spark, folder).refresh(Load(spark, folder, as_of).customers[0], "gold", "dim_customers")
 
 
 def dim_customers_as_written(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -137,11 +142,14 @@ def dim_customers_as_written(spark: SparkSession, folder: str, as_of: date = DEF
 
 
 def dim_products(spark: SparkSession, folder: str) -> DataFrame:
-    return Load(spark, folder).products[0]
+    return _warehouse(spark, folder).refresh(Load(spark, folder).products[0], "gold", "dim_products")
 
 
 def fact_sales(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return Load(spark, folder, as_of).gold.fact_sales
+    """The sales fact, published together with the dimensions that its keys refer to."""
+    warehouse = _warehouse(spark, folder)
+    warehouse.publish_set("gold", Load(spark, folder, as_of).gold.as_dict())
+    return warehouse.read_set("gold")["fact_sales"]
 
 
 def fact_sales_as_written(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -150,8 +158,15 @@ def fact_sales_as_written(spark: SparkSession, folder: str, as_of: date = DEFAUL
 
 # Reports -------------------------------------------------------------------------
 
+def _report(spark: SparkSession, folder: str, name: str, rows: DataFrame) -> DataFrame:
+    """Publish a report as table ``report.<name>`` and as a view of that name."""
+    stored = _warehouse(spark, folder).refresh(rows, "report", name)
+    stored.createOrReplaceTempView(name)
+    return stored
+
+
 def report_customers(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return Load(spark, folder, as_of).report_customers()
+    return _report(spark, folder, "report_customers", Load(spark, folder, as_of).report_customers())
 
 
 def report_customers_as_written(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -159,7 +174,7 @@ def report_customers_as_written(spark: SparkSession, folder: str, as_of: date =
 
 
 def report_products(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return Load(spark, folder, as_of).report_products()
+    return _report(spark, folder, "report_products", Load(spark, folder, as_of).report_products())
 
 
 def customer_spending(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -171,7 +186,7 @@ def customer_segment_counts(spark: SparkSession, folder: str, as_of: date = DEFA
 
 
 def sales_by_age_group(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return reports.sales_by_age_group(report_customers(spark, folder, as_of))
+    return reports.sales_by_age_group(Load(spark, folder, as_of).report_customers())
 
 
 def approx_product_distinct_counts(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -260,19 +275,19 @@ def check_unsold_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_customer_key_unique(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return quality.check_customer_key_unique(dim_customers(spark, folder, as_of))
+    return quality.check_customer_key_unique(Load(spark, folder, as_of).customers[0])
 
 
 def check_product_key_unique(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.check_product_key_unique(dim_products(spark, folder))
+    return quality.check_product_key_unique(Load(spark, folder).products[0])
 
 
 def check_customer_id_unique_gold(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return quality.check_customer_id_unique_gold(dim_customers(spark, folder, as_of))
+    return quality.check_customer_id_unique_gold(Load(spark, folder, as_of).customers[0])
 
 
 def check_product_number_unique_gold(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.check_product_number_unique_gold(dim_products(spark, folder))
+    return quality.check_product_number_unique_gold(Load(spark, folder).products[0])
 
 
 def check_fact_orphans(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -282,7 +297,7 @@ def check_fact_orphans(spark: SparkSession, folder: str, as_of: date = DEFAULT_A
 
 def data_quality_summary(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     from spokehouse.plans import loads
-    warehouse = _warehouse(spark)
+    warehouse = _warehouse(spark, folder)
     warehouse.create_layers()
     return loads.run_quality_checks(warehouse, Load(spark, folder, as_of))
 
@@ -311,8 +326,10 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _bronze(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    from spokehouse.sources.extract import bronze_from_lines
-    return bronze_from_lines(_lines(spark, folder), table)
+    from spokehouse.plans import loads
+    warehouse = _warehouse(spark, folder)
+    loads.ingest_table(warehouse, table, _lines(spark, folder))
+    return warehouse.read("bronze", table)
 
 
 def bronze_crm_cust_info(spark: SparkSession, folder: str) -> DataFrame:
@@ -341,64 +358,68 @@ def bronze_erp_px_cat_g1v2(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
     from spokehouse.sources.extract import rejects_from_lines
-    return rejects_from_lines(_lines(spark, folder))
+    from spokehouse.sources.warehouse import new_version
+    warehouse = _warehouse(spark, folder)
+    quarantine = f"{warehouse.root}/quarantine/all/{new_version()}"
+    warehouse.write_version(rejects_from_lines(_lines(spark, folder)), quarantine)
+    return spark.read.parquet(quarantine)
 
 
 # Audited loads ------------------------------------------------------------------------
 
-def _warehouse(spark: SparkSession):
-    from spokehouse.session import scratch_root
+def _warehouse(spark: SparkSession, folder: str):
+    from spokehouse.session import source_root
     from spokehouse.sources.warehouse import Warehouse
-    return Warehouse(spark, scratch_root(spark, "warehouse"))
+    return Warehouse(spark, source_root(spark, "warehouse", folder))
 
 
 def load_bronze(spark: SparkSession, folder: str) -> DataFrame:
     from spokehouse.plans import loads
-    return loads.load_bronze(_warehouse(spark), _lines(spark, folder))
+    return loads.load_bronze(_warehouse(spark, folder), _lines(spark, folder))
 
 
 def load_silver(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     from spokehouse.plans import loads
-    return loads.load_silver(_warehouse(spark), RawTables.from_folder(spark, folder), as_of)
+    return loads.load_silver(_warehouse(spark, folder), RawTables.from_folder(spark, folder), as_of)
 
 
 def build_gold(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     from spokehouse.plans import loads
-    warehouse = _warehouse(spark)
+    warehouse = _warehouse(spark, folder)
     warehouse.create_layers()
     return loads.build_gold(warehouse, Load(spark, folder, as_of).silver)
 
 
 def refresh_warehouse(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     from spokehouse.plans import loads
-    return loads.refresh_warehouse(_warehouse(spark), _lines(spark, folder), as_of)
+    return loads.refresh_warehouse(_warehouse(spark, folder), _lines(spark, folder), as_of)
 
 
 # Incremental deliveries -------------------------------------------------------------
 
 def merge_customer_delivery(spark: SparkSession, folder: str) -> DataFrame:
     from spokehouse.plans import deliveries
-    return deliveries.merge_customer_delivery(_warehouse(spark), _raw(spark, folder, "crm_cust_info"),
+    return deliveries.merge_customer_delivery(_warehouse(spark, folder), _raw(spark, folder, "crm_cust_info"),
                                               _lines(spark, folder))
 
 
 def append_sales_delivery(spark: SparkSession, folder: str) -> DataFrame:
     from spokehouse.plans import deliveries
-    return deliveries.append_sales_delivery(_warehouse(spark), _raw(spark, folder, "crm_sales_details"),
+    return deliveries.append_sales_delivery(_warehouse(spark, folder), _raw(spark, folder, "crm_sales_details"),
                                             _lines(spark, folder))
 
 
 # Streams ---------------------------------------------------------------------------------
 
-def _stream_root(spark: SparkSession, name: str) -> str:
-    from spokehouse.session import scratch_root
-    return scratch_root(spark, f"streams/{name}")
+def _stream_root(spark: SparkSession, folder: str, name: str) -> str:
+    from spokehouse.session import source_root
+    return source_root(spark, f"streams/{name}", folder)
 
 
 def stream_silver_sales(spark: SparkSession, folder: str) -> DataFrame:
     from spokehouse.streaming import sales
     from spokehouse.streaming.sources import raw_table_stream
-    root = _stream_root(spark, "silver_sales")
+    root = _stream_root(spark, folder, "silver_sales")
     source = raw_table_stream(spark, folder, "crm_sales_details", "crm_sales_details.parquet")
     return sales.stream_silver_sales(source, f"{root}/silver/crm_sales_details", f"{root}/_checkpoint")
 
@@ -406,7 +427,7 @@ def stream_silver_sales(spark: SparkSession, folder: str) -> DataFrame:
 def stream_latest_customers(spark: SparkSession, folder: str) -> DataFrame:
     from spokehouse.streaming import customers
     from spokehouse.streaming.sources import raw_table_stream
-    root = _stream_root(spark, "latest_customers")
+    root = _stream_root(spark, folder, "latest_customers")
     source = raw_table_stream(spark, folder, "crm_cust_info", "crm_cust_info.parquet")
     return customers.stream_latest_customers(source, f"{root}/silver/crm_cust_info", f"{root}/_checkpoint")
 
@@ -414,7 +435,7 @@ def stream_latest_customers(spark: SparkSession, folder: str) -> DataFrame:
 def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     from spokehouse.streaming import sales
     from spokehouse.streaming.sources import raw_table_stream
-    root = _stream_root(spark, "daily_sales")
+    root = _stream_root(spark, folder, "daily_sales")
     source = raw_table_stream(spark, folder, "crm_sales_details", "crm_sales_details.parquet")
     return sales.stream_daily_sales(source, root, f"{root}/_checkpoint")
 
@@ -422,7 +443,7 @@ def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
 def stream_ingest_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     from spokehouse.streaming import deliveries
     from spokehouse.streaming.sources import file_stream
-    root = _stream_root(spark, "ingest_deliveries")
+    root = _stream_root(spark, folder, "ingest_deliveries")
     source = file_stream(spark, folder, "extract_lines.parquet")
     return deliveries.stream_ingest_deliveries(source, root, f"{root}/_checkpoint")
 
@@ -446,6 +467,58 @@ def product_yearly_performance(spark: SparkSession, folder: str, as_of: date = D
     return trends.product_yearly_performance(gold.fact_sales, gold.dim_products)
 
 
+# Commercial analyses -------------------------------------------------------------------------
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    from spokehouse.plans import insights
+    return insights.customer_retention(_silver(spark, folder).crm_sales_details)
+
+
+def product_margins(spark: SparkSession, folder: str) -> DataFrame:
+    from spokehouse.plans import insights
+    silver = _silver(spark, folder)
+    return insights.product_margins(silver.crm_sales_details, silver.crm_prd_info)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    from spokehouse.plans import insights
+    return insights.products_bought_together(_silver(spark, folder).crm_sales_details)
+
+
+def product_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    from spokehouse.plans import insights
+    silver = _silver(spark, folder)
+    return insights.product_version_history(silver.crm_prd_info, silver.erp_px_cat_g1v2)
+
+
+def report_customers_by_country(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    from spokehouse.plans import insights
+    gold = Load(spark, folder, as_of).gold
+    return _report(spark, folder, "report_customers_by_country",
+                   insights.report_customers_by_country(gold.fact_sales, gold.dim_customers))
+
+
+# Successive full extracts ---------------------------------------------------------------------
+
+def _history(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(table_path(folder, "extract_history")).select("file_name", "line_no", "line")
+
+
+def load_changes(spark: SparkSession, folder: str) -> DataFrame:
+    from spokehouse.plans import history
+    return history.load_changes(_history(spark, folder))
+
+
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    from spokehouse.plans import history
+    return history.update_customer_history(_warehouse(spark, folder), _history(spark, folder))
+
+
+def quality_history(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    from spokehouse.plans import history
+    return history.update_quality_history(_warehouse(spark, folder), _history(spark, folder), as_of)
+
+
 # Single operators over whole raw tables ----------------------------------------------------
 
 def parse_int_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -490,7 +563,7 @@ def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the raw sales table twice into a fresh warehouse; the current
     version holds the rows once (a refresh replaces, never appends)."""
-    warehouse = _warehouse(spark)
+    warehouse = _warehouse(spark, folder)
     warehouse.create_layers()
     raw = _raw(spark, folder, "crm_sales_details")
     warehouse.publish(raw, "bronze", "crm_sales_details")

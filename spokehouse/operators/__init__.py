@@ -6,17 +6,15 @@
   when one key holds a large share of all versions.
 - ``number_rows``: gap-free surrogate keys 1..N in a total order, computed in
   parallel (range-sorted partitions plus per-partition offsets).
-- ``join_bounded``: join that broadcasts the right side only after
-  checking that it is small, and shuffles otherwise.
-- ``left_lookup``: left join of a large table to a lookup table that splits
-  hot keys (on either side) off the shuffle and joins them by broadcast.
+- ``left_lookup``: left join of a large table to a lookup table that may
+  repeat its keys; ``broadcast_if_small`` measures a side before it is broadcast.
 - ``materialize``: cut lineage with a reliable checkpoint.
 """
 
 from spokehouse.operators.dedup import newest_per_key
-from spokehouse.operators.lookup import join_bounded, left_lookup
+from spokehouse.operators.lookup import broadcast_if_small, left_lookup
 from spokehouse.operators.materialize import materialize
 from spokehouse.operators.surrogate import number_rows
 from spokehouse.operators.validity import add_validity_end
 
-__all__ = ["add_validity_end", "join_bounded", "left_lookup", "materialize", "newest_per_key", "number_rows"]
+__all__ = ["add_validity_end", "broadcast_if_small", "left_lookup", "materialize", "newest_per_key", "number_rows"]

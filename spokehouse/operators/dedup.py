@@ -29,7 +29,7 @@ def rank_struct(newest: str, tiebreak: Sequence[str]) -> Column:
     )
 
 
-def newest_per_key(df: DataFrame, key: str, newest: str, tiebreak: Sequence[str],
+def newest_per_key(df: DataFrame, key: str | Sequence[str], newest: str, tiebreak: Sequence[str],
                    keep_rank: bool = False) -> DataFrame:
     """One row per ``key``: the latest ``newest`` value wins, NULL dates lose,
     ties go to the first row in ascending order of ``tiebreak``.
@@ -39,9 +39,10 @@ def newest_per_key(df: DataFrame, key: str, newest: str, tiebreak: Sequence[str]
     With ``keep_rank`` the winner's sort struct is kept as column ``_rank`` so
     that later records can be merged with the same rule (see ``upsert``).
     """
-    payload = [c for c in df.columns if c != key]
-    ranked = df.select(key, rank_struct(newest, tiebreak).alias(RANK_FIELD), *payload)
-    return best_per_key(ranked, [key]).select(*df.columns, *([RANK_FIELD] if keep_rank else []))
+    keys = [key] if isinstance(key, str) else list(key)
+    payload = [c for c in df.columns if c not in keys]
+    ranked = df.select(*keys, rank_struct(newest, tiebreak).alias(RANK_FIELD), *payload)
+    return best_per_key(ranked, keys).select(*df.columns, *([RANK_FIELD] if keep_rank else []))
 
 
 def best_per_key(ranked: DataFrame, keys: Sequence[str]) -> DataFrame:

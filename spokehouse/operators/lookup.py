@@ -1,16 +1,12 @@
-"""Joins of a large table against a lookup table, with checked broadcasts
-and hot keys split off.
-
-A lookup side is broadcast only after counting it against a row bound (the
-count stops reading once the bound is passed).  Beyond the bound the join
-shuffles, and a key that holds a large share of the large side (one guest
-customer can own a third of all sales lines) would land whole in one task.
-``left_lookup`` therefore finds such hot keys first, with a map-side
-combined count, and joins their rows against a broadcast of just their
-lookup rows.  A key repeated many times on the lookup side (copies of one
-ERP record) is handled the other way round: its few left rows are
-broadcast.  Only the remaining keys are shuffled.  Rows with a NULL key
-match nothing and skip the join.
+"""Left join of a large table to a lookup table that may repeat its keys.
+
+It is one join.  Spark broadcasts the lookup side when its size in bytes allows
+it (``broadcast_if_small`` measures sides that Spark can't estimate), and
+otherwise shuffles both sides once.  A key with a large share of the
+left rows (a guest customer, or NULL) is then split over several tasks by
+adaptive execution, see ``session.RECOMMENDED_CONF``.  Adaptive execution can't
+split the lookup side of a left join, so copies there are counted before the
+shuffle and repeated after the join.
 """
 
 from __future__ import annotations
@@ -20,72 +16,54 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Lookup tables at or below this many rows are broadcast.  The sides passed
-# here are narrow (a few short columns), so this keeps a broadcast within a
-# few tens of megabytes.
-DEFAULT_BROADCAST_ROWS = 500_000
-# A key with more rows than this on the large side is joined by broadcast.
-DEFAULT_HOT_KEY_ROWS = 1_000_000
+# Copies are repeated in two steps, so no array is longer than this while
+# there are fewer than its square of them.
+_CHUNK = 100_000
 
 
-def is_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+# A side up to this size, as stored in memory, is broadcast.
+MAX_BROADCAST_BYTES = 64 << 20
 
 
-def join_bounded(left: DataFrame, right: DataFrame, on: Column | str | list, how: str = "left",
-                 max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``left.join(right, on, how)``, broadcasting ``right`` when it is provably small."""
-    side = F.broadcast(right) if is_bounded(right, max_rows) else right
-    return left.join(side, on, how)
+def broadcast_if_small(side: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``side``, marked for broadcast if all its values together stay below ``max_bytes``.
+
+    Spark takes a checkpointed table for as large as the joins it came from
+    might have made it, so its values are measured in one pass.
+    """
+    row = F.lit(16 * (len(side.columns) + 1)).cast("bigint")  # header, null bits and fixed-width values
+    for name, kind in side.dtypes:
+        if kind == "string":
+            row = row + F.coalesce(F.octet_length(name), F.lit(0))
+    size = side.agg(F.sum(row)).first()[0] or 0
+    return F.broadcast(side) if size <= max_bytes else side
+
+
+def repeat_rows(df: DataFrame, copies: str, number: str | None = None) -> DataFrame:
+    """Each row ``copies`` times, without that column; ``number`` names a column that counts them from 0.
+
+    Needs at least one copy of each row.
+    """
+    chunk, last = F.col("_chunk"), F.col(copies) - 1
+    chunks = df.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor(last / _CHUNK))).alias("_chunk"))
+    numbers = F.sequence(chunk * _CHUNK, F.least(last, chunk * _CHUNK + (_CHUNK - 1)))
+    repeated = chunks.select("*", F.explode(numbers).alias("_copy")).drop(copies, "_chunk")
+    return repeated.withColumnRenamed("_copy", number) if number else repeated.drop("_copy")
 
 
 def left_lookup(left: DataFrame, key: str, lookup: DataFrame, lookup_key: str, values: Sequence[str],
-                lookup_rows: int | None = None, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+                unique: bool = False) -> DataFrame:
     """Left join adding ``values`` of ``lookup`` where ``left[key] = lookup[lookup_key]``.
 
     Every left row is kept; a key with several lookup rows repeats the left
-    row, one without gives NULL values.  ``lookup_rows`` (when known) saves
-    counting the lookup side.
+    row, one without gives NULL values, as does a NULL key.  ``unique`` says
+    that no lookup row occurs twice, which saves counting copies.
     """
-    side = lookup.select(F.col(lookup_key).alias("_lookup_key"), *values)
-    small = lookup_rows <= max_broadcast_rows if lookup_rows is not None else is_bounded(side, max_broadcast_rows)
-    if small:
-        return left.join(F.broadcast(side), F.col(key) == F.col("_lookup_key"), "left").drop("_lookup_key")
-
-    missing = [F.lit(None).cast(side.schema[v].dataType).alias(v) for v in values]
-    no_key = left.where(F.col(key).isNull()).select(*left.columns, *missing)
-    keyed = left.where(F.col(key).isNotNull())
-
-    def match(a: DataFrame, b: DataFrame, how: str = "left") -> DataFrame:
-        return a.join(b, F.col(key) == F.col("_lookup_key"), how).drop("_lookup_key")
-
-    def hot_keys(df: DataFrame, column: str) -> DataFrame:
-        return df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_hot_key")) \
-            .agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > hot_key_rows).select("_hot_key")
-
-    # at most (rows / hot_key_rows) keys can be hot on either side; check before broadcasting them
-    hot_left, hot_lookup = hot_keys(keyed, key), hot_keys(side, "_lookup_key")
-    if not (is_bounded(hot_left, max_broadcast_rows) and is_bounded(hot_lookup, max_broadcast_rows)):
-        return no_key.unionByName(match(keyed, side))
-    hot_lookup = hot_lookup.join(hot_left, "_hot_key", "left_anti")
-    hot = F.broadcast(hot_left.unionByName(hot_lookup))
-
-    def only(df: DataFrame, column: str, keys: DataFrame, how: str = "left_semi") -> DataFrame:
-        return df.join(F.broadcast(keys), F.col(column) == F.col("_hot_key"), how)
-
-    lookup_of_hot_left = only(side, "_lookup_key", hot_left)
-    left_of_hot_lookup = only(keyed, key, hot_lookup)
-    # the sides to broadcast are checked too; if one is large, the plain join is left to adaptive execution
-    if not (is_bounded(lookup_of_hot_left, max_broadcast_rows) and is_bounded(left_of_hot_lookup, max_broadcast_rows)):
-        return no_key.unionByName(match(keyed, side))
-    # keys with many left rows: broadcast their few lookup rows
-    left_hot_rows = match(only(keyed, key, hot_left), F.broadcast(lookup_of_hot_left))
-    # keys with many lookup rows: broadcast their few left rows (every one of them has a match)
-    lookup_hot_rows = F.broadcast(left_of_hot_lookup) \
-        .join(only(side, "_lookup_key", hot_lookup), F.col(key) == F.col("_lookup_key"), "inner") \
-        .drop("_lookup_key")
-    cold_rows = match(only(keyed, key, hot, "left_anti"), only(side, "_lookup_key", hot, "left_anti"))
-    return no_key.unionByName(left_hot_rows).unionByName(lookup_hot_rows.select(*left.columns, *values)) \
-        .unionByName(cold_rows)
+    side = lookup.where(F.col(lookup_key).isNotNull()).select(F.col(lookup_key).alias("_lookup_key"), *values)
+    match: Column = F.col(key) == F.col("_lookup_key")
+    if unique:
+        return left.join(side, match, "left").drop("_lookup_key")
+    counted = side.groupBy(*side.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    joined = left.join(counted, match, "left").drop("_lookup_key") \
+        .withColumn("_copies", F.coalesce("_copies", F.lit(1).cast("bigint")))
+    return repeat_rows(joined, "_copies")

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokehouse.operators.lookup import repeat_rows
 from spokehouse.operators.materialize import materialize
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
@@ -34,8 +35,8 @@ def number_rows(df: DataFrame, order: Sequence[Column], key: str,
     # copy number, which makes every row distinct in the sort order: a large
     # group of copies is then split across range partitions like any other
     # rows, deterministically.  Copies are interchangeable, so keys are the same.
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies")) \
-        .select(*df.columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = repeat_rows(counted, "_copies", number="_copy")
     ordered = materialize(copies.repartitionByRange(parts, *order, F.col("_copy"))
                           .sortWithinPartitions(*order, F.col("_copy")).drop("_copy"))
     indexed = ordered.withColumn("_mid", F.monotonically_increasing_id()) \

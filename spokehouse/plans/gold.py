@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions import match_key
 from spokehouse.functions.codes import NOT_AVAILABLE
-from spokehouse.operators import join_bounded, number_rows
-from spokehouse.operators.lookup import left_lookup
+from spokehouse.operators import broadcast_if_small, left_lookup, number_rows
 from spokehouse.plans.silver import SilverTables
 
 CUSTOMER_COLUMNS = ["customer_id", "customer_number", "first_name", "last_name", "country",
@@ -67,7 +66,7 @@ def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
         .select("prd_id", "prd_key", "prd_nm", "cat_id", "prd_cost", "prd_line", "prd_start_dt",
                 match_key("cat_id").alias("_key"))
     g = categories.select(match_key("id").alias("_g_key"), "cat", "subcat", "maintenance")
-    joined = join_bounded(p, g, p["_key"] == g["_g_key"], "left")
+    joined = left_lookup(p, "_key", g, "_g_key", ["cat", "subcat", "maintenance"])
     return joined.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
@@ -92,20 +91,19 @@ def dim_products(products: DataFrame, categories: DataFrame) -> tuple[DataFrame,
     return keyed.select("product_key", *PRODUCT_COLUMNS), total
 
 
-def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
-               products_rows: int | None = None, customers_rows: int | None = None) -> DataFrame:
+def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Cleansed sales lines with surrogate keys instead of natural keys.
 
     Unmatched lines keep a NULL key; a repeated dimension row repeats the
-    line.  Each dimension is broadcast when its known row count is within the
-    bound; otherwise the join shuffles, with hot customers or products split
-    off and joined by broadcast (see ``operators.lookup.left_lookup``).
+    line.  The sales lines are read once.  A dimension whose keys are measured
+    to be small is broadcast; otherwise the join shuffles, and adaptive
+    execution splits hot customers or products.
     """
     s = sales.withColumn("_p_key", match_key("sls_prd_key"))
     p = products.select(match_key("product_number").alias("_d_key"), "product_key")
     c = customers.select(F.col("customer_id").alias("_c_id"), "customer_key")
-    with_product = left_lookup(s, "_p_key", p, "_d_key", ["product_key"], products_rows)
-    joined = left_lookup(with_product, "sls_cust_id", c, "_c_id", ["customer_key"], customers_rows)
+    with_product = left_lookup(s, "_p_key", broadcast_if_small(p), "_d_key", ["product_key"], unique=True)
+    joined = left_lookup(with_product, "sls_cust_id", broadcast_if_small(c), "_c_id", ["customer_key"], unique=True)
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
@@ -138,5 +136,5 @@ def build_gold(silver: SilverTables) -> GoldTables:
     """Both dimensions (materialised) and the fact, from one set of cleansed tables."""
     customers, n_customers = dim_customers(silver.crm_cust_info, silver.erp_cust_az12, silver.erp_loc_a101)
     products, n_products = dim_products(silver.crm_prd_info, silver.erp_px_cat_g1v2)
-    fact = fact_sales(silver.crm_sales_details, products, customers, n_products, n_customers)
+    fact = fact_sales(silver.crm_sales_details, products, customers)
     return GoldTables(customers, products, fact, n_customers, n_products)

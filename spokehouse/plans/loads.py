@@ -49,6 +49,14 @@ def _ingest(warehouse: Warehouse, table: str, lines: DataFrame) -> int:
         parsed.unpersist()
 
 
+def ingest_table(warehouse: Warehouse, table: str, lines: DataFrame) -> int:
+    """Refresh one raw table from extract lines; without a file for it, it keeps its rows and the load fails."""
+    mine = lines.where(F.col("file_name").endswith(EXTRACT_FILES[table]))
+    if mine.isEmpty():
+        raise FileNotFoundError(f"no extract file for {table}")
+    return _ingest(warehouse, table, mine)
+
+
 def load_bronze(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Refresh the six raw tables from extract lines; quarantine malformed lines.
 

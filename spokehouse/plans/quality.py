@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spokehouse import DEFAULT_AS_OF
 from spokehouse.functions import has_outer_spaces, match_key
-from spokehouse.operators.lookup import left_lookup
+from spokehouse.operators import broadcast_if_small, left_lookup
 
 OLDEST_BIRTHDATE = date(1924, 1, 1)
 RAW_DATE_MIN = 19000101
@@ -171,15 +171,14 @@ def check_fact_orphans(fact: DataFrame, customers: DataFrame, products: DataFram
     """Fact lines without a customer or without a product.
 
     Lines with a NULL key are orphans without a lookup; the others are looked
-    up in the dimensions' distinct keys with ``left_lookup``, so a customer
-    holding a large share of all lines does not land in one task.
+    up in the dimensions' distinct keys.
     """
     columns = fact.columns
     null_key = F.col("customer_key").isNull() | F.col("product_key").isNull()
     keyed = fact.where(~null_key)
     c = customers.select(F.col("customer_key").alias("_ck"), F.lit(True).alias("_has_c")).distinct()
     p = products.select(F.col("product_key").alias("_pk"), F.lit(True).alias("_has_p")).distinct()
-    looked_up = left_lookup(left_lookup(keyed, "customer_key", c, "_ck", ["_has_c"]), "product_key", p, "_pk",
-                            ["_has_p"])
+    with_customer = left_lookup(keyed, "customer_key", broadcast_if_small(c), "_ck", ["_has_c"], unique=True)
+    looked_up = left_lookup(with_customer, "product_key", broadcast_if_small(p), "_pk", ["_has_p"], unique=True)
     missing = looked_up.where(F.col("_has_c").isNull() | F.col("_has_p").isNull()).select(*columns)
     return fact.where(null_key).unionByName(missing)

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from spokehouse import DEFAULT_AS_OF
 from spokehouse.functions import calendar_months, truncating_div, year_difference
-from spokehouse.operators.lookup import join_bounded
 
 AGE_GROUPS = [(20, "Under 20"), (30, "20-29"), (40, "30-39"), (50, "40-49")]
 AGE_GROUP_OTHER = "50 and above"
@@ -128,7 +127,7 @@ def report_products(fact: DataFrame, products: DataFrame, as_of: date = DEFAULT_
     """One row per product with a dated sale (orphan lines form one NULL-key row)."""
     measures = product_measures(fact)
     dims = products.select("product_key", "product_name", "category", "subcategory", "cost")
-    joined = join_bounded(measures, dims, "product_key", "left")
+    joined = measures.join(dims, "product_key", "left")
     report = joined.select(
         "product_key", "product_name", "category", "subcategory", "cost", "last_sale_date",
         calendar_months(F.col("last_sale_date"), F.lit(as_of)).alias("recency_in_months"),
@@ -161,7 +160,7 @@ def approx_product_distinct_counts(fact: DataFrame, products: DataFrame, sketch_
         F.hll_sketch_estimate(F.hll_sketch_agg("customer_key", sketch_bits)).cast("double").alias("approx_customers"),
     )
     dims = products.select("product_key", "product_name", "category", "subcategory", "cost")
-    return join_bounded(measures, dims, "product_key", "left") \
+    return measures.join(dims, "product_key", "left") \
         .select("product_key", "product_name", "category", "subcategory", "cost", "approx_orders",
                 "approx_customers")
 

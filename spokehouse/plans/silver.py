@@ -49,16 +49,18 @@ def load_time_literal(loaded_at: datetime | None = None) -> Column:
 
 
 def silver_crm_cust_info(bronze: DataFrame, loaded_at: datetime | None = None,
-                         as_written: bool = False, keep_rank: bool = False) -> DataFrame:
+                         as_written: bool = False, keep_rank: bool = False,
+                         within: tuple[str, ...] = ()) -> DataFrame:
     """Newest record per customer id, names trimmed, codes decoded.
 
     Rows without an id are dropped.  The latest create date wins, NULL dates
     losing; ties go to the first row in ascending order of the raw key,
     names and codes (NULLs first), so repeated rows collapse to one.
     ``keep_rank`` keeps the winner's raw sort struct (``_rank``) for merging
-    later deliveries by the same rule.
+    later deliveries by the same rule.  ``within`` names extra input columns:
+    each of their values gets its own newest record, and they are kept.
     """
-    newest = newest_per_key(bronze.where(F.col("cst_id").isNotNull()), "cst_id", "cst_create_date",
+    newest = newest_per_key(bronze.where(F.col("cst_id").isNotNull()), ["cst_id", *within], "cst_create_date",
                             CUSTOMER_TIEBREAK, keep_rank=keep_rank)
     marital = decode("cst_material_status", MARITAL_STATUS_CODES)
     gender = decode("cst_gndr", CRM_GENDER_CODES)
@@ -74,6 +76,7 @@ def silver_crm_cust_info(bronze: DataFrame, loaded_at: datetime | None = None,
         "cst_create_date",
         load_time_literal(loaded_at),
         *(["_rank"] if keep_rank else []),
+        *within,
     )
 
 

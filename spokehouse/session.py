@@ -8,6 +8,7 @@ lines) and coalesces small shuffle partitions.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -71,6 +72,17 @@ def scratch_root(spark: SparkSession, purpose: str) -> str:
     return f"{base.rstrip('/')}/{purpose}/{uuid.uuid4().hex}"
 
 
+def source_root(spark: SparkSession, purpose: str, source: str) -> str:
+    """The folder where jobs over the tables of ``source`` keep what they publish.
+
+    It is the same for every call, so deliveries and streams go on where they
+    stopped.  It lies under ``spark.spokehouse.root``, or beside the session's
+    checkpoints when that is unset.
+    """
+    base = spark.conf.get("spark.spokehouse.root", None) or checkpoint_root(spark)
+    return f"{base.rstrip('/')}/{purpose}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme for use with local file APIs."""
     if path.startswith("file:"):

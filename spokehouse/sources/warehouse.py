@@ -130,6 +130,11 @@ class Warehouse:
         self.register(layer, table, location)
         return rows
 
+    def refresh(self, df: DataFrame, layer: str, table: str) -> DataFrame:
+        """Publish ``df`` and return the table as stored."""
+        self.publish(df, layer, table)
+        return self.read(layer, table)
+
     def read(self, layer: str, table: str) -> DataFrame:
         """Current version of a table."""
         folder = self.table_folder(layer, table)

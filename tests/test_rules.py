@@ -182,21 +182,28 @@ def test_checks_fire_on_bad_rows(spark):
         -5, 0, 2023011, 18991231, 20500102]
 
 
-def test_left_lookup_splits_hot_keys_exactly(spark):
+def test_left_lookup_repeats_and_keeps_rows(spark):
     from collections import Counter
 
-    from spokehouse.operators.lookup import left_lookup
-    # one hot key with most rows, a repeated lookup key, an unknown key and NULL keys
+    from spokehouse.operators import broadcast_if_small, left_lookup
+    # one hot key with most rows, repeated lookup keys and rows, an unknown key and NULL keys
     left = spark.createDataFrame([(k, i) for i, k in enumerate([7] * 40 + [1, 2, 2, 3, None, None, 9])],
                                  "k bigint, i int")
     lookup = spark.createDataFrame([(7, "seven"), (1, "one"), (2, "two"), (2, "deux"), (3, "three")]
-                                   + [(3, f"copy{i}") for i in range(15)] + [(None, "none")],
-                                   "lk bigint, v string")
+                                   + [(3, "copy")] * 15 + [(None, "none")], "lk bigint, v string")
     expected = left.join(lookup, left["k"] == lookup["lk"], "left").select("k", "i", "v")
-    for rows, max_rows in ((None, 2), (5, 100), (None, 100)):
-        got = left_lookup(left, "k", lookup, "lk", ["v"], lookup_rows=rows, max_broadcast_rows=max_rows,
-                          hot_key_rows=10).select("k", "i", "v")
-        assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expected.collect()))
+    for side in (lookup, broadcast_if_small(lookup), broadcast_if_small(lookup, max_bytes=1)):
+        for unique in (False, True):
+            got = left_lookup(left, "k", side, "lk", ["v"], unique=unique).select("k", "i", "v")
+            assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expected.collect()))
+
+
+def test_rows_are_repeated_in_bounded_steps(spark):
+    from spokehouse.operators.lookup import repeat_rows
+    df = spark.createDataFrame([("a", 1), ("b", 250_001), ("c", 100_000)], "x string, n bigint")
+    got = repeat_rows(df, "n", number="i").groupBy("x").agg(F.count("*"), F.count_distinct("i"), F.max("i"))
+    assert sorted(map(tuple, got.collect())) == [("a", 1, 1, 0), ("b", 250_001, 250_001, 250_000),
+                                                 ("c", 100_000, 100_000, 99_999)]
 
 
 def test_validity_end_is_the_same_for_hot_keys(spark, sf_odd):
