@@ -99,7 +99,7 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprints of all documents and the components they form at two bits or fewer."""
     found = simhash.near_duplicate_groups(_table(spark, folder, "documents"), shingle_words=3, max_bits=2)
-    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:

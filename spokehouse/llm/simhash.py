@@ -33,8 +33,8 @@ _HALF = 0x7FFFFFFF
 # anchors with more fingerprints look neighbours up instead of comparing all
 _LOOKUP_FROM = 4_096
 
-_FINGERPRINTS = "doc_id bigint, fingerprint bigint"
-_ARROW_FINGERPRINTS = pa.schema([("doc_id", pa.int64()), ("fingerprint", pa.int64())])
+_FINGERPRINTS = "doc_id bigint, text_hash bigint, fingerprint bigint"
+_ARROW_FINGERPRINTS = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("fingerprint", pa.int64())])
 _ANCHORS = "anchor bigint, fingerprint bigint, doc_id bigint"
 _ARROW_ANCHORS = pa.schema([("anchor", pa.int64()), ("fingerprint", pa.int64()), ("doc_id", pa.int64())])
 _LINKS = "a bigint, b bigint"
@@ -61,13 +61,15 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
-    """(doc_id, fingerprint) of every row; fingerprints as signed 64-bit integers."""
+    """(doc_id, text_hash, fingerprint) of every row; fingerprints as signed 64-bit integers."""
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            found = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in rows.column(1)), np.uint64)
-            yield batch(_ARROW_FINGERPRINTS, doc_id=rows.column(0), fingerprint=pa.array(found.view(np.int64)))
+            found = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in rows.column(2)), np.uint64)
+            yield batch(_ARROW_FINGERPRINTS, doc_id=rows.column(0), text_hash=rows.column(1),
+                        fingerprint=pa.array(found.view(np.int64)))
 
-    return map_batches(docs.select(F.col(id_col).cast("long"), F.col(text_col)), compute, _FINGERPRINTS)
+    return map_batches(docs.select(F.col(id_col).cast("long"), F.xxhash64(text_col), F.col(text_col)), compute,
+                       _FINGERPRINTS)
 
 
 def _syndrome(halves: np.ndarray) -> np.ndarray:
@@ -130,7 +132,7 @@ def close_pairs(groups: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
-    """(doc_id, fingerprint, component_id) of every row of ``docs``.
+    """(doc_id, text_hash, fingerprint, component_id) of every row of ``docs``.
 
     Documents are linked when their fingerprints differ in at most ``max_bits``
     bits (0 to 3); ``component_id`` is the smallest id reachable over links.
@@ -156,7 +158,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     named = distinct.join(components, F.col("first_id") == F.col("node"), "left") \
         .select(F.col("fingerprint").alias("_print"), F.coalesce("component", "first_id").alias("component_id"))
     return prints.join(named, F.col("fingerprint") == F.col("_print"), "left") \
-        .select("doc_id", "fingerprint", "component_id")
+        .select("doc_id", "text_hash", "fingerprint", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, id_col: str = "doc_id",
@@ -164,11 +166,23 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
     """The rows of ``docs``, all columns unchanged, with one row for each component of near copies.
 
     The row with the component's smallest id stays.  Of several rows with that id
-    the one with the smallest text hash stays, and of equal ones any.
+    the one with the smallest text hash stays, and of equal ones any.  Rows
+    without an id go if a near copy has one; else one row of each fingerprint stays.
     """
     numbered = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"),
-                           F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("_text"))
-    groups = near_duplicate_groups(docs, shingle_words, max_bits, id_col, text_col)
+                           F.col(id_col).cast("long").alias("_id"), F.xxhash64(text_col).alias("_hash"))
+    groups = materialize(near_duplicate_groups(docs, shingle_words, max_bits, id_col, text_col))
+    first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    # ids are usually unique; where they aren't, several rows may come first in their component
+    group = [F.col("doc_id"), F.when(F.col("doc_id").isNull(), F.col("fingerprint")).alias("_print")]
+    tied = groups.where(first).groupBy(*group).agg(F.min("text_hash").alias("_least"), F.count(F.lit(1)).alias("_rows")) \
+        .where("_rows > 1").select(F.col("doc_id").alias("_tied_id"), F.col("_print").alias("_tied_print"), "_least")
+    all_tied = groups.where(first).select(*group, "text_hash").join(
+        tied, F.col("doc_id").eqNullSafe(F.col("_tied_id")) & F.col("_print").eqNullSafe(F.col("_tied_print")), "left_semi")
     # rows that go: few beside those that stay
-    leaving = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return numbered.join(leaving, F.col("_id").eqNullSafe(F.col("doc_id")), "left_anti").select("_row.*")
+    leaving = groups.where(~first).select("doc_id", "text_hash").unionByName(all_tied.drop("_print")).distinct()
+    alone = numbered.join(leaving, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_hash") == F.col("text_hash")),
+                          "left_anti").select("_row")
+    chosen = numbered.join(tied, F.col("_id").eqNullSafe(F.col("_tied_id")) & (F.col("_hash") == F.col("_least")),
+                           "left_semi").groupBy("_id", "_hash").agg(F.any_value("_row").alias("_row")).select("_row")
+    return alone.unionByName(chosen).select("_row.*")

@@ -50,10 +50,18 @@ def test_near_duplicate_groups(odd_docs, no_docs):
     assert [10**9 if r["component_id"] is None else r["component_id"] for r in rows] == want.tolist()
     kept = simhash.drop_near_copies(odd_docs)
     assert kept.columns == odd_docs.columns
-    assert {r["doc_id"] for r in kept.collect()} >= set(want.tolist()) - {10**9}
+    assert sorted(10**9 if r["doc_id"] is None else r["doc_id"] for r in kept.collect()) == sorted(set(want.tolist()))
     assert simhash.near_duplicate_groups(no_docs).count() == 0
 
 
+def test_repeated_and_missing_ids_lose_no_other_text(spark):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(40)) for w in ("alpha", "beta", "gamma"))
+    docs = spark.createDataFrame([(1, one), (None, one), (None, two), (None, two), (None, three), (5, one), (5, "fifth"),
+                                  (7, "seventh"), (7, "seventh")], "doc_id bigint, text string")
+    kept = [(r["doc_id"], r["text"]) for r in simhash.drop_near_copies(docs).collect()]
+    assert Counter(kept) == Counter([(1, one), (None, two), (None, three), (5, "fifth"), (7, "seventh")])
+
+
 def test_anchors_bring_close_halves_together():
     r = np.random.default_rng(1)
     halves = r.integers(0, 1 << 31, 400)
