@@ -1,30 +1,40 @@
-"""Keyed Parquet tables updated in place by upsert.
-
-Rows are stored in hash buckets of their key (one folder per bucket), so an
-upsert reads and rewrites only the buckets its changes touch; the rest of
-the table is not read.  The winner per key is decided by a rank struct kept
-with each row (``_rank``, smallest wins), which makes an upsert idempotent:
-applying the same changes again, or replaying a micro-batch after a restart,
-leaves the table unchanged.  Without a rank, incoming rows replace stored
-ones (for changes that carry absolute values).
+"""Keyed Parquet tables updated by upsert.
+
+Rows are stored in hash buckets of their key, so an upsert reads and rewrites
+only the buckets its changes touch.  Layout::
+
+    <path>/data/<version>/_bucket=<n>/   the buckets that one upsert wrote
+    <path>/manifests/<version>/          which version of each bucket is current
+
+An upsert writes new copies of its buckets and then a manifest.  Readers follow
+the newest complete manifest, so an upsert that stops before that leaves the
+table as it was.
+
+The winner per key is decided by a rank struct kept with each row (``_rank``,
+smallest wins), which makes an upsert idempotent: applying the same changes
+again, or replaying a micro-batch after a restart, leaves the table unchanged.
+Without a rank, incoming rows replace stored ones (for changes that carry
+absolute values).
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spokehouse.operators.dedup import RANK_FIELD, best_per_key
-from spokehouse.operators.materialize import materialize
+from spokehouse.sources.warehouse import Warehouse, new_version
 
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 64
 
 
 class KeyedTable:
-    """A table with a key, stored as ``<path>/_bucket=<n>/``."""
+    """A table with a key under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS,
                  bucket_by: Sequence[str] | None = None):
@@ -35,47 +45,69 @@ class KeyedTable:
         """Bucket number of a row (the hash of ``bucket_by``, a prefix of the key)."""
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.bucket_by]), F.lit(self.buckets)).cast("int")
 
+    def _manifest(self) -> tuple[StructType, dict[int, str]] | None:
+        """The columns of the table and the current version of each bucket; None before the first upsert."""
+        folder = f"{self.path}/manifests"
+        newest = Warehouse(self.spark, self.path).latest_version(folder)
+        if newest is None:
+            return None
+        row = self.spark.read.schema("columns string, versions map<int,string>").parquet(f"{folder}/{newest}").first()
+        return StructType.fromJson(json.loads(row["columns"])), row["versions"]
+
     def exists(self) -> bool:
-        jvm = self.spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return bool(p.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(p))
+        return self._manifest() is not None
+
+    def _stored(self, buckets: Sequence[int] | None = None) -> DataFrame:
+        """Current rows with their rank, of some buckets or of all."""
+        manifest = self._manifest()
+        if manifest is None:
+            raise FileNotFoundError(f"no committed upsert under {self.path}")
+        columns, versions = manifest
+        folders = [f"{self.path}/data/{version}/{BUCKET}={bucket}" for bucket, version in sorted(versions.items())
+                   if buckets is None or bucket in buckets]
+        return self.spark.read.schema(columns).parquet(*folders) if folders else self.spark.createDataFrame([], columns)
 
     def read(self, with_rank: bool = False) -> DataFrame:
-        df = self.spark.read.parquet(self.path).drop(BUCKET)
-        return df if with_rank else df.drop(RANK_FIELD)
+        return self._stored() if with_rank else self._stored().drop(RANK_FIELD)
+
+    def _buckets_in(self, rows: DataFrame) -> list[int]:
+        """At most ``buckets`` numbers."""
+        return [r[0] for r in rows.select(self.bucket_of()).distinct().collect()]
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """Stored rows whose ``bucket_by`` columns match a row of ``keys``,
         reading only the buckets those keys hash to."""
         wanted = keys.select(*self.bucket_by).distinct()
-        buckets = [r[0] for r in wanted.select(self.bucket_of().alias(BUCKET)).distinct().collect()]
-        stored = self.spark.read.parquet(self.path).where(F.col(BUCKET).isin(buckets)).drop(BUCKET, RANK_FIELD)
-        return stored.join(wanted, self.bucket_by, "left_semi")
+        return self._stored(self._buckets_in(wanted)).drop(RANK_FIELD).join(wanted, self.bucket_by, "left_semi")
 
-    def _write(self, rows: DataFrame) -> None:
-        rows.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy(BUCKET).parquet(self.path)
+    def _write(self, rows: DataFrame, version: str) -> None:
+        """Write new copies of buckets; adaptive execution gives a large bucket several tasks."""
+        rows.withColumn(BUCKET, self.bucket_of()).hint("rebalance", BUCKET) \
+            .write.partitionBy(BUCKET).parquet(f"{self.path}/data/{version}")
+
+    def _commit(self, columns: StructType, versions: dict[int, str], version: str) -> None:
+        """Make the given version of each bucket current."""
+        self.spark.createDataFrame([(columns.json(), versions)], "columns string, versions map<int,string>") \
+            .coalesce(1).write.parquet(f"{self.path}/manifests/{version}")
 
     def upsert(self, changes: DataFrame) -> None:
         """Merge ``changes`` (table columns, ``_rank`` when ranked) into the table."""
-        ranked = RANK_FIELD in changes.columns
-        incoming = changes.withColumn(BUCKET, self.bucket_of())
-        if not self.exists():
-            self._write(best_per_key(incoming, self.keys + [BUCKET]) if ranked else incoming)
-            return
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]  # at most `buckets` values
-        if not touched:
+        manifest, touched, version = self._manifest(), self._buckets_in(changes), new_version()
+        if manifest and not touched:
             return
-        current = self.spark.read.parquet(self.path).where(F.col(BUCKET).isin(touched))
-        current = current.select(*incoming.columns)
-        if ranked:
-            merged = best_per_key(current.unionByName(incoming), self.keys + [BUCKET])
-        else:
-            replaced = incoming.select(*[F.col(k).alias(f"_in_{k}") for k in self.keys])
-            same_key = None
-            for k in self.keys:
-                cond = current[k].eqNullSafe(replaced[f"_in_{k}"])
-                same_key = cond if same_key is None else same_key & cond
-            merged = current.join(replaced, same_key, "left_anti").unionByName(incoming)
-        # the merged buckets are materialised before they replace the buckets they were read from
-        self._write(materialize(merged.select(*incoming.columns)))
+        columns, versions = manifest or (changes.schema, {})
+        merged = changes
+        if manifest:
+            current = self._stored(touched).select(*changes.columns)
+            if RANK_FIELD not in changes.columns:
+                replaced = changes.select(*[F.col(k).alias(f"_in_{k}") for k in self.keys])
+                same_key = F.lit(True)
+                for k in self.keys:
+                    same_key = same_key & current[k].eqNullSafe(replaced[f"_in_{k}"])
+                current = current.join(replaced, same_key, "left_anti")
+            merged = current.unionByName(changes)
+        if RANK_FIELD in changes.columns:
+            merged = best_per_key(merged, self.keys)
+        if touched:
+            self._write(merged, version)
+        self._commit(columns, versions | dict.fromkeys(touched, version), version)

@@ -1,0 +1,42 @@
+"""Keyed tables: upserts that stop half-way, empty tables and changes without a rank."""
+
+from __future__ import annotations
+
+import pytest
+
+from spokehouse.sources.keyed import KeyedTable
+
+SCHEMA = "id bigint, value string"
+
+
+def _rows(table: KeyedTable) -> set[tuple]:
+    return {tuple(r) for r in table.read().collect()}
+
+
+def test_upsert_that_stops_before_its_commit_changes_nothing(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, f"{tmp_path}/t", ["id"], buckets=4)
+    table.upsert(spark.createDataFrame([(i, "old") for i in range(20)], SCHEMA))
+    changes = spark.createDataFrame([(i, "new") for i in range(10, 30)] + [(None, "new")], SCHEMA)
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(KeyedTable, "_commit", stop)
+        with pytest.raises(OSError, match="stopped"):
+            table.upsert(changes)
+    assert _rows(table) == {(i, "old") for i in range(20)}
+    for _ in range(2):  # applying changes again adds nothing
+        table.upsert(changes)
+        assert _rows(table) == {(i, "old") for i in range(10)} | {(i, "new") for i in range(10, 30)} | {(None, "new")}
+        assert table.read().count() == 31
+
+
+def test_first_upsert_may_be_empty(spark, tmp_path):
+    table = KeyedTable(spark, f"{tmp_path}/t", ["id"])
+    assert not table.exists()
+    table.upsert(spark.createDataFrame([], SCHEMA))
+    assert table.exists() and table.read().columns == ["id", "value"] and _rows(table) == set()
+    table.upsert(spark.createDataFrame([(1, "a")], SCHEMA))
+    assert _rows(table) == {(1, "a")}
+    assert table.read_matching(spark.createDataFrame([(1, "")], SCHEMA)).count() == 1
