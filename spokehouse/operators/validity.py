@@ -4,17 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.surrogate import number_rows
 
-# Version groups larger than this are not sorted inside one task.
-DEFAULT_MAX_GROUP_ROWS = 1_000_000
 
-
-def add_validity_end(df: DataFrame, key: str, start: str, tiebreak: Sequence[str], name: str,
-                     max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+def add_validity_end(df: DataFrame, key: str, start: str, tiebreak: Sequence[str], name: str) -> DataFrame:
     """Add column ``name``: the day before the next version's start.
 
     Versions share ``key`` (compared exactly, NULL keys forming one group) and
@@ -22,18 +18,12 @@ def add_validity_end(df: DataFrame, key: str, start: str, tiebreak: Sequence[str
     The last version gets NULL.  Two versions with one start date make the
     first end before it starts; that is kept and reported by the checks.
 
-    When every group is small, a window over the key finds each next
-    version.  If one key holds more than ``max_group_rows`` rows (a NULL key
-    can collect many), the whole table is instead numbered in that order in
-    parallel and each row is joined to the row numbered one higher: the join
-    is on a dense integer, so no task receives a whole group.
+    The table is numbered in that order in parallel, and each row is joined to
+    the row numbered one higher.  The join is on a dense integer, so no task
+    receives all versions of one key (a NULL key can collect many).
     """
-    order = [F.col(start).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in tiebreak]
-    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    if sizes.where(F.col("_rows") > max_group_rows).limit(1).count() == 0:
-        following = F.lead(F.col(start)).over(Window.partitionBy(key).orderBy(*order))
-        return df.withColumn(name, F.date_sub(following.cast("date"), 1))
-    numbered, _ = number_rows(df, [F.col(key).asc_nulls_first()] + order, "_seq")
+    order = [F.col(c).asc_nulls_first() for c in (key, start, *tiebreak)]
+    numbered, _ = number_rows(df, order, "_seq")
     successor = numbered.select((F.col("_seq") - 1).alias("_seq"), F.col(key).alias("_next_key"),
                                 F.col(start).alias("_next_start"))
     joined = numbered.join(successor, "_seq", "left")

@@ -200,6 +200,27 @@ def test_sales_delivery_appends_once(spark, sf_small, tmp_path):
     assert n1 == n2 == raw.count() + bronze_from_lines(lines, "crm_sales_details").count()
 
 
+SALES_HEADER = "sls_ord_num,sls_prd_key,sls_cust_id,sls_order_dt,sls_ship_dt,sls_due_dt,sls_sales,sls_quantity,sls_price"
+
+
+def test_number_followed_by_a_carriage_return_is_rejected(spark):
+    lines = lines_df(spark, {"d/source_crm/sales_details.csv": [
+        SALES_HEADER, "SO1,P,5,20240101,20240102,20240103,10,1,10", "SO2,P,5\r,20240101,20240102,20240103,10,1,10"]})
+    assert [r["sls_ord_num"] for r in bronze_from_lines(lines, "crm_sales_details").collect()] == ["SO1"]
+    assert [r["line_no"] for r in rejects_from_lines(lines).collect()] == [3]
+
+
+def test_sales_deliveries_with_similar_names_after_a_stopped_first_load(spark, tmp_path):
+    raw = spark.createDataFrame([("SO0", "P", 5, 20240101, 20240102, 20240103, 10, 1, 10)], BRONZE_DDL["crm_sales_details"])
+    warehouse = Warehouse(spark, str(tmp_path / "wh"))
+    (tmp_path / "wh/silver/crm_sales_details_appended/_temporary").mkdir(parents=True)  # what a stopped write leaves
+    lines = lines_df(spark, {f"{day}/source_crm/sales_details.csv": [
+        SALES_HEADER, f"{order},P,5,20240101,20240102,20240103,10,1,10"] for day, order in (("day 1", "SO1"), ("day_1", "SO2"))})
+    for _ in range(2):
+        loaded = deliveries.append_sales_delivery(warehouse, raw, lines)
+        assert sorted(r["sls_ord_num"] for r in loaded.collect()) == ["SO0", "SO1", "SO2"]
+
+
 def _write_parts(spark, df, folder, name, parts):
     """Split a table into several files, as if they arrived one by one."""
     pieces = df.randomSplit([1.0] * parts, seed=7)

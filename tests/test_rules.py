@@ -6,6 +6,7 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions import (
@@ -140,6 +141,16 @@ def test_product_segments_and_price(spark):
     assert report[5]["avg_selling_price"] is None
 
 
+def test_mean_price_that_is_a_tie_rounds_up(spark):
+    # unit prices 16 1/3, 26, 90 and 56 2/3: their mean is 47.25
+    fact = spark.createDataFrame(
+        [(f"O{i}", 1, 1, date(2024, 1, 1), amount, n) for i, (amount, n) in enumerate([(147, 9), (78, 3), (180, 2), (170, 3)])],
+        "order_number string, product_key bigint, customer_key bigint, order_date date, sales_amount int, quantity int")
+    products = spark.createDataFrame([(1, "p", "c", "s", 1)],
+                                     "product_key bigint, product_name string, category string, subcategory string, cost int")
+    assert reports.report_products(fact, products).first()["avg_selling_price"] == 47.3
+
+
 def test_duplicate_erp_ids_repeat_customers(spark):
     from spokehouse.plans import gold
     customers = silver.silver_crm_cust_info(spark.createDataFrame(
@@ -206,7 +217,7 @@ def test_rows_are_repeated_in_bounded_steps(spark):
                                                  ("c", 100_000, 100_000, 99_999)]
 
 
-def test_validity_end_is_the_same_for_hot_keys(spark, sf_odd):
+def test_validity_end_matches_a_window(spark, sf_odd):
     from collections import Counter
 
     from spokehouse.operators import add_validity_end
@@ -218,8 +229,9 @@ def test_validity_end_is_the_same_for_hot_keys(spark, sf_odd):
                                    for key in ("HOT-XX-KEY", None)], BRONZE_DDL["crm_prd_info"]) \
         .withColumn("prd_start_dt", F.expr("timestamp_ntz'2020-01-01 00:00:00' + make_interval(0, 0, 0, prd_cost % 7)"))
     products = raw.unionByName(extra)
-    window = add_validity_end(products, "prd_key", "prd_start_dt", PRODUCT_TIEBREAK, "end")
-    numbered = add_validity_end(products, "prd_key", "prd_start_dt", PRODUCT_TIEBREAK, "end", max_group_rows=5)
+    versions = Window.partitionBy("prd_key").orderBy(*(F.col(c).asc_nulls_first() for c in ("prd_start_dt", *PRODUCT_TIEBREAK)))
+    window = products.withColumn("end", F.date_sub(F.lead("prd_start_dt").over(versions).cast("date"), 1))
+    numbered = add_validity_end(products, "prd_key", "prd_start_dt", PRODUCT_TIEBREAK, "end")
     assert Counter(map(tuple, numbered.collect())) == Counter(map(tuple, window.collect()))
 
 
