@@ -12,12 +12,14 @@ dimensions and the fact of one result always agree.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse import DEFAULT_AS_OF
+from spokehouse.operators import materialize
 from spokehouse.plans import gold as gold_plans
 from spokehouse.plans import quality, reconcile, reports
 from spokehouse.plans import silver as silver_plans
@@ -75,6 +77,16 @@ class Load:
             self._gold = GoldTables(customers, products, fact, n_customers, n_products)
         return self._gold
 
+    def store_fact(self) -> Load:
+        """Compute the fact once, for jobs that read it several times."""
+        self._gold = replace(self.gold, fact_sales=materialize(self.gold.fact_sales))
+        return self
+
+    def store_layers(self) -> Load:
+        """Compute the cleansed tables and the fact once, for jobs that read them several times."""
+        self._silver = SilverTables(**{name: materialize(rows) for name, rows in self.silver.as_dict().items()})
+        return self.store_fact()
+
     def report_customers(self) -> DataFrame:
         return reports.report_customers(self.gold.fact_sales, self.gold.dim_customers, self.as_of,
                                         self.as_written)
@@ -299,13 +311,13 @@ def data_quality_summary(spark: SparkSession, folder: str, as_of: date = DEFAULT
     from spokehouse.plans import loads
     warehouse = _warehouse(spark, folder)
     warehouse.create_layers()
-    return loads.run_quality_checks(warehouse, Load(spark, folder, as_of))
+    return loads.run_quality_checks(warehouse, Load(spark, folder, as_of).store_layers())
 
 
 # Reconciliation ----------------------------------------------------------------------
 
 def reconcile_layers(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    load = Load(spark, folder, as_of)
+    load = Load(spark, folder, as_of).store_fact()
     return reconcile.reconcile_layers(load.raw.crm_sales_details, load.silver.crm_sales_details,
                                       load.gold.fact_sales, load.report_customers(), load.report_products())
 
