@@ -2,9 +2,10 @@
 
 A page becomes a row of text blocks.  A small classifier says what it costs to
 call a block content or boilerplate, from the elements around it, its length and
-how much of it is links.  These costs are the capacities towards source and
-sink; neighbouring blocks, and blocks in the same element, are tied by
-smoothness edges.  The minimum cut is the cheapest labelling of the whole page.
+how much of it is links.  None of these decides alone: pages often name elements
+misleadingly.  The costs are the capacities towards source and sink; neighbouring
+blocks, and blocks in the same element, are tied by smoothness edges.  The
+minimum cut is the cheapest labelling of the whole page.
 """
 
 from __future__ import annotations
@@ -35,20 +36,21 @@ _CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr
 _SCOPES = set("article aside body div footer form header main nav ol section table ul".split())
 
 _BOILERPLATE_TAGS = set("aside dialog footer form menu nav".split())
-_CONTENT_TAGS = {"article", "main"}
 _BOILERPLATE_ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
                          "search toolbar".split())
+# "has-sidebar" and the like describe what is beside an element, not the element
 _BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|adsense|sponsor(?:ed)?|promo(?:tion)?s?|banner|cookies?|consent|gdpr|"
+    r"(?:^|(?<!^has)(?<!^with)(?<!^no)[_-])(?:ads?|adverts?|advertisements?|adsense|sponsor(?:ed)?|promo(?:tion)?s?|banner|cookies?|consent|gdpr|"
     r"notices?|alerts?|notifications?|side-?bar|aside|menu|nav|navbar|navigation|breadcrumbs?|foot(?:er)?|masthead|"
     r"top-?bar|toolbar|comments?|disqus|repl(?:y|ies)|respond|discussion|shar(?:e|ing)|social|related|recommend(?:ed|ations)?|"
     r"newsletter|subscri(?:be|ption)|sign-?up|log-?in|search|popup|modal|overlay|widget|pagination|pager|tags?|"
-    r"copyright|disclaimer|site-?header|page-?header|skip(?:-link)?)(?:$|[\s_-])", re.IGNORECASE)
-_CONTENT_NAMES = re.compile(r"(?:^|[\s_-])(?:article|article-?body|post|entry|story|content|main|text|body)(?:$|[\s_-])",
+    r"copyright|disclaimer|site-?header|page-?header|skip(?:-link)?)(?:$|[_-])", re.IGNORECASE)
+_CONTENT_NAMES = re.compile(r"(?:^|[_-])(?:article|article-?body|post|entry|story|content|main|text|body)(?:$|[_-])",
                             re.IGNORECASE)
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-_CERTAIN = 50.0  # the cost of going against an element that names its purpose
+# The costs of going against elements that name their purpose; a long paragraph weighs 6.
+_MARKED_CONTENT, _MARKED_BOILERPLATE = 3.0, 7.0
 _NEIGHBOURS, _SAME_ELEMENT = 0.6, 0.4
 
 _TEXTS = "page_id bigint, url string, text string"
@@ -67,6 +69,17 @@ class Block:
     content: bool
 
 
+def _purpose(names: str) -> tuple[bool, bool]:
+    """(boilerplate, content) by an element's class and id; names that contradict each other say nothing."""
+    boilerplate = content = False
+    for name in names.split():
+        if _BOILERPLATE_NAMES.search(name):
+            boilerplate = True
+        elif _CONTENT_NAMES.search(name):
+            content = True
+    return boilerplate and not content, content and not boilerplate
+
+
 class _Blocks(HTMLParser):
     """Splits a page into blocks, with the elements that are open around each."""
 
@@ -102,14 +115,17 @@ class _Blocks(HTMLParser):
             element = self.count
         if attrs or tag in _BLOCK:
             values = {k: v or "" for k, v in attrs}
-            names = f"{values.get('class', '')} {values.get('id', '')}"
-            hidden = "hidden" in values or bool(_HIDDEN.search(values.get("style", "")))
-            in_content = content or tag in _CONTENT_TAGS
-            boilerplate = boilerplate or hidden or tag in _BOILERPLATE_TAGS or (tag == "header" and not in_content) \
-                or values.get("role", "").lower() in _BOILERPLATE_ROLES \
-                or (tag not in ("body", "html") and bool(_BOILERPLATE_NAMES.search(names)))
-            content = in_content or values.get("role") == "main" or values.get("itemprop") == "articleBody" \
-                or bool(_CONTENT_NAMES.search(names))
+            role = values.get("role", "").lower()
+            unseen = unseen or "hidden" in values or bool(_HIDDEN.search(values.get("style", "")))
+            named_boilerplate, named_content = (False, False) if tag in ("body", "html") \
+                else _purpose(f"{values.get('class', '')} {values.get('id', '')}")
+            if tag == "main" or role == "main":  # never lies inside boilerplate
+                boilerplate, content = False, True
+            elif tag in _BOILERPLATE_TAGS or role in _BOILERPLATE_ROLES or named_boilerplate \
+                    or (tag == "header" and not content):
+                boilerplate, content = True, False
+            elif tag == "article" or named_content or values.get("itemprop") == "articleBody":
+                content = True
         self.links += tag == "a"
         self.open.append((tag, element, boilerplate, content, unseen or tag in _UNSEEN))
 
@@ -153,15 +169,13 @@ def blocks(html: str) -> list[Block]:
 
 def costs(block: Block) -> tuple[float, float]:
     """(cost of calling the block boilerplate, cost of calling it content)."""
-    if block.boilerplate:
-        return 0.0, _CERTAIN
-    keep = 1.0 + min(len(block.text), 400) / 100
-    drop = 5.0 * min(1.0, block.linked / len(block.text))
+    keep = 1.0 + min(len(block.text), 400) / 100 + _MARKED_CONTENT * block.content
+    drop = 1.0 + 4.0 * min(1.0, block.linked / len(block.text)) + _MARKED_BOILERPLATE * block.boilerplate
     if block.tag in ("h1", "h2", "h3", "h4", "h5", "h6", "p", "pre", "blockquote"):
         keep += 1.0
     else:
         drop += 1.5
-    return (keep + _CERTAIN, drop) if block.content else (keep, drop + 1.0)
+    return keep, drop
 
 
 class _Network:
@@ -238,9 +252,6 @@ def content_labels(found: list[Block]) -> list[bool]:
 def main_text(html: str | None) -> str:
     """The content blocks of a page, an empty line between them."""
     found = blocks(html or "")
-    if any(b.content and not b.boilerplate for b in found):  # the page says where its article is
-        for b in found:
-            b.boilerplate = b.boilerplate or not b.content
     return "\n\n".join(b.text for b, keep in zip(found, content_labels(found), strict=True) if keep)
 
 

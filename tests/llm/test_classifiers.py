@@ -70,6 +70,20 @@ def test_main_text(spark):
     assert [len(r["text"]) > 0 for r in extract_main_text(pages).orderBy("page_id").collect()] == [True, True, False]
 
 
+def test_main_text_where_names_mislead():
+    prose = "This paragraph says a lot about things and goes on for quite a while, as articles do."
+    menu, end = "<nav><a href=/>Home</a></nav>", "<footer>All rights reserved</footer>"
+    titled = f'{menu}<h1 class="post-title">Head</h1><div><p>{prose}</p><p>{prose}</p></div>{end}'
+    assert main_text(titled) == f"Head\n\n{prose}\n\n{prose}"
+    article = f"<article><h1>Head</h1><p>{prose}</p></article>"
+    for names in ("site-content has-sidebar", "has-sidebar", "content sidebar"):
+        beside = '<div class="sidebar"><p>Other news of the day</p></div>'
+        assert main_text(f'{menu}<div class="{names}">{article}{beside}</div>{end}') == f"Head\n\n{prose}"
+    discussed = f'{article}<div class="comments"><div class="comment-body"><p>{prose * 5}</p></div></div>'
+    assert main_text(f"{menu}{discussed}{end}") == f"Head\n\n{prose}"
+    assert main_text(f"{article}<p hidden>{prose} Hidden.</p>") == f"Head\n\n{prose}"
+
+
 def test_minimum_cut_matches_brute_force():
     from itertools import product
 
