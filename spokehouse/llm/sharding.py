@@ -2,9 +2,11 @@
 
 Documents with equal texts are linked.  All start in shards given by a hash.  In
 each round a group's scattered members want to join the shard that holds most
-of it, and move as far as that shard's quota allows.  When nothing moves any
-more, documents without links leave the shards that are too large, and if those
-are too few, whole groups do.
+of it, and move as far as that shard's quota allows.  Groups larger than a shard
+wait until all others have gathered, so that they take no room from them.  A
+group that is still scattered when nothing moves any more is united all the
+same.  Then documents without links leave the shards that are too large, and if
+those are too few, whole groups do.
 
 Who may move is decided by ranges of a hash: the driver only sees the bytes of a
 few thousand ranges for each shard, and the moves themselves are joins.
@@ -96,8 +98,8 @@ def assign_shards(docs: DataFrame, shards: int = 8, max_rounds: int = MAX_ROUNDS
     """A shard and a place in it for every document: doc_id, size, text_crc32, shard, slot.
 
     ``size`` is the text's bytes in UTF-8 plus one; shards have nearly equal sums
-    of it.  Equal texts share a shard unless their group is larger than a shard
-    may be.  ``slot`` numbers a shard's documents from 0 without gaps.  Null texts
+    of it, as far as groups allow.  Equal texts share a shard unless their group
+    is larger than the mean size of a shard.  ``slot`` numbers a shard's documents from 0 without gaps.  Null texts
     count as empty.  Repeated rows and null ids each get a place of their own.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -105,29 +107,35 @@ def assign_shards(docs: DataFrame, shards: int = 8, max_rounds: int = MAX_ROUNDS
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), (F.octet_length(text) + 1).cast("long").alias("size"),
                        F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("text_key"))
     rows = materialize(rows)
-    groups = rows.groupBy(F.col("text_key").alias("_text")).agg((F.count(F.lit(1)) > 1).alias("linked")) \
-        .where("linked")
+    groups = rows.groupBy(F.col("text_key").alias("_text")) \
+        .agg(F.sum("size").alias("group_size"), F.count(F.lit(1)).alias("_members")).where("_members > 1")
     state = materialize(
-        rows.join(groups, F.col("text_key") == F.col("_text"), "left").drop("_text")
-        .withColumn("linked", F.coalesce("linked", F.lit(False)))
+        rows.join(groups, F.col("text_key") == F.col("_text"), "left").drop("_text", "_members")
         .withColumn("range", F.shiftrightunsigned(key, 64 - _RANGE_BITS).cast("int"))
         .withColumn("shard", F.pmod(key, F.lit(shards)).cast("int")))
-    linked, single = state.where("linked"), state.where(~F.col("linked"))
-    linked = _repeat(_gather, linked, _loads(single, shards), max_rounds)
+    mean = sum(_loads(state, shards)) / shards
+    single, fitting, larger = state.where("group_size is null"), state.where(F.col("group_size") <= mean), \
+        state.where(F.col("group_size") > mean)
+    fitting = _unite(_repeat(_gather, fitting, _loads(single.unionByName(larger), shards), max_rounds))
+    larger = _repeat(_gather, larger, _loads(single.unionByName(fitting), shards), max_rounds)
+    linked = fitting.unionByName(larger)
     single = _repeat(_even_out, single, _loads(linked, shards), max_rounds)
     loads = [a + b for a, b in zip(_loads(linked, shards), _loads(single, shards), strict=True)]
-    if max(loads) - min(loads) > _UNEVEN * sum(loads) / shards:  # too few documents without links: move whole groups
-        linked = _repeat(_even_out, _ranges_of_groups(linked), _loads(single, shards), max_rounds)
+    if max(loads) - min(loads) > _UNEVEN * mean:  # too few documents without links: move whole groups
+        by_text = F.shiftrightunsigned(F.xxhash64("text_key"), 64 - _RANGE_BITS).cast("int")
+        whole = linked.withColumn("range", F.when(F.col("group_size") > mean, F.col("range")).otherwise(by_text))
+        linked = _repeat(_even_out, whole, _loads(single, shards), max_rounds)
     return _with_slots(linked.unionByName(single))
 
 
-def _ranges_of_groups(linked: DataFrame) -> DataFrame:
-    """``linked`` with ranges that hold whole groups, except groups that more than one shard has anyway."""
-    divided = linked.groupBy(F.col("text_key").alias("_text")) \
-        .agg((F.min("shard") != F.max("shard")).alias("_divided")).where("_divided")
-    by_text = F.shiftrightunsigned(F.xxhash64("text_key"), 64 - _RANGE_BITS).cast("int")
-    return linked.join(divided, F.col("text_key") == F.col("_text"), "left") \
-        .withColumn("range", F.when(F.col("_divided"), F.col("range")).otherwise(by_text)).select(*linked.columns)
+def _unite(state: DataFrame) -> DataFrame:
+    """``state`` with every group that is still scattered in the shard that holds most of it."""
+    votes = state.groupBy("text_key", "shard").agg(F.sum("size").alias("bytes"))
+    scattered = votes.groupBy(F.col("text_key").alias("_text")) \
+        .agg(F.max_by("shard", F.struct("bytes", -F.col("shard"))).alias("_most"), F.count(F.lit(1)).alias("_shards")) \
+        .where("_shards > 1")
+    return materialize(state.join(scattered, F.col("text_key") == F.col("_text"), "left")
+                       .withColumn("shard", F.coalesce("_most", "shard")).select(*state.columns))
 
 
 def _repeat(step: Callable[[DataFrame, list[int]], DataFrame | None], state: DataFrame, others: list[int],

@@ -120,14 +120,16 @@ def test_shards(spark, odd_docs, no_docs):
                                      .otherwise(F.concat(F.lit("text "), F.floor(F.col("id") / 5))).alias("text"))
     for table, spread in ((docs, 0.02), (odd_docs, None)):
         rows = sharding.assign_shards(table, 8).collect()
-        by_shard, by_text = defaultdict(list), defaultdict(set)
+        by_shard, by_text, group_size = defaultdict(list), defaultdict(set), defaultdict(int)
         for r in rows:
             by_shard[r["shard"]].append(r)
             by_text[r["text_crc32"], r["size"]].add(r["shard"])
+            group_size[r["text_crc32"], r["size"]] += r["size"]
         assert len(rows) == table.count() and set(by_shard) <= set(range(8))
         assert all(sorted(r["slot"] for r in s) == list(range(len(s))) for s in by_shard.values())
+        mean = sum(group_size.values()) / 8
+        assert all(len(s) == 1 or group_size[text] > mean for text, s in by_text.items())
         if spread:
             sizes = [sum(r["size"] for r in s) for s in by_shard.values()]
             assert max(sizes) - min(sizes) < spread * sum(sizes) / 8
-            assert sum(len(s) > 1 for s in by_text.values()) <= 0.05 * len(by_text)
     assert sharding.assign_shards(no_docs).count() == 0
