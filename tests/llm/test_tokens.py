@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import uuid
+from collections import Counter
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -97,3 +98,14 @@ def test_packing_places_every_id_once(odd_docs, no_docs, tokenizer):
         length = sum(p["length"] for p in pieces)
         assert length <= 64 and length & (length - 1) == 0
     assert packing.pack_documents(no_docs, tokenizer).count() == 0
+
+
+def test_packing_of_many_small_partitions_leaves_few_short_sequences(spark, tokenizer):
+    docs = spark.range(0, 120, 1, 30).selectExpr("id AS doc_id", "repeat('some words ', int(id)) AS text")
+    rows = packing.pack_documents(docs, tokenizer, size=64, windows=3).collect()
+    lengths = Counter()
+    for r in rows:
+        lengths[r["sequence_id"]] += r["length"]
+    short = [n for n in lengths.values() if n < 64]
+    assert len(short) == len(set(short)) and all(n & (n - 1) == 0 for n in short)
+    assert sum(lengths.values()) == sum({r["doc_id"]: r["doc_tokens"] for r in rows}.values())
