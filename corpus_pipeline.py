@@ -25,7 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that the corpus has profiles of; texts without letters go."""
+    """Documents in a language that the corpus has profiles of; all others and texts without letters go."""
     profiles = language.learn_profiles(docs)
     named = language.predict_language(docs, profiles, keep=[F.struct("*").alias("_row"), "text"])
     return named.where(F.col("lang_pred") != language.UNKNOWN).select("_row.*")

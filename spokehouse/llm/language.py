@@ -24,6 +24,8 @@ PROFILE_SIZE = 400
 # a column of language codes has no more values; every worker gets all profiles
 MAX_LANGUAGES = 500
 UNKNOWN = "und"
+# a text that fits no profile better shares next to no n-gram with any, such as one in another script
+LEAST_FIT = 0.1
 _SPACE = 0x20
 
 _COUNTS = "lang string, ngram bigint, n bigint"
@@ -87,8 +89,10 @@ class Profiles:
         fit = 1 - off.sum(axis=0) / (self.size * len(own))
         order = np.argsort(-fit, kind="stable")
         best = float(fit[order[0]])
+        if best < LEAST_FIT:
+            return UNKNOWN, 0.0
         second = float(fit[order[1]]) if len(order) > 1 else 0.0
-        return self.languages[order[0]], (best - second) / best if best > 0 else 0.0
+        return self.languages[order[0]], (best - second) / best
 
 
 def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE, lang_col: str = "lang",
@@ -129,8 +133,8 @@ def predict_language(docs: DataFrame, profiles: Profiles, text_col: str = "text"
                      keep: list[Column | str] | None = None) -> DataFrame:
     """``keep`` columns of ``docs`` (by default all) and ``lang_pred``, ``score``.
 
-    ``lang_pred`` is a learned language, or ``und`` for a text that is null or
-    has no letter; its score is 0.  Else ``score`` (0 to 1) says how far the
+    ``lang_pred`` is a learned language, or ``und`` for a text that is null, has
+    no letter or resembles no profile; its score is 0.  Else ``score`` (0 to 1) says how far the
     best language leads the second.  Repeated rows get equal results.
     """
     share_library(docs.sparkSession)

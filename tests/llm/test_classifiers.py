@@ -31,6 +31,15 @@ def test_languages(spark, odd_docs, no_docs):
     assert {r["lang_pred"] for r in language.predict_language(odd_docs, nothing).collect()} == {"und"}
 
 
+def test_texts_in_a_script_without_profile_go(spark):
+    from corpus_pipeline import drop_unidentified
+    rows = [(i, "the weather was fine and the people of the town went out", "en") for i in range(5)]
+    mixed = "Сегодня мы с друзьями долго гуляли по старому городу и говорили о Windows и о погоде"
+    foreign = [(10, "Сегодня хорошая погода", None), (11, "今日は天気がいい", None), (12, mixed, None)]
+    docs = spark.createDataFrame([*rows, (9, "the fine town", None), *foreign], "doc_id bigint, text string, lang string")
+    assert {r["doc_id"] for r in drop_unidentified(spark, docs, "").collect()} == {0, 1, 2, 3, 4, 9}
+
+
 def test_rank_order_distance_prefers_the_same_order():
     lists = {"a": language.ranked(language.ngrams("aaa bb c"), 50), "b": language.ranked(language.ngrams("ccc bb a"), 50)}
     assert language.Profiles.of(lists, 50).predict("aaa bb c")[0] == "a"
