@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.llm import (bpe, containment, content_sort, language, main_text, packing, sharding, simhash,
-                            token_files, toxicity)
+from spokehouse.llm import (alignment, bpe, containment, content_sort, language, main_text, packing, sharding, simhash,
+                            token_files, top_k, toxicity)
 from spokehouse.session import scratch_root
 
 TOXIC_FROM = 0.3
@@ -26,6 +26,11 @@ def byte_bpe_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_bpe_file() -> str:
+    """The sentencepiece vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -116,3 +121,16 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.assign_shards(_table(spark, folder, "documents"), shards=8).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches by inner product of every fiftieth vector."""
+    return top_k.nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers cover each document, and how common its links are in the corpus."""
+    aligned = alignment.align_documents(_table(spark, folder, "documents"), byte_bpe_file(), piece_bpe_file())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -72,14 +72,19 @@ class _Remembered(dict):
 
 
 class TextEncoder:
-    """Encodes texts exactly as ``Tokenizer.encode(text, add_special_tokens=False)``."""
+    """Encodes texts exactly as ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    def __init__(self, path: str):
+    Without ``special_tokens``, their names inside a text are plain text.
+    """
+
+    def __init__(self, path: str, special_tokens: bool = True):
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = not special_tokens
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._model = self.tokenizer.model
-        self._added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self._added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()
+                       if special_tokens or not t.special]
         self.spaced, self.bare = _Remembered(self, " "), _Remembered(self, "")
 
     def encode_word(self, word: str) -> bytes:
@@ -101,6 +106,6 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def text_encoder(path: str) -> TextEncoder:
+def text_encoder(path: str, special_tokens: bool = True) -> TextEncoder:
     """The encoder of this Python process for a tokenizer file."""
-    return TextEncoder(path)
+    return TextEncoder(path, special_tokens)
