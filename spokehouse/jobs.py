@@ -102,7 +102,7 @@ def _raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
 # Cleansing -----------------------------------------------------------------
 
 def silver_crm_cust_info(spark: SparkSession, folder: str) -> DataFrame:
-    rows = silver_plans.silver_crm_cust_info(_raw(spark, folder, "crm_cust_info"))
+    rows = silver_plans.silver_crm_cust_info(_raw(spark, folder, "crm_cust_info"), keep_rank=True)
     return _warehouse(spark, folder).refresh(rows, "silver", "crm_cust_info")
 
 
@@ -145,23 +145,27 @@ def silver_erp_px_cat_g1v2(spark: SparkSession, folder: str) -> DataFrame:
 
 # Star schema -----------------------------------------------------------------
 
+def _star(spark: SparkSession, folder: str, as_of: date) -> dict[str, DataFrame]:
+    """Publish both dimensions and the fact of one load together, so that every sale keeps its customer and product."""
+    warehouse = _warehouse(spark, folder)
+    warehouse.publish_set("gold", Load(spark, folder, as_of).gold.as_dict())
+    return warehouse.read_set("gold")
+
+
 def dim_customers(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return _warehouse(spark, folder).refresh(Load(spark, folder, as_of).customers[0], "gold", "dim_customers")
+    return _star(spark, folder, as_of)["dim_customers"]
 
 
 def dim_customers_as_written(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     return Load(spark, folder, as_of, as_written=True).customers[0]
 
 
-def dim_products(spark: SparkSession, folder: str) -> DataFrame:
-    return _warehouse(spark, folder).refresh(Load(spark, folder).products[0], "gold", "dim_products")
+def dim_products(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return _star(spark, folder, as_of)["dim_products"]
 
 
 def fact_sales(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """The sales fact, published together with the dimensions that its keys refer to."""
-    warehouse = _warehouse(spark, folder)
-    warehouse.publish_set("gold", Load(spark, folder, as_of).gold.as_dict())
-    return warehouse.read_set("gold")["fact_sales"]
+    return _star(spark, folder, as_of)["fact_sales"]
 
 
 def fact_sales_as_written(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -370,11 +374,7 @@ def bronze_erp_px_cat_g1v2(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
     from spokehouse.sources.extract import rejects_from_lines
-    from spokehouse.sources.warehouse import new_version
-    warehouse = _warehouse(spark, folder)
-    quarantine = f"{warehouse.root}/quarantine/all/{new_version()}"
-    warehouse.write_version(rejects_from_lines(_lines(spark, folder)), quarantine)
-    return spark.read.parquet(quarantine)
+    return _warehouse(spark, folder).refresh(rejects_from_lines(_lines(spark, folder)), "quarantine", "rejected_lines")
 
 
 # Audited loads ------------------------------------------------------------------------
@@ -423,41 +423,38 @@ def append_sales_delivery(spark: SparkSession, folder: str) -> DataFrame:
 
 # Streams ---------------------------------------------------------------------------------
 
-def _stream_root(spark: SparkSession, folder: str, name: str) -> str:
+def _checkpoint(spark: SparkSession, folder: str, name: str) -> str:
     from spokehouse.session import source_root
-    return source_root(spark, f"streams/{name}", folder)
+    return f"{source_root(spark, 'streams', folder)}/{name}"
 
 
 def stream_silver_sales(spark: SparkSession, folder: str) -> DataFrame:
     from spokehouse.streaming import sales
     from spokehouse.streaming.sources import raw_table_stream
-    root = _stream_root(spark, folder, "silver_sales")
     source = raw_table_stream(spark, folder, "crm_sales_details", "crm_sales_details.parquet")
-    return sales.stream_silver_sales(source, f"{root}/silver/crm_sales_details", f"{root}/_checkpoint")
+    return sales.stream_silver_sales(source, _warehouse(spark, folder), _checkpoint(spark, folder, "silver_sales"))
 
 
 def stream_latest_customers(spark: SparkSession, folder: str) -> DataFrame:
     from spokehouse.streaming import customers
     from spokehouse.streaming.sources import raw_table_stream
-    root = _stream_root(spark, folder, "latest_customers")
     source = raw_table_stream(spark, folder, "crm_cust_info", "crm_cust_info.parquet")
-    return customers.stream_latest_customers(source, f"{root}/silver/crm_cust_info", f"{root}/_checkpoint")
+    return customers.stream_latest_customers(source, _warehouse(spark, folder),
+                                             _checkpoint(spark, folder, "latest_customers"))
 
 
 def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     from spokehouse.streaming import sales
     from spokehouse.streaming.sources import raw_table_stream
-    root = _stream_root(spark, folder, "daily_sales")
     source = raw_table_stream(spark, folder, "crm_sales_details", "crm_sales_details.parquet")
-    return sales.stream_daily_sales(source, root, f"{root}/_checkpoint")
+    return sales.stream_daily_sales(source, _warehouse(spark, folder), _checkpoint(spark, folder, "daily_sales"))
 
 
 def stream_ingest_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     from spokehouse.streaming import deliveries
     from spokehouse.streaming.sources import file_stream
-    root = _stream_root(spark, folder, "ingest_deliveries")
-    source = file_stream(spark, folder, "extract_lines.parquet")
-    return deliveries.stream_ingest_deliveries(source, root, f"{root}/_checkpoint")
+    return deliveries.stream_ingest_deliveries(file_stream(spark, folder, "extract_lines.parquet"),
+                                               _warehouse(spark, folder), _checkpoint(spark, folder, "ingest"))
 
 
 # Trends -----------------------------------------------------------------------------------
@@ -573,11 +570,10 @@ def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the raw sales table twice into a fresh warehouse; the current
-    version holds the rows once (a refresh replaces, never appends)."""
+    """Publish the raw sales table twice, as a table of its own; it then holds
+    the rows once (a refresh replaces, never appends)."""
     warehouse = _warehouse(spark, folder)
-    warehouse.create_layers()
     raw = _raw(spark, folder, "crm_sales_details")
-    warehouse.publish(raw, "bronze", "crm_sales_details")
-    warehouse.publish(raw, "bronze", "crm_sales_details")
-    return warehouse.read("bronze", "crm_sales_details")
+    for _ in range(2):
+        warehouse.publish(raw, "bronze", "refreshed_sales_details")
+    return warehouse.read("bronze", "refreshed_sales_details")

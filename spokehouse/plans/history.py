@@ -18,11 +18,10 @@ from spokehouse import DEFAULT_AS_OF
 from spokehouse.operators import materialize, number_rows
 from spokehouse.plans.checks import run_checks, summarize
 from spokehouse.plans.gold import GoldTables, build_gold
-from spokehouse.plans.reconcile import union_all
 from spokehouse.plans.silver import SilverTables, build_silver, silver_crm_cust_info
 from spokehouse.schemas import BRONZE_DDL, RAW_TABLES, columns_of
 from spokehouse.sources import RawTables
-from spokehouse.sources.extract import REASON, bronze_from_lines, parse_lines
+from spokehouse.sources.extract import REASON, bronze_from_lines, comparable_rows, parse_lines
 from spokehouse.sources.warehouse import Warehouse, new_version
 
 DETAILS = {"customer_number": "cst_key", "first_name": "cst_firstname", "last_name": "cst_lastname",
@@ -53,29 +52,23 @@ def load_changes(lines: DataFrame) -> DataFrame:
     a file in a load has no rows there.
     """
     loads = _numbered(lines, load_names(lines))
-
-    def changes(table: str) -> DataFrame:
-        columns = [name for name, _ in columns_of(BRONZE_DDL[table])]
-        rows = parse_lines(lines, table).where(F.col(REASON).isNull()).withColumn("load_name", load_of())
-        counted = rows.groupBy("load_name", *columns).agg(F.count(F.lit(1)).alias("_rows")) \
-            .join(F.broadcast(loads), "load_name")
-        # every count is the present of its own load and the past of the next one
-        none = F.lit(0).cast("bigint")
-        uses = F.array(F.struct(F.col("_load").alias("at"), F.col("_rows").alias("now"), none.alias("before")),
-                       F.struct((F.col("_load") + 1).alias("at"), none.alias("now"), F.col("_rows").alias("before")))
-        compared = counted.select(*columns, F.inline(uses)).groupBy("at", *columns) \
-            .agg(F.sum("now").alias("_now"), F.sum("before").alias("_before"))
-        return compared.groupBy("at").agg(
-            F.sum(F.least("_now", "_before")).alias("unchanged_rows"),
-            F.sum(F.greatest(F.col("_now") - F.col("_before"), none)).alias("added_rows"),
-            F.sum(F.greatest(F.col("_before") - F.col("_now"), none)).alias("removed_rows"),
-        ).withColumn("table_name", F.lit(table))
-
+    counted = comparable_rows(lines).groupBy(load_of().alias("load_name"), "table_name", "row") \
+        .agg(F.count(F.lit(1)).alias("_rows")).join(F.broadcast(loads), "load_name")
+    # every count is the present of its own load and the past of the next one
+    none = F.lit(0).cast("bigint")
+    uses = F.array(F.struct(F.col("_load").alias("at"), F.col("_rows").alias("now"), none.alias("before")),
+                   F.struct((F.col("_load") + 1).alias("at"), none.alias("now"), F.col("_rows").alias("before")))
+    compared = counted.select("table_name", "row", F.inline(uses)).groupBy("at", "table_name", "row") \
+        .agg(F.sum("now").alias("_now"), F.sum("before").alias("_before"))
+    changes = compared.groupBy("at", "table_name").agg(
+        F.sum(F.least("_now", "_before")).alias("unchanged_rows"),
+        F.sum(F.greatest(F.col("_now") - F.col("_before"), none)).alias("added_rows"),
+        F.sum(F.greatest(F.col("_before") - F.col("_now"), none)).alias("removed_rows"))
     measures = ["unchanged_rows", "added_rows", "removed_rows"]
     expected = loads.select("load_name", F.col("_load").alias("at"),
                             F.explode(F.array(*map(F.lit, RAW_TABLES))).alias("table_name"))
-    return expected.join(union_all([changes(t) for t in RAW_TABLES]), ["at", "table_name"], "left") \
-        .select("load_name", "table_name", *[F.coalesce(m, F.lit(0).cast("bigint")).alias(m) for m in measures])
+    return expected.join(changes, ["at", "table_name"], "left") \
+        .select("load_name", "table_name", *[F.coalesce(m, none).alias(m) for m in measures])
 
 
 def update_customer_history(warehouse: Warehouse, lines: DataFrame) -> DataFrame:

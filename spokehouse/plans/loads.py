@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from spokehouse import DEFAULT_AS_OF
 from spokehouse.plans import reports
 from spokehouse.plans.checks import run_checks
+from spokehouse.plans.deliveries import quarantine
 from spokehouse.plans.gold import build_gold as build_gold_tables
 from spokehouse.plans.reconcile import union_all
-from spokehouse.plans.silver import SilverTables, build_silver
+from spokehouse.plans.silver import SilverTables, build_silver, silver_crm_cust_info
 from spokehouse.schemas import EXTRACT_FILES, RAW_TABLES
 from spokehouse.sources import RawTables
 from spokehouse.sources.extract import REASON, parse_lines, read_extract_files, table_for_file
@@ -41,8 +42,7 @@ def _ingest(warehouse: Warehouse, table: str, lines: DataFrame) -> int:
     """
     parsed = parse_lines(lines, table).persist(StorageLevel.DISK_ONLY)
     try:
-        rejected = parsed.where(F.col(REASON).isNotNull()).select("file_name", "line_no", "line", REASON)
-        warehouse.write_version(rejected, f"{warehouse.root}/quarantine/{table}/{new_version()}")
+        quarantine(warehouse, parsed, table)
         rows = parsed.where(F.col(REASON).isNull()).drop("file_name", "line_no", "line", REASON)
         return warehouse.publish(rows, "bronze", table)
     finally:
@@ -110,8 +110,10 @@ def load_silver(warehouse: Warehouse, raw: RawTables | None = None, as_of: date
                 loaded_at: datetime | None = None) -> DataFrame:
     """Refresh the six cleansed tables from the raw tables, one load time for all."""
     raw = raw or RawTables.from_dict({t: warehouse.read("bronze", t) for t in RAW_TABLES})
-    silver = build_silver(raw, as_of, loaded_at or datetime.now())
-    tables = silver.as_dict()
+    loaded_at = loaded_at or datetime.now()
+    tables = build_silver(raw, as_of, loaded_at).as_dict()
+    # deliveries are merged by the ranks of the stored customers
+    tables["crm_cust_info"] = silver_crm_cust_info(raw.crm_cust_info, loaded_at, keep_rank=True)
     return warehouse.run_stage("silver", {t: (lambda t=t: warehouse.publish(tables[t], "silver", t))
                                           for t in RAW_TABLES})
 

@@ -168,17 +168,9 @@ def check_product_number_unique_gold(products: DataFrame) -> DataFrame:
 
 
 def check_fact_orphans(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Fact lines without a customer or without a product.
-
-    Lines with a NULL key are orphans without a lookup; the others are looked
-    up in the dimensions' distinct keys.
-    """
-    columns = fact.columns
-    null_key = F.col("customer_key").isNull() | F.col("product_key").isNull()
-    keyed = fact.where(~null_key)
+    """Fact lines without a customer or without a product, a NULL key included."""
     c = customers.select(F.col("customer_key").alias("_ck"), F.lit(True).alias("_has_c")).distinct()
     p = products.select(F.col("product_key").alias("_pk"), F.lit(True).alias("_has_p")).distinct()
-    with_customer = left_lookup(keyed, "customer_key", broadcast_if_small(c), "_ck", ["_has_c"], unique=True)
+    with_customer = left_lookup(fact, "customer_key", broadcast_if_small(c), "_ck", ["_has_c"], unique=True)
     looked_up = left_lookup(with_customer, "product_key", broadcast_if_small(p), "_pk", ["_has_p"], unique=True)
-    missing = looked_up.where(F.col("_has_c").isNull() | F.col("_has_p").isNull()).select(*columns)
-    return fact.where(null_key).unionByName(missing)
+    return looked_up.where(F.col("_has_c").isNull() | F.col("_has_p").isNull()).select(*fact.columns)

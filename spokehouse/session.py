@@ -47,9 +47,9 @@ def build_session(master: str | None = None, app_name: str = "spokehouse",
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's reliable checkpoint folder.
 
-    On a cluster this is the shared folder named by ``spark.checkpoint.dir``.
-    Only when the session has none (a local test session) is one created under
-    the session's warehouse folder.
+    On a cluster this is the shared folder named by ``spark.checkpoint.dir``,
+    which must be set.  A local session without one gets a folder under its
+    warehouse folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -57,6 +57,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)

@@ -66,18 +66,16 @@ def _field_value(text: Column, kind: str) -> tuple[Column, Column]:
     return text, F.lit(True)
 
 
-def parse_lines(lines: DataFrame, table: str) -> DataFrame:
-    """Parse the lines of one table's extract files.
+def _split_lines(lines: DataFrame) -> DataFrame:
+    """The lines without headers and blank ones, and their fields."""
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
+    return lines.where(F.col("line_no") != 1).select(*LINE_COLUMNS, text.alias("_text")) \
+        .where(F.col("_text") != "").withColumn("_fields", F.split(F.col("_text"), ",", -1))
 
-    Returns ``file_name, line_no, line``, the declared columns and ``reason``
-    (NULL for a well-formed line).  Header and blank lines are dropped.
-    """
+
+def _typed(table: str) -> tuple[list[Column], Column]:
+    """The values of a table's columns and the reason to reject the line, NULL if there is none."""
     columns = columns_of(BRONZE_DDL[table])
-    text = F.regexp_replace(F.col("line"), r"\r\z", "")
-    mine = lines.where(F.col("file_name").endswith(EXTRACT_FILES[table]) & (F.col("line_no") != 1)) \
-        .select(*LINE_COLUMNS, text.alias("_text")) \
-        .where(F.col("_text") != "") \
-        .withColumn("_fields", F.split(F.col("_text"), ",", -1))
     count_ok = F.size("_fields") == len(columns)
     reasons = [F.when(~count_ok, F.concat(F.lit(f"wrong field count (expected {len(columns)}, got "),
                                           F.size("_fields").cast("string"), F.lit(")")))]
@@ -88,7 +86,23 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
         values.append(F.when(field != "", value).alias(name))
         if kind != "string":
             reasons.append(F.when(count_ok & (field != "") & ~valid, F.lit(f"bad {kind} in {name}")))
-    return mine.select(*LINE_COLUMNS, *values, F.coalesce(*reasons).alias(REASON))
+    return values, F.coalesce(*reasons)
+
+
+def _of_its_table(expressions: dict[str, Column]) -> Column:
+    """For each line the expression of the table that its file feeds."""
+    return F.coalesce(*[F.when(F.col("file_name").endswith(EXTRACT_FILES[t]), e) for t, e in expressions.items()])
+
+
+def parse_lines(lines: DataFrame, table: str) -> DataFrame:
+    """Parse the lines of one table's extract files.
+
+    Returns ``file_name, line_no, line``, the declared columns and ``reason``
+    (NULL for a well-formed line).  Header and blank lines are dropped.
+    """
+    values, reason = _typed(table)
+    return _split_lines(lines.where(F.col("file_name").endswith(EXTRACT_FILES[table]))) \
+        .select(*LINE_COLUMNS, *values, reason.alias(REASON))
 
 
 def bronze_from_lines(lines: DataFrame, table: str) -> DataFrame:
@@ -97,14 +111,22 @@ def bronze_from_lines(lines: DataFrame, table: str) -> DataFrame:
     return parse_lines(lines, table).where(F.col(REASON).isNull()).select(*names)
 
 
-def rejects_from_lines(lines: DataFrame, table: str | None = None) -> DataFrame:
-    """Malformed lines with their reason (all six tables when ``table`` is None)."""
-    tables = [table] if table else list(EXTRACT_FILES)
-    result = None
-    for t in tables:
-        rejected = parse_lines(lines, t).where(F.col(REASON).isNotNull()).select(*LINE_COLUMNS, REASON)
-        result = rejected if result is None else result.unionByName(rejected)
-    return result
+def rejects_from_lines(lines: DataFrame) -> DataFrame:
+    """Malformed lines of all six tables with their reason, in one pass."""
+    reason = _of_its_table({table: _typed(table)[1] for table in EXTRACT_FILES})
+    return _split_lines(lines).select(*LINE_COLUMNS, reason.alias(REASON)).where(F.col(REASON).isNotNull())
+
+
+def comparable_rows(lines: DataFrame) -> DataFrame:
+    """The well-formed lines of all six tables as ``file_name, table_name, row``, in one pass.
+
+    ``row`` holds the typed values as JSON, so rows of a table are equal exactly when all their columns are.
+    """
+    typed = {table: _typed(table) for table in EXTRACT_FILES}
+    return _split_lines(lines).select(
+        "file_name", table_for_file(F.col("file_name")).alias("table_name"),
+        _of_its_table({t: F.when(reason.isNull(), F.to_json(F.struct(*values))) for t, (values, reason) in typed.items()})
+        .alias("row")).where(F.col("row").isNotNull())
 
 
 def read_extract_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -112,19 +134,20 @@ def read_extract_files(spark: SparkSession, paths: str | list[str]) -> DataFrame
 
     Lines are split on ``\\n`` only, so a carriage return stays in the line
     for the parser to remove.  Line numbers are exact and computed in
-    parallel: each file split is numbered on its own (a split is bounded by
-    ``spark.sql.files.maxPartitionBytes``), and every split is offset by the
-    line count of the splits before it in the same file.
+    parallel: Spark reads a file in splits, and a line's number is its place in
+    the split plus the lines of the splits before it.  Only the sizes of the splits
+    move between tasks.
     """
     raw = spark.read.option("lineSep", "\n").text(paths) \
         .select(F.col("value").alias("line"),
                 F.col("_metadata.file_path").alias("file_name"),
                 F.col("_metadata.file_block_start").alias("_block"),
                 F.monotonically_increasing_id().alias("_pos"))
-    split = Window.partitionBy("file_name", "_block").orderBy("_pos")
-    local = raw.withColumn("_local", F.row_number().over(split))
-    sizes = local.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = raw.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("file_name", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
-    return local.join(offsets, ["file_name", "_block"]) \
-        .select("file_name", (F.col("_off") + F.col("_local")).cast("bigint").alias("line_no"), "line")
+    offsets = sizes.select(F.col("file_name").alias("_file"), F.col("_block").alias("_start"),
+                           (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_offset"))
+    # Spark may cut files differently if executors come or go between the two passes
+    number = F.coalesce(F.col("_offset") + F.col("_pos"), F.raise_error(F.lit("files were split anew; read them again")))
+    return raw.join(F.broadcast(offsets), (F.col("file_name") == F.col("_file")) & (F.col("_block") == F.col("_start")),
+                    "left").select("file_name", number.cast("bigint").alias("line_no"), "line")

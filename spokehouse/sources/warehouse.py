@@ -2,25 +2,28 @@
 
 Layout under one root folder (any Hadoop-compatible file system)::
 
-    <root>/<layer>/<table>/<version>/     one complete copy of a table
-    <root>/gold/<version>/<table>/         the star schema, one set per load
-    <root>/audit/                          one row per table and load
-    <root>/quarantine/<source>/<version>/  rejected extract lines
+    <root>/<layer>/<table>/<version>/_part=<name>/   one complete copy of a table
+    <root>/gold/<table>/_load=<version>/             the star schema, one set per load
+    <root>/gold/committed_loads/                     one row per complete load
+    <root>/audit/                                    one row per table and load
 
 A refresh writes a new version next to the old one.  Spark's commit
 protocol marks a finished write with ``_SUCCESS``; readers use the newest
 version so marked, so a failed write leaves the previous rows in place and a
-re-run never duplicates.  The star schema is committed as one set (a marker
-written after all three tables), so readers see the old three tables or the
-new three, never a mix.  Every current table is also registered in the
-session catalog under ``<layer>.<table>``.
+re-run never duplicates.  Deliveries and streams add parts to the current
+version; a part that is written again replaces itself.
+
+Every table has a named view ``<layer>.<table>``.  The views of the star schema
+select the newest committed load, so one appended row switches all of them.
+Columns that begin with an underscore serve the loads; views and readers leave
+them out.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -29,9 +32,12 @@ from pyspark.sql import functions as F
 
 from spokehouse.schemas import AUDIT_DDL
 
-LAYERS = ("bronze", "silver", "gold", "report", "quality")
+LAYERS = ("bronze", "silver", "gold", "report", "quality", "quarantine")
 SUCCESS = "_SUCCESS"
-COMMITTED = "_committed"
+PART = "_part"
+REFRESHED = "refreshed"  # the part that a full refresh writes
+LOAD = "_load"
+COMMITS = "committed_loads"
 AUDIT_COLUMNS = ["layer", "table_name", "status", "row_count"]
 AUDIT_LOG_DDL = AUDIT_DDL + ", seconds double, error string, run_id string, logged_at string"
 
@@ -80,13 +86,6 @@ class Warehouse:
             return []
         return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
-    def latest_version(self, path: str, marker: str = SUCCESS) -> str | None:
-        """Newest child folder of ``path`` that holds ``marker``."""
-        for name in reversed(self.children(path)):
-            if self.exists(f"{path}/{name}/{marker}"):
-                return name
-        return None
-
     # Namespaces and tables --------------------------------------------------------
 
     def create_layers(self) -> None:
@@ -96,73 +95,88 @@ class Warehouse:
             fs.mkdirs(p)
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}'")
 
-    def table_folder(self, layer: str, table: str) -> str:
-        return f"{self.root}/{layer}/{table}"
-
-    def register(self, layer: str, table: str, location: str) -> None:
-        """Point the catalog table ``<layer>.<table>`` at ``location``.
-
-        With an unchanged schema this is one catalog change; a refresh with a
-        new schema replaces the table definition.
-        """
-        name = f"{layer}.{table}"
+    def _name_view(self, layer: str, table: str, columns: list[str], source: str) -> None:
+        """Let the view ``<layer>.<table>`` show the visible ones of ``columns``."""
+        shown = ", ".join(f"`{c}`" for c in columns if not c.startswith("_"))
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}'")
-        if self.spark.catalog.tableExists(name):
-            if self.spark.table(name).schema == self.spark.read.parquet(location).schema:
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-                return
-            self.spark.sql(f"DROP TABLE {name}")
-        self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
-
-    def write_version(self, df: DataFrame, path: str) -> int:
+        self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{table} AS SELECT {shown} FROM {source}")
+
+    def write_version(self, df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
         """Write ``df`` as Parquet to a new folder; returns the rows written.
 
         Rows are counted while writing (no second pass over the data).
         """
         seen = Observation("rows_written")
-        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists") \
+            .partitionBy(*partition_by).parquet(path)
         return int(seen.get["rows"])
 
-    def publish(self, df: DataFrame, layer: str, table: str) -> int:
+    def latest_version(self, path: str, marker: str = SUCCESS) -> str | None:
+        """Newest child folder of ``path`` that holds ``marker``."""
+        for name in reversed(self.children(path)):
+            if self.exists(f"{path}/{name}/{marker}"):
+                return name
+        return None
+
+    def current_version(self, layer: str, table: str) -> str | None:
+        """Folder of a table's newest complete version; None before the first."""
+        folder = f"{self.root}/{layer}/{table}"
+        version = self.latest_version(folder, f"{PART}={REFRESHED}/{SUCCESS}")
+        return version and f"{folder}/{version}"
+
+    def publish(self, df: DataFrame, layer: str, table: str, partition_by: Sequence[str] = ()) -> int:
         """Full refresh of one table: write a new version, then make it current."""
-        location = f"{self.table_folder(layer, table)}/{new_version()}"
-        rows = self.write_version(df, location)
-        self.register(layer, table, location)
+        location = f"{self.root}/{layer}/{table}/{new_version()}"
+        rows = self.write_version(df, f"{location}/{PART}={REFRESHED}", partition_by)
+        self._name_view(layer, table, df.columns, f"parquet.`{location}`")
         return rows
 
+    def add_parts(self, df: DataFrame, layer: str, table: str, partition_by: Sequence[str] = ()) -> None:
+        """Append rows to the current version of a table without rewriting it.
+
+        Column ``_part`` of ``df`` names the part of each row.  Adding a part again replaces it, so a repeated or
+        restarted load never duplicates.
+        """
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy(PART, *partition_by).parquet(self.current_version(layer, table))
+
     def refresh(self, df: DataFrame, layer: str, table: str) -> DataFrame:
         """Publish ``df`` and return the table as stored."""
         self.publish(df, layer, table)
         return self.read(layer, table)
 
-    def read(self, layer: str, table: str) -> DataFrame:
-        """Current version of a table."""
-        folder = self.table_folder(layer, table)
-        version = self.latest_version(folder)
-        if version is None:
-            raise FileNotFoundError(f"no committed version of {layer}.{table} under {folder}")
-        return self.spark.read.parquet(f"{folder}/{version}")
+    def read(self, layer: str, table: str, hidden: bool = False) -> DataFrame:
+        """Current version of a table; ``hidden`` adds the columns that serve the loads."""
+        location = self.current_version(layer, table)
+        if location is None:
+            raise FileNotFoundError(f"no committed version of {layer}.{table} under {self.root}")
+        rows = self.spark.read.parquet(location)
+        return rows if hidden else rows.select(*[c for c in rows.columns if not c.startswith("_")])
 
     # Star schema as one set -------------------------------------------------------------
 
     def publish_set(self, layer: str, tables: dict[str, DataFrame]) -> dict[str, int]:
-        """Write several tables as one version and commit them together."""
-        version_folder = f"{self.root}/{layer}/{new_version()}"
-        counts = {name: self.write_version(df, f"{version_folder}/{name}") for name, df in tables.items()}
-        self.spark.createDataFrame([(datetime.now().isoformat(sep=' '),)], "committed_at string") \
-            .coalesce(1).write.parquet(f"{version_folder}/{COMMITTED}")
-        for name in tables:
-            self.register(layer, name, f"{version_folder}/{name}")
+        """Write several tables as one load and commit them together.
+
+        The commit is one row in a table of complete loads, and every view selects the newest of them.
+        """
+        folder, load = f"{self.root}/{layer}", new_version()
+        counts = {name: self.write_version(df, f"{folder}/{name}/{LOAD}={load}") for name, df in tables.items()}
+        self.spark.createDataFrame([(load,)], "load string").coalesce(1) \
+            .write.mode("append").parquet(f"{folder}/{COMMITS}")
+        newest = f"(SELECT max(load) FROM parquet.`{folder}/{COMMITS}`)"
+        for name, df in tables.items():  # the same text every time, unless a table's columns change
+            self._name_view(layer, name, df.columns, f"parquet.`{folder}/{name}` WHERE {LOAD} = {newest}")
         return counts
 
     def read_set(self, layer: str) -> dict[str, DataFrame]:
-        """The tables of the newest committed set of a layer."""
+        """The tables of the newest committed load of a layer."""
         folder = f"{self.root}/{layer}"
-        version = self.latest_version(folder, f"{COMMITTED}/{SUCCESS}")
-        if version is None:
-            raise FileNotFoundError(f"no committed {layer} set under {folder}")
-        names = [n for n in self.children(f"{folder}/{version}") if n != COMMITTED]
-        return {n: self.spark.read.parquet(f"{folder}/{version}/{n}") for n in names}
+        if not self.exists(f"{folder}/{COMMITS}"):
+            raise FileNotFoundError(f"no committed {layer} load under {folder}")
+        load = self.spark.read.schema("load string").parquet(f"{folder}/{COMMITS}").agg(F.max("load")).first()[0]
+        paths = {name: f"{folder}/{name}/{LOAD}={load}" for name in self.children(folder)}
+        return {name: self.spark.read.parquet(path) for name, path in paths.items() if self.exists(path)}
 
     # Audit ---------------------------------------------------------------------------
 

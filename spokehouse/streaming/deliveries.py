@@ -2,79 +2,58 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from spokehouse.plans.reconcile import union_all
 from spokehouse.schemas import BRONZE_DDL, RAW_TABLES, column_names
 from spokehouse.sources.extract import LINE_COLUMNS, REASON, parse_lines
+from spokehouse.sources.warehouse import PART, Warehouse
 from spokehouse.streaming.sources import run_to_end
 
-FILE = "_file"
 
+def stream_ingest_deliveries(lines: DataFrame, warehouse: Warehouse, checkpoint: str) -> DataFrame:
+    """Parse a stream of extract lines into the six raw tables ``bronze.*``; malformed lines go to ``quarantine.*``.
 
-def _file_key(name: F.Column) -> F.Column:
-    """A partition name that no other file shares."""
-    return F.sha2(name, 256)
-
-
-def stream_ingest_deliveries(lines: DataFrame, root: str, checkpoint: str) -> DataFrame:
-    """Parse a stream of extract lines into the six raw tables.
-
-    Every file lands in its own partition of its table and of the quarantine,
-    written by overwrite, and is then recorded in a log of loaded files; a
-    file already in the log is skipped, and a replayed batch rewrites the
-    same partitions, so each file counts once across stops and restarts.
-    Returns per raw table its rows and rejected lines once the stream has
-    drained.
+    A stream without a checkpoint starts the tables anew; later micro-batches are
+    appended, each as a part that a replay replaces.  Files are recorded beside
+    the checkpoint, and one that arrives again is skipped, so each file
+    counts once across stops and restarts.  Returns per raw table its rows and
+    rejected lines once the stream has drained.
     """
-    spark = lines.sparkSession
-    log_path = f"{root}/_loaded_files"
-
-    def has(path: str) -> bool:
-        jvm = spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p))
+    spark, log = lines.sparkSession, f"{checkpoint}_files"
 
-    def write(df: DataFrame, path: str) -> None:
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(FILE).parquet(path)
+    def write(rows: DataFrame, layer: str, table: str, batch_id: int) -> None:
+        if batch_id == 0:
+            warehouse.publish(rows, layer, table)
+        else:
+            warehouse.add_parts(rows.withColumn(PART, F.lit(f"batch-{batch_id}")), layer, table)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(*LINE_COLUMNS)
-        if has(log_path):
-            batch = batch.join(spark.read.parquet(log_path).select("file_name").distinct(), "file_name", "left_anti")
-        batch = batch.persist()
+        fresh = batch.select(*LINE_COLUMNS)
+        if warehouse.exists(log):  # a replayed batch may have recorded its own files already
+            earlier = spark.read.parquet(log).where(F.col("batch_id") < batch_id).select("file_name").distinct()
+            fresh = fresh.join(earlier, "file_name", "left_anti")
+        fresh = fresh.persist(StorageLevel.DISK_ONLY)
         try:
             for table in RAW_TABLES:
-                parsed = parse_lines(batch, table).withColumn(FILE, _file_key(F.col("file_name")))
-                write(parsed.where(F.col(REASON).isNull()).select(*column_names(BRONZE_DDL[table]), FILE),
-                      f"{root}/bronze/{table}")
-                write(parsed.where(F.col(REASON).isNotNull()).select(*LINE_COLUMNS, REASON, FILE),
-                      f"{root}/quarantine/{table}")
-            batch.select("file_name").distinct().withColumn("batch_id", F.lit(batch_id)) \
-                .write.mode("append").parquet(log_path)
+                parsed = parse_lines(fresh, table)
+                write(parsed.where(F.col(REASON).isNull()).select(*column_names(BRONZE_DDL[table])), "bronze", table,
+                      batch_id)
+                write(parsed.where(F.col(REASON).isNotNull()).select(*LINE_COLUMNS, REASON), "quarantine", table, batch_id)
+            fresh.select("file_name").distinct().withColumn("batch_id", F.lit(batch_id)) \
+                .write.mode("append").parquet(log)
         finally:
-            batch.unpersist()
+            fresh.unpersist()
 
     query = lines.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint) \
         .trigger(availableNow=True).start()
     run_to_end(query)
 
-    def counted(table: str, path: str, kind: str) -> DataFrame:
-        other = "rejected_lines" if kind == "row_count" else "row_count"
-        n = spark.range(1).select(F.lit(0).cast("bigint").alias(kind))
-        if has(path):
-            try:
-                n = spark.read.parquet(path).agg(F.count(F.lit(1)).alias(kind))
-            except AnalysisException:  # the folder exists but no file was ever written to it
-                pass
-        return n.select(F.lit(table).alias("table_name"), kind, F.lit(0).cast("bigint").alias(other))
+    def counted(table: str) -> DataFrame:
+        rejected = warehouse.read("quarantine", table).agg(F.count(F.lit(1)).alias("rejected_lines"))
+        return warehouse.read("bronze", table).agg(F.count(F.lit(1)).alias("row_count")) \
+            .select(F.lit(table).alias("table_name"), "row_count", rejected.scalar().alias("rejected_lines"))
 
-    parts = []
-    for t in RAW_TABLES:
-        parts.append(counted(t, f"{root}/bronze/{t}", "row_count"))
-        parts.append(counted(t, f"{root}/quarantine/{t}", "rejected_lines"))
-    return union_all(parts).groupBy("table_name").agg(
-        F.sum("row_count").cast("bigint").alias("row_count"),
-        F.sum("rejected_lines").cast("bigint").alias("rejected_lines"))
+    return union_all([counted(t) for t in RAW_TABLES])

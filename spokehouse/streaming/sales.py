@@ -5,60 +5,69 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.plans.deliveries import DELIVERED
 from spokehouse.plans.silver import silver_crm_sales_details
-from spokehouse.sources.keyed import KeyedTable
+from spokehouse.sources.warehouse import PART, Warehouse
 from spokehouse.streaming.sources import run_to_end
 
 DAILY_COLUMNS = ["order_date", "order_lines", "orders", "total_sales", "total_quantity"]
+_MONTH = "_month"
 
 
-def stream_silver_sales(raw_sales: DataFrame, sink: str, checkpoint: str) -> DataFrame:
-    """Cleanse a stream of raw sales lines into a Parquet table (no state across rows).
+def _publish_batch(warehouse: Warehouse, rows: DataFrame, batch_id: int, table: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Start a silver table anew with a stream's first batch; add any other batch as a part of its own."""
+    if batch_id == 0:
+        warehouse.publish(rows, "silver", table, partition_by)
+    else:
+        warehouse.add_parts(rows.withColumn(PART, F.lit(f"batch-{batch_id}")), "silver", table, partition_by)
 
-    The file sink commits each micro-batch atomically through its own log,
-    and the checkpoint records consumed input, so a restart resumes without
-    duplicates or gaps.  Runs until the available input is consumed and
-    returns the table.
+
+def stream_silver_sales(raw_sales: DataFrame, warehouse: Warehouse, checkpoint: str) -> DataFrame:
+    """Cleanse a stream of raw sales lines into ``silver.crm_sales_details`` (no state across rows).
+
+    A stream without a checkpoint starts the table anew; later micro-batches are appended.  A replayed batch
+    replaces its own part, so a restart leaves no duplicates or gaps.  Runs until the available input is consumed and
+    returns the table's lines from the raw table, without those of extract deliveries.
     """
-    cleansed = silver_crm_sales_details(raw_sales).withColumn(
-        "dwh_create_date", F.current_timestamp().cast("timestamp_ntz"))
-    query = cleansed.writeStream.format("parquet").option("checkpointLocation", checkpoint) \
-        .trigger(availableNow=True).start(sink)
+    query = raw_sales.writeStream.foreachBatch(
+        lambda batch, batch_id: _publish_batch(warehouse, silver_crm_sales_details(batch), batch_id,
+                                               "crm_sales_details")) \
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     run_to_end(query)
-    return raw_sales.sparkSession.read.parquet(sink)
+    stored = warehouse.read("silver", "crm_sales_details", hidden=True)
+    return stored.where(~F.col(PART).startswith(DELIVERED)).drop(PART)
 
 
-def stream_daily_sales(raw_sales: DataFrame, root: str, checkpoint: str) -> DataFrame:
-    """Running totals per order date from a stream of raw sales lines.
+def stream_daily_sales(raw_sales: DataFrame, warehouse: Warehouse, checkpoint: str) -> DataFrame:
+    """Running totals per order date, ``report.daily_sales``, from a stream of raw sales lines.
 
-    The stream keeps, per (order date, order number), its line count and sums
-    in the state store, so the number of distinct orders stays exact however
-    late a line arrives.  Each micro-batch emits the pairs it changed, with
-    absolute values; they replace their stored copies (bucketed by date) and
-    the days they belong to are recomputed from the stored pairs.  Replacing
-    absolute values is idempotent, so a replayed batch changes nothing.
+    Each micro-batch is summed up per order and day and appended to ``silver.daily_orders``.  The days that it touches
+    are then computed again from that table, so late lines update their own day and distinct orders stay exact.
+    Only the months of those days are read.  A replayed batch replaces its own part, and days are
+    replaced by their full totals, so nothing counts twice.
     """
-    spark = raw_sales.sparkSession
-    pairs_table = KeyedTable(spark, f"{root}/order_pairs", ["order_date", "order_number"],
-                             bucket_by=["order_date"])
-    daily_table = KeyedTable(spark, f"{root}/daily_sales", ["order_date"])
-    cleansed = silver_crm_sales_details(raw_sales).where(F.col("sls_order_dt").isNotNull())
-    pairs = cleansed.groupBy(F.col("sls_order_dt").alias("order_date"), F.col("sls_ord_num").alias("order_number")) \
-        .agg(F.count(F.lit(1)).alias("order_lines"), F.sum("sls_sales").alias("total_sales"),
-             F.sum("sls_quantity").alias("total_quantity"))
-
     def apply(batch: DataFrame, batch_id: int) -> None:
-        pairs_table.upsert(batch)
-        stored = pairs_table.read_matching(batch.select("order_date"))
-        days = stored.groupBy("order_date").agg(
-            F.sum("order_lines").alias("order_lines"),
-            F.count("order_number").alias("orders"),
-            F.sum("total_sales").alias("total_sales"),
-            F.sum("total_quantity").alias("total_quantity"),
-        )
-        daily_table.upsert(days)
+        orders = silver_crm_sales_details(batch).where(F.col("sls_order_dt").isNotNull()) \
+            .groupBy(F.col("sls_order_dt").alias("order_date"), F.col("sls_ord_num").alias("order_number")) \
+            .agg(F.count(F.lit(1)).alias("order_lines"), F.sum("sls_sales").alias("total_sales"),
+                 F.sum("sls_quantity").alias("total_quantity")) \
+            .withColumn(_MONTH, F.date_format("order_date", "yyyy-MM"))
+        _publish_batch(warehouse, orders, batch_id, "daily_orders", (_MONTH,))
+        stored = warehouse.read("silver", "daily_orders", hidden=True)
+        mine = stored if batch_id == 0 else stored.where(F.col(PART) == f"batch-{batch_id}")
+        months = [r[0] for r in mine.select(_MONTH).distinct().collect()]
+        days = mine.select("order_date").distinct()
+        totals = stored.where(F.col(_MONTH).isin(months)).join(days, "order_date", "left_semi") \
+            .groupBy("order_date", "order_number") \
+            .agg(*[F.sum(c).alias(c) for c in ("order_lines", "total_sales", "total_quantity")]) \
+            .groupBy("order_date") \
+            .agg(F.sum("order_lines").alias("order_lines"), F.count("order_number").alias("orders"),
+                 F.sum("total_sales").alias("total_sales"), F.sum("total_quantity").alias("total_quantity"))
+        if batch_id > 0:
+            totals = totals.unionByName(warehouse.read("report", "daily_sales").join(days, "order_date", "left_anti"))
+        warehouse.publish(totals.select(*DAILY_COLUMNS), "report", "daily_sales")
 
-    query = pairs.writeStream.outputMode("update").foreachBatch(apply) \
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query = raw_sales.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint) \
+        .trigger(availableNow=True).start()
     run_to_end(query)
-    return daily_table.read().select(*DAILY_COLUMNS)
+    return warehouse.read("report", "daily_sales")

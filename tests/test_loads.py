@@ -16,7 +16,7 @@ from spokehouse.plans import deliveries, loads
 from spokehouse.plans.silver import silver_crm_cust_info, silver_crm_sales_details
 from spokehouse.schemas import BRONZE_DDL
 from spokehouse.sources.extract import bronze_from_lines, read_extract_files, rejects_from_lines
-from spokehouse.sources.raw_tables import read_raw, table_path
+from spokehouse.sources.raw_tables import RawTables, read_raw, table_path
 from spokehouse.sources.warehouse import TableWriteError, Warehouse
 from spokehouse.streaming import (
     stream_daily_sales,
@@ -191,6 +191,56 @@ def test_customer_delivery_merge_is_idempotent(spark, sf_small, tmp_path):
     assert Counter(tuple(r) for r in expected.collect()) == first
 
 
+def test_deliveries_reach_the_star_schema(spark, sf_small, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "wh"))
+    raw = RawTables.from_folder(spark, sf_small)
+    lines = spark.read.parquet(table_path(sf_small, "extract_lines"))
+    loads.load_silver(warehouse, raw)
+    loads.build_gold(warehouse)
+    before = {name: rows.count() for name, rows in warehouse.read_set("gold").items()}
+    customers, sales = spark.table("silver.crm_cust_info").count(), spark.table("silver.crm_sales_details").count()
+    for _ in range(2):  # the second time adds nothing
+        merged = deliveries.merge_customer_delivery(warehouse, raw.crm_cust_info, lines).count()
+        appended = deliveries.append_sales_delivery(warehouse, raw.crm_sales_details, lines).count()
+        assert spark.table("silver.crm_cust_info").count() == merged > customers
+        assert spark.table("silver.crm_sales_details").count() == appended > sales
+        loads.build_gold(warehouse)
+        after = {name: rows.count() for name, rows in warehouse.read_set("gold").items()}
+        assert after["dim_customers"] - before["dim_customers"] == merged - customers
+        assert after["fact_sales"] - before["fact_sales"] == appended - sales
+    # a full refresh starts anew, and the deliveries can be loaded again
+    loads.load_silver(warehouse, raw)
+    assert spark.table("silver.crm_sales_details").count() == sales
+    assert deliveries.append_sales_delivery(warehouse, raw.crm_sales_details, lines).count() == appended
+
+
+def test_refresh_with_other_columns(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "wh"))
+    warehouse.publish(spark.createDataFrame([(1, "a")], "x int, y string"), "bronze", "changing")
+    warehouse.publish(spark.createDataFrame([("b", 2.5)], "y string, z double"), "bronze", "changing")
+    assert [r.asDict() for r in spark.table("bronze.changing").collect()] == [{"y": "b", "z": 2.5}]
+
+
+def test_views_of_a_set_switch_with_its_commit(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, str(tmp_path / "wh"))
+
+    def tables(n: int) -> dict:
+        return {name: spark.createDataFrame([(n,)], "load_no int") for name in ("one", "two")}
+
+    def shown() -> list[int]:
+        return [spark.table(f"gold.{name}").first()[0] for name in ("one", "two")]
+
+    warehouse.publish_set("gold", tables(1))
+    failing = tables(2) | {"two": tables(2)["two"].select(F.raise_error(F.lit("stopped")).alias("load_no"))}
+    with pytest.raises(Exception, match="stopped"):
+        warehouse.publish_set("gold", failing)
+    assert shown() == [1, 1]
+    # the committed row alone switches both views
+    monkeypatch.setattr(warehouse, "_name_view", lambda *_: None)
+    warehouse.publish_set("gold", tables(3))
+    assert shown() == [3, 3] and warehouse.read_set("gold")["one"].first()[0] == 3
+
+
 def test_sales_delivery_appends_once(spark, sf_small, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "wh"))
     raw = read_raw(spark, sf_small, "crm_sales_details")
@@ -213,7 +263,8 @@ def test_number_followed_by_a_carriage_return_is_rejected(spark):
 def test_sales_deliveries_with_similar_names_after_a_stopped_first_load(spark, tmp_path):
     raw = spark.createDataFrame([("SO0", "P", 5, 20240101, 20240102, 20240103, 10, 1, 10)], BRONZE_DDL["crm_sales_details"])
     warehouse = Warehouse(spark, str(tmp_path / "wh"))
-    (tmp_path / "wh/silver/crm_sales_details_appended/_temporary").mkdir(parents=True)  # what a stopped write leaves
+    # what a stopped write leaves
+    (tmp_path / "wh/silver/crm_sales_details/v0/_part=refreshed/_temporary").mkdir(parents=True)
     lines = lines_df(spark, {f"{day}/source_crm/sales_details.csv": [
         SALES_HEADER, f"{order},P,5,20240101,20240102,20240103,10,1,10"] for day, order in (("day 1", "SO1"), ("day_1", "SO2"))})
     for _ in range(2):
@@ -238,21 +289,22 @@ def test_streams_match_batch_jobs(spark, sf_small, tmp_path):
     _write_parts(spark, sales, source, "crm_sales_details", 3)
     _write_parts(spark, customers, source, "crm_cust_info", 3)
     out = tmp_path / "out"
+    warehouse = Warehouse(spark, str(out / "wh"))
 
     def stream(table):
         return raw_table_stream(spark, str(source), table, f"{table}_part*.parquet", files_per_batch=1)
 
-    streamed = stream_silver_sales(stream("crm_sales_details"), str(out / "silver"), str(out / "ck1"))
+    streamed = stream_silver_sales(stream("crm_sales_details"), warehouse, str(out / "ck1"))
     batch = silver_crm_sales_details(sales).drop("dwh_create_date")
     assert Counter(tuple(r) for r in streamed.drop("dwh_create_date").collect()) == \
         Counter(tuple(r) for r in batch.collect())
 
-    latest = stream_latest_customers(stream("crm_cust_info"), str(out / "cust"), str(out / "ck2"))
+    latest = stream_latest_customers(stream("crm_cust_info"), warehouse, str(out / "ck2"))
     expected = silver_crm_cust_info(customers).drop("dwh_create_date")
     assert Counter(tuple(r) for r in latest.drop("dwh_create_date").collect()) == \
         Counter(tuple(r) for r in expected.collect())
 
-    daily = stream_daily_sales(stream("crm_sales_details"), str(out / "daily"), str(out / "ck3"))
+    daily = stream_daily_sales(stream("crm_sales_details"), warehouse, str(out / "ck3"))
     brute = batch.where("sls_order_dt IS NOT NULL").groupBy(F.col("sls_order_dt").alias("order_date")).agg(
         F.count(F.lit(1)).alias("order_lines"), F.count_distinct("sls_ord_num").alias("orders"),
         F.sum("sls_sales").alias("total_sales"), F.sum("sls_quantity").alias("total_quantity"))
@@ -262,8 +314,12 @@ def test_streams_match_batch_jobs(spark, sf_small, tmp_path):
     extra = spark.createDataFrame([("SO9", "X", 1, 20200101, 0, 0, 5, 1, 5)], BRONZE_DDL["crm_sales_details"])
     _write_parts(spark, extra, source, "crm_sales_details_late", 1)
     (source / "crm_sales_details_late_part00.parquet").rename(source / "crm_sales_details_part99.parquet")
-    again = stream_silver_sales(stream("crm_sales_details"), str(out / "silver"), str(out / "ck1"))
+    again = stream_silver_sales(stream("crm_sales_details"), warehouse, str(out / "ck1"))
     assert again.count() == sales.count() + 1
+    assert spark.table("silver.crm_sales_details").count() == sales.count() + 1
+    late = stream_daily_sales(stream("crm_sales_details"), warehouse, str(out / "ck3")).where("order_date = '2020-01-01'")
+    on_day = again.where("sls_order_dt = '2020-01-01'").agg(F.count(F.lit(1)), F.count_distinct("sls_ord_num")).first()
+    assert tuple(late.select("order_lines", "orders").first()) == tuple(on_day)
 
 
 def test_stream_ingest_counts_each_file_once(spark, tmp_path):
@@ -274,8 +330,9 @@ def test_stream_ingest_counts_each_file_once(spark, tmp_path):
     part.rename(source / "extract_lines.parquet")
     from spokehouse.streaming.sources import file_stream
     out = tmp_path / "out"
+    warehouse = Warehouse(spark, str(out))
     first = {r["table_name"]: (r["row_count"], r["rejected_lines"]) for r in stream_ingest_deliveries(
-        file_stream(spark, str(source), "extract_lines.parquet"), str(out), str(out / "ck")).collect()}
+        file_stream(spark, str(source), "extract_lines.parquet"), warehouse, str(out / "ck")).collect()}
     assert first["crm_cust_info"] == (3, 3)
     assert first["crm_sales_details"] == (3, 1)
     # the same file arriving again under another name is skipped by the loaded-files log
@@ -283,8 +340,18 @@ def test_stream_ingest_counts_each_file_once(spark, tmp_path):
     part = next(p for p in (source / "again").iterdir() if p.suffix == ".parquet")
     part.rename(source / "extract_lines_2.parquet")
     second = {r["table_name"]: (r["row_count"], r["rejected_lines"]) for r in stream_ingest_deliveries(
-        file_stream(spark, str(source), "extract_lines*.parquet"), str(out), str(out / "ck")).collect()}
+        file_stream(spark, str(source), "extract_lines*.parquet"), warehouse, str(out / "ck")).collect()}
     assert second == first
+    # a new file is appended to the raw tables
+    lines_df(spark, {"d2/source_erp/loc_a101.csv": ["cid,cntry", "AW-9,DE", "one field"]}).coalesce(1) \
+        .write.parquet(str(source / "new"))
+    part = next(p for p in (source / "new").iterdir() if p.suffix == ".parquet")
+    part.rename(source / "extract_lines_3.parquet")
+    third = {r["table_name"]: (r["row_count"], r["rejected_lines"]) for r in stream_ingest_deliveries(
+        file_stream(spark, str(source), "extract_lines*.parquet"), warehouse, str(out / "ck")).collect()}
+    rows, rejected = first["erp_loc_a101"]
+    assert third == first | {"erp_loc_a101": (rows + 1, rejected + 1)}
+    assert spark.table("bronze.erp_loc_a101").count() == rows + 1
 
 
 def test_quality_results_and_history_are_written(spark, sf_small, tmp_path):

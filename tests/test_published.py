@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from spokehouse import jobs
+from spokehouse.schemas import BRONZE_DDL, RAW_TABLES
+from spokehouse.sources.raw_tables import read_raw, table_path
 
 TABLES = {
     "bronze_crm_sales_details": "bronze.crm_sales_details", "bronze_erp_loc_a101": "bronze.erp_loc_a101",
@@ -26,7 +29,7 @@ def test_named_table_holds_the_result(spark, sf_small, name):
 
 
 @pytest.mark.parametrize("name", ["append_sales_delivery", "merge_customer_delivery", "stream_silver_sales",
-                                  "stream_daily_sales"])
+                                  "stream_daily_sales", "stream_latest_customers"])
 def test_second_call_adds_nothing(spark, sf_small, name):
     first = sorted(map(str, getattr(jobs, name)(spark, sf_small).collect()))
     assert first and sorted(map(str, getattr(jobs, name)(spark, sf_small).collect())) == first
@@ -37,3 +40,20 @@ def test_missing_extract_file_fails_the_load(spark, tmp_path):
         .write.parquet(f"{tmp_path}/extract_lines.parquet")
     with pytest.raises(FileNotFoundError):
         jobs.bronze_crm_cust_info(spark, str(tmp_path))
+
+
+def test_one_dimension_alone_keeps_every_sale_at_its_customer(spark, sf_small, tmp_path):
+    """A customer with a lower id shifts all surrogate keys."""
+    for table in RAW_TABLES:
+        read_raw(spark, sf_small, table).write.parquet(table_path(str(tmp_path), table))
+    jobs.fact_sales(spark, str(tmp_path))
+
+    def sales_by_customer() -> dict:
+        joined = spark.table("gold.fact_sales").join(spark.table("gold.dim_customers"), "customer_key")
+        return dict(joined.groupBy("customer_id").agg(F.sum("sales_amount")).collect())
+
+    before = sales_by_customer()
+    new = spark.createDataFrame([(-1, "AW-new", "Made", "Up", "S", "F", None)], BRONZE_DDL["crm_cust_info"])
+    new.write.mode("append").parquet(table_path(str(tmp_path), "crm_cust_info"))
+    assert jobs.dim_customers(spark, str(tmp_path)).where("customer_id = -1").first()["customer_key"] == 1
+    assert sales_by_customer() == before
