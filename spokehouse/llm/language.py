@@ -21,11 +21,7 @@ from pyspark.sql import functions as F
 from spokehouse.llm.workers import batch, map_batches, share_library
 
 PROFILE_SIZE = 400
-# a column of language codes has no more values; every worker gets all profiles
-MAX_LANGUAGES = 500
 UNKNOWN = "und"
-# a text that fits no profile better shares next to no n-gram with any, such as one in another script
-LEAST_FIT = 0.1
 _SPACE = 0x20
 
 _COUNTS = "lang string, ngram bigint, n bigint"
@@ -62,37 +58,47 @@ def ranked(grams: np.ndarray, size: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Profiles:
-    """Ranks of all profiles' n-grams: ``ranks[i, k]`` is the place of ``grams[i]`` in language k."""
+    """All profiles by n-gram: entries ``starts[i]`` to ``starts[i + 1]`` are the languages that list ``grams[i]``,
+    and its place in each."""
 
     languages: list[str]
     grams: np.ndarray
-    ranks: np.ndarray
+    starts: np.ndarray
+    listed_in: np.ndarray
+    places: np.ndarray
     size: int
 
     @staticmethod
     def of(lists: dict[str, np.ndarray], size: int) -> Profiles:
         languages = sorted(lists)
-        grams = np.unique(np.concatenate([*lists.values(), np.zeros(0, np.int64)]))
-        ranks = np.full((len(grams), len(languages)), -1, np.int32)
-        for k, language in enumerate(languages):
-            ranks[np.searchsorted(grams, lists[language]), k] = np.arange(len(lists[language]))
-        return Profiles(languages, grams, ranks, size)
-
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """(language, how far it leads: 0 for a tie of the best two, 1 for a perfect fit against none)."""
+        none = np.zeros(0, np.int64)
+        listed = np.concatenate([*(lists[language] for language in languages), none])
+        places = np.concatenate([*(np.arange(len(lists[language])) for language in languages), none])
+        listed_in = np.repeat(np.arange(len(languages)), [len(lists[language]) for language in languages])
+        order = np.argsort(listed, kind="stable")
+        grams, starts = np.unique(listed[order], return_index=True)
+        return Profiles(languages, grams, np.append(starts, len(listed)), listed_in[order], places[order], size)
+
+    def predict(self, text: str | None) -> tuple[str, float, float]:
+        """(language, lead, fit).
+
+        ``fit`` is 1 if the text lists its n-grams in the profile's order, and 0 if it shares none with any profile.
+        ``lead`` is how far the best fit leads the second: 0 for a tie, 1 for a second language without common n-gram.
+        """
         own = ranked(ngrams(text or ""), self.size)
         if not len(own) or not self.languages:
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, 0.0
         at = np.minimum(np.searchsorted(self.grams, own), len(self.grams) - 1)
-        places = np.where((self.grams[at] == own)[:, None], self.ranks[at], -1)
-        off = np.where(places >= 0, np.abs(places - np.arange(len(own))[:, None]), self.size)
-        fit = 1 - off.sum(axis=0) / (self.size * len(own))
+        place = np.flatnonzero(self.grams[at] == own)
+        first, times = self.starts[at[place]], self.starts[at[place] + 1] - self.starts[at[place]]
+        entry = np.arange(times.sum()) + np.repeat(first - np.cumsum(times) + times, times)
+        # an n-gram that a profile lacks is out of place by the profile's length
+        near = self.size - np.abs(self.places[entry] - np.repeat(place, times))
+        fit = np.bincount(self.listed_in[entry], near, len(self.languages)) / (self.size * len(own))
         order = np.argsort(-fit, kind="stable")
         best = float(fit[order[0]])
-        if best < LEAST_FIT:
-            return UNKNOWN, 0.0
         second = float(fit[order[1]]) if len(order) > 1 else 0.0
-        return self.languages[order[0]], (best - second) / best
+        return self.languages[order[0]], (best - second) / best if best else 0.0, best
 
 
 def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE, lang_col: str = "lang",
@@ -122,26 +128,24 @@ def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE, lang_col: str = "l
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "ngram")
     top = counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= size)
     lists: dict[str, list] = {}
-    for row in top.orderBy("lang", "place").limit(MAX_LANGUAGES * size + 1).collect():
+    for row in top.orderBy("lang", "place").collect():
         lists.setdefault(row["lang"], []).append(row["ngram"])
-    if len(lists) > MAX_LANGUAGES:
-        raise ValueError(f"{lang_col} has more than {MAX_LANGUAGES} values")
     return Profiles.of({k: np.array(v, np.int64) for k, v in lists.items()}, size)
 
 
 def predict_language(docs: DataFrame, profiles: Profiles, text_col: str = "text",
                      keep: list[Column | str] | None = None) -> DataFrame:
-    """``keep`` columns of ``docs`` (by default all) and ``lang_pred``, ``score``.
+    """``keep`` columns of ``docs`` (by default all) and ``lang_pred``, ``score``, ``fit``.
 
-    ``lang_pred`` is a learned language, or ``und`` for a text that is null, has
-    no letter or resembles no profile; its score is 0.  Else ``score`` (0 to 1) says how far the
-    best language leads the second.  Repeated rows get equal results.
+    ``lang_pred`` is the learned language that comes nearest, or ``und`` for a text that is null or has no letter.
+    ``score`` (0 to 1) says how far it leads the second language, and ``fit`` (0 to 1) how near it comes; both are 0
+    for ``und``.  Repeated rows get equal results.  If ``docs`` has columns of these names, leave them out of ``keep``.
     """
     share_library(docs.sparkSession)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, fit double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([profiles.predict(t) for t in texts], columns=["lang_pred", "score"])
+        return pd.DataFrame([profiles.predict(t) for t in texts], columns=["lang_pred", "score", "fit"])
 
     columns = [F.col(f"`{c}`") for c in docs.columns] if keep is None else keep
     return docs.select(*columns, predict(F.col(text_col)).alias("_found")).select("*", "_found.*").drop("_found")

@@ -47,6 +47,9 @@ _BOILERPLATE_NAMES = re.compile(
     r"copyright|disclaimer|site-?header|page-?header|skip(?:-link)?)(?:$|[_-])", re.IGNORECASE)
 _CONTENT_NAMES = re.compile(r"(?:^|[_-])(?:article|article-?body|post|entry|story|content|main|text|body)(?:$|[_-])",
                             re.IGNORECASE)
+# Ids of headings and sections are anchors, often made from their title; inside an article only these say more.
+_ANCHORS = set("h1 h2 h3 h4 h5 h6 section".split())
+_COMMENT_NAMES = re.compile(r"(?:^|[_-])(?:comments?|disqus|respond|replies)(?:$|[_-])", re.IGNORECASE)
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # The costs of going against elements that name their purpose; a long paragraph weighs 6.
@@ -117,8 +120,11 @@ class _Blocks(HTMLParser):
             values = {k: v or "" for k, v in attrs}
             role = values.get("role", "").lower()
             unseen = unseen or "hidden" in values or bool(_HIDDEN.search(values.get("style", "")))
+            name = values.get("id", "")
+            if tag in _ANCHORS and content and not _COMMENT_NAMES.search(name):
+                name = ""
             named_boilerplate, named_content = (False, False) if tag in ("body", "html") \
-                else _purpose(f"{values.get('class', '')} {values.get('id', '')}")
+                else _purpose(f"{values.get('class', '')} {name}")
             if tag == "main" or role == "main":  # never lies inside boilerplate
                 boilerplate, content = False, True
             elif tag in _BOILERPLATE_TAGS or role in _BOILERPLATE_ROLES or named_boilerplate \
@@ -169,12 +175,14 @@ def blocks(html: str) -> list[Block]:
 
 def costs(block: Block) -> tuple[float, float]:
     """(cost of calling the block boilerplate, cost of calling it content)."""
+    # an article may well list links
+    linked = 0.0 if block.content else min(1.0, block.linked / len(block.text))
     keep = 1.0 + min(len(block.text), 400) / 100 + _MARKED_CONTENT * block.content
-    drop = 1.0 + 4.0 * min(1.0, block.linked / len(block.text)) + _MARKED_BOILERPLATE * block.boilerplate
+    drop = 1.0 + 4.0 * linked + _MARKED_BOILERPLATE * block.boilerplate
     if block.tag in ("h1", "h2", "h3", "h4", "h5", "h6", "p", "pre", "blockquote"):
         keep += 1.0
     else:
-        drop += 1.5
+        drop += 1.5 if linked else 0.5
     return keep, drop
 
 

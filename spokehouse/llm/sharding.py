@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -24,6 +24,7 @@ from spokehouse.operators import materialize
 
 MAX_ROUNDS = 8
 _RANGE_BITS = 12
+_PART = 0.0025  # of the mean size, what leaves a group at a time if it must be split
 _QUOTA = 1.25  # of the mean size, while linked documents gather
 _LARGE_GROUP = 0.5  # of the mean size
 _UNEVEN = 0.01  # of the mean size, between the largest and the smallest shard
@@ -74,19 +75,31 @@ def _gather(state: DataFrame, others: list[int]) -> DataFrame | None:
 
 
 def _even_out(state: DataFrame, others: list[int]) -> DataFrame | None:
-    """Move ranges of documents from large shards to small ones; None if that can't improve the sizes."""
+    """Move ranges of documents from large shards to small ones; None if that can't improve the sizes.
+
+    Documents without a range stay.  The largest ranges are placed first.
+    """
+    return _even_out_in(state, others, [F.desc("bytes"), F.col("leaves"), F.col("range")])
+
+
+def _split_groups(state: DataFrame, others: list[int]) -> DataFrame | None:
+    """As ``_even_out``, but range by range, so that parts of one group leave together and others stay whole."""
+    return _even_out_in(state, others, [F.col("leaves"), F.col("range")])
+
+
+def _even_out_in(state: DataFrame, others: list[int], order: list[Column]) -> DataFrame | None:
     shards = len(others)
     loads = [a + b for a, b in zip(_loads(state, shards), others, strict=True)]
     mean = sum(loads) / shards
     over = [load - mean for load in loads]
-    fits = F.col("size") <= F.get(F.array(*(F.lit(float(x)) for x in over)), F.col("shard"))
-    wishes = state.withColumn("leaves", F.when(fits, F.col("shard")))
+    wishes = state.withColumn("leaves", F.when(F.col("shard").isin([s for s in range(shards) if over[s] > 0])
+                                               & F.col("range").isNotNull(), F.col("shard")))
     offered = wishes.where("leaves is not null").groupBy("leaves", "range").agg(F.sum("size").alias("bytes")) \
-        .orderBy(F.desc("bytes"), "leaves", "range").collect()  # as above
+        .orderBy(*order).collect()  # as above
     chosen = []
     for row in offered:
         to = min(range(shards), key=lambda s: over[s])
-        if row["bytes"] <= min(over[row["leaves"]], -over[to]):
+        if row["bytes"] < over[row["leaves"]] - over[to]:  # the larger of the two shards shrinks
             over[row["leaves"]] -= row["bytes"]
             over[to] += row["bytes"]
             chosen.append((row["leaves"], row["range"], to))
@@ -98,8 +111,8 @@ def assign_shards(docs: DataFrame, shards: int = 8, max_rounds: int = MAX_ROUNDS
     """A shard and a place in it for every document: doc_id, size, text_crc32, shard, slot.
 
     ``size`` is the text's bytes in UTF-8 plus one; shards have nearly equal sums
-    of it, as far as groups allow.  Equal texts share a shard unless their group
-    is larger than the mean size of a shard.  ``slot`` numbers a shard's documents from 0 without gaps.  Null texts
+    of it, as far as single documents allow.  Equal texts share a shard, unless that is impossible
+    because groups are large: then as few as needed are split.  ``slot`` numbers a shard's documents from 0 without gaps.  Null texts
     count as empty.  Repeated rows and null ids each get a place of their own.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -120,11 +133,20 @@ def assign_shards(docs: DataFrame, shards: int = 8, max_rounds: int = MAX_ROUNDS
     larger = _repeat(_gather, larger, _loads(single.unionByName(fitting), shards), max_rounds)
     linked = fitting.unionByName(larger)
     single = _repeat(_even_out, single, _loads(linked, shards), max_rounds)
-    loads = [a + b for a, b in zip(_loads(linked, shards), _loads(single, shards), strict=True)]
-    if max(loads) - min(loads) > _UNEVEN * mean:  # too few documents without links: move whole groups
+
+    def uneven() -> bool:
+        loads = [a + b for a, b in zip(_loads(linked, shards), _loads(single, shards), strict=True)]
+        return max(loads) - min(loads) > _UNEVEN * mean
+
+    if uneven():  # too few documents without links: move whole groups
         by_text = F.shiftrightunsigned(F.xxhash64("text_key"), 64 - _RANGE_BITS).cast("int")
         whole = linked.withColumn("range", F.when(F.col("group_size") > mean, F.col("range")).otherwise(by_text))
         linked = _repeat(_even_out, whole, _loads(single, shards), max_rounds)
+        if uneven():  # only large groups stand in the way, and there are at most shards / _UNEVEN of them
+            parts = F.ceil(F.col("group_size") / (_PART * mean))
+            cut = linked.withColumn("range", F.when(F.col("group_size") > _UNEVEN * mean, F.shiftleft(by_text, 16)
+                                                    + F.pmod(F.shiftright(key, _RANGE_BITS), parts)).cast("int"))
+            linked = _split_groups(cut, _loads(single, shards)) or linked
     return _with_slots(linked.unionByName(single))
 
 

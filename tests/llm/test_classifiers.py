@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from spokehouse.llm import language, toxicity
@@ -40,6 +42,29 @@ def test_texts_in_a_script_without_profile_go(spark):
     assert {r["doc_id"] for r in drop_unidentified(spark, docs, "").collect()} == {0, 1, 2, 3, 4, 9}
 
 
+def _plain_prediction(text: str, lists: dict[str, list[int]], size: int) -> tuple[str, float]:
+    """The language with the least sum of places that n-grams are off, one by one."""
+    own = language.ranked(language.ngrams(text), size).tolist()
+    off = {name: sum(abs(i - grams.index(g)) if g in grams else size for i, g in enumerate(own))
+           for name, grams in lists.items()}
+    best = min(sorted(off), key=off.get)
+    return best, 1 - off[best] / (size * len(own))
+
+
+def test_every_text_with_a_letter_gets_a_learned_language():
+    texts = {"en": "the weather was fine and the people went out", "de": "das wetter war schön und die leute gingen aus",
+             "fr": "le temps était beau et les gens sont sortis"}
+    lists = {name: language.ranked(language.ngrams(text), 60) for name, text in texts.items()}
+    profiles = language.Profiles.of(lists, 60)
+    plain = {name: grams.tolist() for name, grams in lists.items()}
+    for text in [*texts.values(), "the leute", "Сегодня хорошая погода", "今日は天気がいい", "Ω", "Żółć", "a", "et les people"]:
+        name, lead, fit = profiles.predict(text)
+        want, distance = _plain_prediction(text, plain, 60)
+        assert name == want and fit == pytest.approx(distance) and 0 <= lead <= 1
+    many = {f"l{i:04}": np.array([i, 5_000 + i % 7]) for i in range(2_000)}
+    assert len(language.Profiles.of(many, 2).languages) == 2_000
+
+
 def test_rank_order_distance_prefers_the_same_order():
     lists = {"a": language.ranked(language.ngrams("aaa bb c"), 50), "b": language.ranked(language.ngrams("ccc bb a"), 50)}
     assert language.Profiles.of(lists, 50).predict("aaa bb c")[0] == "a"
@@ -93,6 +118,20 @@ def test_main_text_where_names_mislead():
     assert main_text(f"{article}<p hidden>{prose} Hidden.</p>") == f"Head\n\n{prose}"
 
 
+def test_articles_keep_links_and_titled_sections():
+    prose = "This paragraph says a lot about things and goes on for quite a while, as articles do."
+    inside = [("<ul><li><a href=x>First source</a></li></ul>", "First source"),
+              ("<table><tr><td><a href=x>Cell</a></td></tr></table>", "Cell"),
+              ('<h2 id="discussion">Discussion</h2>', "Discussion"), ('<h2 id="related-work">Related work</h2>', "Related work"),
+              (f'<section id="discussion"><h2>Discussion</h2><p>{prose}</p></section>', f"Discussion\n\n{prose}"),
+              (f'<section id="comments"><p>{prose}</p></section>', None)]
+    for html, text in inside:
+        want = "\n\n".join(t for t in (prose, text, prose) if t)
+        assert main_text(f"<nav><a href=/>Home</a></nav><article><p>{prose}</p>{html}<p>{prose}</p></article>") == want
+    for html in ("<ul><li>Short item</li></ul>", "<div>Short item</div>"):
+        assert main_text(f"<div><p>{prose}</p>{html}<p>{prose}</p></div>") == f"{prose}\n\nShort item\n\n{prose}"
+
+
 def test_minimum_cut_matches_brute_force():
     from itertools import product
 

@@ -133,3 +133,16 @@ def test_shards(spark, odd_docs, no_docs):
             sizes = [sum(r["size"] for r in s) for s in by_shard.values()]
             assert max(sizes) - min(sizes) < spread * sum(sizes) / 8
     assert sharding.assign_shards(no_docs).count() == 0
+
+
+def test_shards_of_large_groups_only(spark):
+    """Nine groups of 0.89 of a shard can't stay whole if sizes are to be near equal."""
+    docs = spark.range(9 * 200).select(F.col("id").alias("doc_id"), F.lpad((F.col("id") % 9).cast("string"), 99, "x").alias("text"))
+    rows = sharding.assign_shards(docs, 8).collect()
+    sizes, shards = Counter(), defaultdict(set)
+    for r in rows:
+        sizes[r["shard"]] += r["size"]
+        shards[r["text_crc32"]].add(r["shard"])
+    assert len(rows) == 1_800 and len(sizes) == 8
+    assert max(sizes.values()) - min(sizes.values()) <= 0.03 * sum(sizes.values()) / 8
+    assert sum(len(s) > 1 for s in shards.values()) == 1  # one group fills the gaps beside the others
