@@ -15,6 +15,9 @@ from spokehouse.llm import content_sort, language, packing, simhash, toxicity
 from spokehouse.llm.jobs import TOXIC_FROM, byte_bpe_file
 from spokehouse.session import scratch_root
 
+# a text that fits no language profile better shares next to no n-gram with any, such as one in another script
+LEAST_FIT = 0.1
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose toxicity score stays below the threshold."""
@@ -28,7 +31,7 @@ def drop_unidentified(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """Documents in a language that the corpus has profiles of; all others and texts without letters go."""
     profiles = language.learn_profiles(docs)
     named = language.predict_language(docs, profiles, keep=[F.struct("*").alias("_row"), "text"])
-    return named.where(F.col("lang_pred") != language.UNKNOWN).select("_row.*")
+    return named.where(F.col("fit") >= LEAST_FIT).select("_row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
