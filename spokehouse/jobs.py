@@ -476,6 +476,20 @@ def product_yearly_performance(spark: SparkSession, folder: str, as_of: date = D
     return trends.product_yearly_performance(gold.fact_sales, gold.dim_products)
 
 
+def sales_cube(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    from spokehouse.plans import trends
+    gold = Load(spark, folder, as_of).gold
+    return _report(spark, folder, "sales_cube", trends.sales_cube(gold.fact_sales, gold.dim_customers, gold.dim_products))
+
+
+def order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Store one summary of the order values per day, and read the periods from those."""
+    from spokehouse.plans import distributions
+    daily = distributions.daily_order_values(_silver(spark, folder).crm_sales_details)
+    return distributions.order_value_quantiles(
+        _warehouse(spark, folder).refresh(daily, "report", "daily_order_values"))
+
+
 # Commercial analyses -------------------------------------------------------------------------
 
 def customer_retention(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,16 +1,27 @@
 -- uses: fact_sales, dim_products
 -- Dated sales per product, with what the product is, as of 2025-06-30.
-SELECT m.product_key, d.product_name, d.category, d.subcategory, d.cost, m.newest AS last_sale_date,
-       date_diff('month', m.newest, DATE '2025-06-30')::INTEGER AS recency_in_months,
-       CASE WHEN m.sales BETWEEN 10000 AND 50000 THEN 'MID-Range' WHEN m.sales > 50000 THEN 'High-Performer'
+WITH totals AS (
+    SELECT product_key, max(order_date) AS last_sale_date,
+           CAST(date_diff('month', min(order_date), max(order_date)) AS INTEGER) AS lifespans,
+           count(DISTINCT order_number) AS total_orders, count(DISTINCT customer_key) AS total_customers,
+           CAST(sum(sales_amount) AS BIGINT) AS total_sales, CAST(sum(quantity) AS BIGINT) AS total_quantity_sold,
+           avg(CAST(sales_amount AS DOUBLE) / nullif(quantity, 0)) AS mean_price
+    FROM fact_sales
+    WHERE order_date IS NOT NULL
+    GROUP BY product_key
+)
+SELECT totals.product_key, dim_products.product_name, dim_products.category, dim_products.subcategory,
+       dim_products.cost, totals.last_sale_date,
+       CAST(date_diff('month', totals.last_sale_date, DATE '2025-06-30') AS INTEGER) AS recency_in_months,
+       CASE WHEN totals.total_sales > 50000 THEN 'High-Performer'
+            WHEN totals.total_sales >= 10000 THEN 'MID-Range'
             ELSE 'Low-Performer' END AS product_segment,
-       m.months AS lifespans, m.orders AS total_orders, m.sales AS total_sales, m.pieces AS total_quantity_sold,
-       m.customers AS total_customers, round(round(m.price, 9), 1) AS avg_selling_price,
-       (m.sales // m.orders)::BIGINT AS avg_order_revenue,
-       (m.sales // if(m.months = 0, 1, m.months))::BIGINT AS avg_monthly_revenue
-FROM (SELECT product_key, count(DISTINCT order_number) AS orders, count(DISTINCT customer_key) AS customers,
-             sum(sales_amount)::BIGINT AS sales, sum(quantity)::BIGINT AS pieces, max(order_date) AS newest,
-             date_diff('month', min(order_date), max(order_date))::INTEGER AS months,
-             avg(sales_amount::DOUBLE / nullif(quantity, 0)) AS price
-      FROM fact_sales WHERE order_date IS NOT NULL GROUP BY ALL) m
-LEFT JOIN dim_products d USING (product_key)
+       totals.lifespans, totals.total_orders, totals.total_sales, totals.total_quantity_sold, totals.total_customers,
+       -- rounded twice so that means just below a tie count as one
+       round(round(totals.mean_price, 9), 1) AS avg_selling_price,
+       CAST(CASE WHEN totals.total_orders = 0 THEN 0
+                 ELSE totals.total_sales // totals.total_orders END AS BIGINT) AS avg_order_revenue,
+       CAST(CASE WHEN totals.lifespans = 0 THEN totals.total_sales
+                 ELSE totals.total_sales // totals.lifespans END AS BIGINT) AS avg_monthly_revenue
+FROM totals
+LEFT JOIN dim_products ON dim_products.product_key = totals.product_key
