@@ -150,5 +150,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, size: int =
     pieces = spark.read.schema(_PIECES).parquet(path)
     rest = pieces.where("sequence_id is null")
     tasks = 1 + (rest.agg(F.sum("length")).first()[0] or 0) // _TASK_TOKENS
-    repacked = map_batches(rest.select("doc_id", "ids", "start", "doc_tokens").repartition(tasks), pack_rest, _PIECES)
+    # sorted, because a task that runs again must place its pieces as before
+    dealt = rest.select("doc_id", "ids", "start", "doc_tokens").repartition(tasks).sortWithinPartitions("doc_id", "start", "ids")
+    repacked = map_batches(dealt, pack_rest, _PIECES)
     return pieces.where("sequence_id is not null").unionByName(repacked)
