@@ -457,6 +457,13 @@ def stream_ingest_deliveries(spark: SparkSession, folder: str) -> DataFrame:
                                                _warehouse(spark, folder), _checkpoint(spark, folder, "ingest"))
 
 
+def event_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    from spokehouse.streaming import visits
+    from spokehouse.streaming.sources import table_stream
+    return visits.stream_visits(table_stream(spark, folder, "events"), _warehouse(spark, folder),
+                                _checkpoint(spark, folder, "visits"))
+
+
 # Trends -----------------------------------------------------------------------------------
 
 def sales_by_month(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -490,6 +497,12 @@ def order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
         _warehouse(spark, folder).refresh(daily, "report", "daily_order_values"))
 
 
+def daily_sales_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    from spokehouse.plans import outliers
+    return _report(spark, folder, "daily_sales_outliers",
+                   outliers.daily_sales_outliers(_silver(spark, folder).crm_sales_details))
+
+
 # Commercial analyses -------------------------------------------------------------------------
 
 def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
@@ -532,6 +545,11 @@ def load_changes(spark: SparkSession, folder: str) -> DataFrame:
     return history.load_changes(_history(spark, folder))
 
 
+def sales_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    from spokehouse.plans import history
+    return history.sales_restatements(_history(spark, folder))
+
+
 def customer_history(spark: SparkSession, folder: str) -> DataFrame:
     from spokehouse.plans import history
     return history.update_customer_history(_warehouse(spark, folder), _history(spark, folder))

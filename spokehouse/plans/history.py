@@ -18,7 +18,7 @@ from spokehouse import DEFAULT_AS_OF
 from spokehouse.operators import materialize, number_rows
 from spokehouse.plans.checks import run_checks, summarize
 from spokehouse.plans.gold import GoldTables, build_gold
-from spokehouse.plans.silver import SilverTables, build_silver, silver_crm_cust_info
+from spokehouse.plans.silver import SilverTables, build_silver, silver_crm_cust_info, silver_crm_sales_details
 from spokehouse.schemas import BRONZE_DDL, RAW_TABLES, columns_of
 from spokehouse.sources import RawTables
 from spokehouse.sources.extract import REASON, bronze_from_lines, comparable_rows, parse_lines
@@ -71,6 +71,34 @@ def load_changes(lines: DataFrame) -> DataFrame:
         .select("load_name", "table_name", *[F.coalesce(m, none).alias(m) for m in measures])
 
 
+def sales_restatements(lines: DataFrame) -> DataFrame:
+    """How each load changed the sales that the load before it reported for a month.
+
+    An item is an order's product in a month, worth the sum of its lines.  It was added, removed or corrected;
+    ``previous_sales + added_sales - removed_sales + corrected_sales`` is always ``total_sales``.  Undated items form
+    a month of their own, NULL.
+    """
+    loads = _numbered(lines, load_names(lines))
+    raw = parse_lines(lines, "crm_sales_details").where(F.col(REASON).isNull()).withColumn("load_name", load_of())
+    item = ["order_month", "sls_ord_num", "sls_prd_key"]
+    worth = silver_crm_sales_details(raw, carry=("load_name",)) \
+        .withColumn("order_month", F.trunc("sls_order_dt", "month")) \
+        .groupBy("load_name", *item).agg(F.coalesce(F.sum("sls_sales"), F.lit(0)).alias("_worth")) \
+        .join(F.broadcast(loads), "load_name")
+    # every item is the present of its own load and the past of the next one
+    none = F.lit(None).cast("bigint")
+    uses = F.array(F.struct(F.col("_load").alias("at"), F.col("_worth").alias("now"), none.alias("before")),
+                   F.struct((F.col("_load") + 1).alias("at"), none.alias("now"), F.col("_worth").alias("before")))
+    now, before = F.col("_now"), F.col("_before")
+    compared = worth.select(*item, F.inline(uses)).groupBy("at", *item) \
+        .agg(F.max("now").alias("_now"), F.max("before").alias("_before"))
+    sums = {"previous_sales": before, "added_sales": F.when(before.isNull(), now),
+            "removed_sales": F.when(now.isNull(), before), "corrected_sales": now - before, "total_sales": now}
+    months = compared.groupBy("at", "order_month") \
+        .agg(*[F.coalesce(F.sum(value), F.lit(0)).alias(name) for name, value in sums.items()])
+    return months.join(F.broadcast(loads), months["at"] == loads["_load"]).select("load_name", "order_month", *sums)
+
+
 def update_customer_history(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Bring the loads in ``lines`` that are newer than the stored history into it, and return it.
 

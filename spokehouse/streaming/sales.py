@@ -8,20 +8,12 @@ from pyspark.sql import functions as F
 from spokehouse.plans.deliveries import DELIVERED
 from spokehouse.plans.silver import silver_crm_sales_details
 from spokehouse.sources.warehouse import PART, Warehouse
-from spokehouse.streaming.sources import run_to_end
+from spokehouse.streaming.sources import publish_batch, run_to_end
 
 DAILY_COLUMNS = ["order_date", "order_lines", "orders", "total_sales", "total_quantity"]
 _MONTH = "_month"
 
 
-def _publish_batch(warehouse: Warehouse, rows: DataFrame, batch_id: int, table: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Start a silver table anew with a stream's first batch; add any other batch as a part of its own."""
-    if batch_id == 0:
-        warehouse.publish(rows, "silver", table, partition_by)
-    else:
-        warehouse.add_parts(rows.withColumn(PART, F.lit(f"batch-{batch_id}")), "silver", table, partition_by)
-
-
 def stream_silver_sales(raw_sales: DataFrame, warehouse: Warehouse, checkpoint: str) -> DataFrame:
     """Cleanse a stream of raw sales lines into ``silver.crm_sales_details`` (no state across rows).
 
@@ -30,7 +22,7 @@ def stream_silver_sales(raw_sales: DataFrame, warehouse: Warehouse, checkpoint:
     returns the table's lines from the raw table, without those of extract deliveries.
     """
     query = raw_sales.writeStream.foreachBatch(
-        lambda batch, batch_id: _publish_batch(warehouse, silver_crm_sales_details(batch), batch_id,
+        lambda batch, batch_id: publish_batch(warehouse, silver_crm_sales_details(batch), batch_id,
                                                "crm_sales_details")) \
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     run_to_end(query)
@@ -52,7 +44,7 @@ def stream_daily_sales(raw_sales: DataFrame, warehouse: Warehouse, checkpoint: s
             .agg(F.count(F.lit(1)).alias("order_lines"), F.sum("sls_sales").alias("total_sales"),
                  F.sum("sls_quantity").alias("total_quantity")) \
             .withColumn(_MONTH, F.date_format("order_date", "yyyy-MM"))
-        _publish_batch(warehouse, orders, batch_id, "daily_orders", (_MONTH,))
+        publish_batch(warehouse, orders, batch_id, "daily_orders", (_MONTH,))
         stored = warehouse.read("silver", "daily_orders", hidden=True)
         mine = stored if batch_id == 0 else stored.where(F.col(PART) == f"batch-{batch_id}")
         months = [r[0] for r in mine.select(_MONTH).distinct().collect()]

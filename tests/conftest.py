@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 RAW_TABLES = ["crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12", "erp_loc_a101",
-              "erp_px_cat_g1v2", "extract_lines"]
+              "erp_px_cat_g1v2", "extract_lines", "events"]
 
 
 def data_root() -> Path:

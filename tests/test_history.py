@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
 from spokehouse.plans import history
@@ -57,3 +59,26 @@ def test_quality_history_keeps_earlier_loads(spark, warehouse):
     before = set(map(tuple, first.collect()))
     both = list(map(tuple, history.update_quality_history(warehouse, lines_of(spark, "2024-01", "2024-02")).collect()))
     assert len(before) == 18 and len(both) == 36 and before < set(both)
+
+
+# made up: an amount corrected, a line removed, one added, one that moves to another month
+SALES = {
+    "2024-01": ["S1,P1,1,20240105,20240106,20240107,10,1,10", "S1,P1,1,20240105,20240106,20240107,5,1,5",
+                "S2,P1,1,20240110,20240111,20240112,20,1,20", "S3,P2,1,0,20240111,20240112,7,1,7"],
+    "2024-02": ["S1,P1,1,20240105,20240106,20240107,12,1,12", "S3,P2,1,20240201,20240211,20240212,7,1,7",
+                "S4,,1,20240120,20240211,20240212,3,1,3"],
+    "2024-03": ["S1,P1,1,20240105,20240106,20240107,12,1,12", "S4,,1,20240120,20240211,20240212,4,1,4"],
+}
+
+
+def test_sales_restatements(spark):
+    rows = [(f"{load}/north/source_crm/sales_details.csv", number, line)
+            for load, lines in SALES.items() for number, line in enumerate(["header", *lines], 1)]
+    found = history.sales_restatements(spark.createDataFrame(rows, "file_name string, line_no bigint, line string"))
+    assert found.columns == ["load_name", "order_month", "previous_sales", "added_sales", "removed_sales",
+                             "corrected_sales", "total_sales"]
+    january, february = date(2024, 1, 1), date(2024, 2, 1)
+    assert {tuple(r) for r in found.collect()} == {
+        ("2024-01", january, 0, 35, 0, 0, 35), ("2024-01", None, 0, 7, 0, 0, 7),
+        ("2024-02", january, 35, 3, 20, -3, 15), ("2024-02", None, 7, 0, 7, 0, 0), ("2024-02", february, 0, 7, 0, 0, 7),
+        ("2024-03", january, 15, 0, 0, 1, 16), ("2024-03", february, 7, 0, 7, 0, 0)}
