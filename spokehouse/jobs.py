@@ -560,6 +560,11 @@ def quality_history(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_O
     return history.update_quality_history(_warehouse(spark, folder), _history(spark, folder), as_of)
 
 
+def guarded_refresh(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    from spokehouse.plans import guard
+    return guard.guarded_refresh(_warehouse(spark, folder), _history(spark, folder), as_of)
+
+
 # Single operators over whole raw tables ----------------------------------------------------
 
 def parse_int_dates(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ those names, one for each load, are ever collected.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from hashlib import sha256
@@ -171,26 +172,37 @@ class LoadLayers:
     as_of: date
 
 
-def update_quality_history(warehouse: Warehouse, lines: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Check every load that the stored quality history lacks, append its summary, and return the history.
+def raw_tables_of(lines: DataFrame, load: str) -> RawTables:
+    """The raw tables of one load; a table without a file is empty."""
+    mine = lines.where(load_of() == load)
+    return RawTables(**{t: bronze_from_lines(mine, t) for t in RAW_TABLES})
+
+
+def keep_by_load(warehouse: Warehouse, table: str, lines: DataFrame, ddl: str,
+                 summarise: Callable[[str], DataFrame]) -> DataFrame:
+    """Summarise every load in ``lines`` that ``quality/<table>`` lacks, and return the summaries of all loads.
 
-    Each load is parsed, cleansed and checked by itself.  Its summary is written
-    as one version, and an interrupted one is never read, so there is always
-    one row per load and check.
+    A summary is written as one version, and an interrupted one is never read, so each load has exactly one.
     """
-    root = f"{warehouse.root}/quality/by_load"
+    root = f"{warehouse.root}/quality/{table}"
     for name in load_names(lines):
         folder = f"{root}/{sha256(name.encode()).hexdigest()[:16]}"
-        if warehouse.latest_version(folder):
-            continue
-        mine = lines.where(load_of() == name)
-        raw = RawTables(**{t: bronze_from_lines(mine, t) for t in RAW_TABLES})
-        silver = build_silver(raw, as_of)
-        summary = summarize(run_checks(LoadLayers(raw, silver, build_gold(silver), as_of)))
-        warehouse.write_version(summary.select(F.lit(name).alias("load_name"), "check_name", "offending_rows")
-                                .coalesce(1), f"{folder}/{new_version()}")
+        if not warehouse.latest_version(folder):
+            summary = summarise(name).select(F.lit(name).alias("load_name"), "*")
+            warehouse.write_version(summary.coalesce(1), f"{folder}/{new_version()}")
     versions = {f: warehouse.latest_version(f"{root}/{f}") for f in warehouse.children(root)}
     paths = [f"{root}/{folder}/{version}" for folder, version in versions.items() if version]
-    if not paths:
-        return lines.sparkSession.createDataFrame([], "load_name string, check_name string, offending_rows bigint")
-    return lines.sparkSession.read.parquet(*paths)
+    return lines.sparkSession.read.schema(ddl).parquet(*paths) if paths else lines.sparkSession.createDataFrame([], ddl)
+
+
+def update_quality_history(warehouse: Warehouse, lines: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Check every load that the stored quality history lacks, append its summary, and return the history.
+
+    Each load is parsed, cleansed and checked by itself.
+    """
+    def summarise(load: str) -> DataFrame:
+        raw = raw_tables_of(lines, load)
+        silver = build_silver(raw, as_of)
+        return summarize(run_checks(LoadLayers(raw, silver, build_gold(silver), as_of)))
+
+    return keep_by_load(warehouse, "by_load", lines, "load_name string, check_name string, offending_rows bigint", summarise)
