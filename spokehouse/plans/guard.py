@@ -11,16 +11,14 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spokehouse import DEFAULT_AS_OF
 from spokehouse.operators import materialize
 from spokehouse.plans.checks import summarize, table_checks
 from spokehouse.plans.gold import build_gold
-from spokehouse.plans.history import keep_by_load, load_names, load_of, raw_tables_of
+from spokehouse.plans.history import keep_by_load, load_names, raw_tables_of
 from spokehouse.plans.silver import build_silver
 from spokehouse.schemas import RAW_TABLES
-from spokehouse.sources.extract import comparable_rows
 from spokehouse.sources.warehouse import Warehouse
 
 LAYER = "accepted"
@@ -35,13 +33,11 @@ def measure_loads(warehouse: Warehouse, lines: DataFrame, as_of: date = DEFAULT_
     """
     def measure(load: str) -> DataFrame:
         raw = raw_tables_of(lines, load)
+        # these three are read by several checks each; the lines of sales are parsed once
+        raw = replace(raw, crm_sales_details=materialize(raw.crm_sales_details))
         silver = build_silver(raw, as_of)
-        # several checks read these two, and they are sorted or grouped first
         silver = replace(silver, crm_cust_info=materialize(silver.crm_cust_info), crm_prd_info=materialize(silver.crm_prd_info))
-        offending = summarize(table_checks(raw, silver, as_of)).toDF("measure", "rows")
-        sizes = comparable_rows(lines.where(load_of() == load)).groupBy(F.col("table_name").alias("measure")) \
-            .agg(F.count(F.lit(1)).alias("rows"))
-        return offending.unionByName(sizes)
+        return summarize(raw.as_dict() | table_checks(raw, silver, as_of)).toDF("measure", "rows")
 
     return keep_by_load(warehouse, "load_measures", lines, MEASURES, measure)
 
