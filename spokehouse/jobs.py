@@ -446,7 +446,7 @@ def stream_latest_customers(spark: SparkSession, folder: str) -> DataFrame:
 def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     from spokehouse.streaming import sales
     from spokehouse.streaming.sources import raw_table_stream
-    source = raw_table_stream(spark, folder, "crm_sales_details", "crm_sales_details.parquet")
+    source = raw_table_stream(spark, folder, "crm_sales_details")
     return sales.stream_daily_sales(source, _warehouse(spark, folder), _checkpoint(spark, folder, "daily_sales"))
 
 

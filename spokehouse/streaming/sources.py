@@ -27,13 +27,10 @@ def raw_table_stream(spark: SparkSession, folder: str, table: str, pattern: str
                      files_per_batch: int | None = None) -> DataFrame:
     """A raw table read as a stream of appended files, with its declared schema.
 
-    The table is one file of ``folder`` or a folder of part files.
+    The table is one file of ``folder`` or a folder of part files, unless ``pattern`` names its files in ``folder``.
     """
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{table}.parquet")
-    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if pattern is None and files.exists(path) and files.getFileStatus(path).isDirectory():
-        folder, pattern = f"{folder}/{table}.parquet", "*.parquet"
-    stream = file_stream(spark, folder, pattern or f"{table}*.parquet", files_per_batch)
+    stream = file_stream(spark, folder, pattern, files_per_batch) if pattern \
+        else table_stream(spark, folder, table, files_per_batch)
     return conform(stream, BRONZE_DDL[table])
 
 

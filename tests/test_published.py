@@ -57,3 +57,14 @@ def test_one_dimension_alone_keeps_every_sale_at_its_customer(spark, sf_small, t
     new.write.mode("append").parquet(table_path(str(tmp_path), "crm_cust_info"))
     assert jobs.dim_customers(spark, str(tmp_path)).where("customer_id = -1").first()["customer_key"] == 1
     assert sales_by_customer() == before
+
+
+@pytest.mark.parametrize("name, table", [("stream_daily_sales", "crm_sales_details")])
+def test_streams_read_a_table_of_part_files(spark, sf_small, tmp_path, name, table):
+    spark.read.parquet(table_path(sf_small, table)).repartition(3).write.parquet(table_path(str(tmp_path), table))
+
+    def rows(folder):
+        result = getattr(jobs, name)(spark, folder)
+        return sorted(map(str, result.drop("dwh_create_date").collect()))
+
+    assert rows(str(tmp_path)) == rows(sf_small) != []
