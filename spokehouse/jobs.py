@@ -452,8 +452,8 @@ def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_ingest_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     from spokehouse.streaming import deliveries
-    from spokehouse.streaming.sources import file_stream
-    return deliveries.stream_ingest_deliveries(file_stream(spark, folder, "extract_lines.parquet"),
+    from spokehouse.streaming.sources import table_stream
+    return deliveries.stream_ingest_deliveries(table_stream(spark, folder, "extract_lines"),
                                                _warehouse(spark, folder), _checkpoint(spark, folder, "ingest"))
 
 
