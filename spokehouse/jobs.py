@@ -438,7 +438,7 @@ def stream_silver_sales(spark: SparkSession, folder: str) -> DataFrame:
 def stream_latest_customers(spark: SparkSession, folder: str) -> DataFrame:
     from spokehouse.streaming import customers
     from spokehouse.streaming.sources import raw_table_stream
-    source = raw_table_stream(spark, folder, "crm_cust_info", "crm_cust_info.parquet")
+    source = raw_table_stream(spark, folder, "crm_cust_info")
     return customers.stream_latest_customers(source, _warehouse(spark, folder),
                                              _checkpoint(spark, folder, "latest_customers"))
 

@@ -61,7 +61,8 @@ def test_one_dimension_alone_keeps_every_sale_at_its_customer(spark, sf_small, t
 
 @pytest.mark.parametrize("name, table", [("stream_daily_sales", "crm_sales_details"),
                                          ("stream_ingest_deliveries", "extract_lines"),
-                                         ("stream_silver_sales", "crm_sales_details")])
+                                         ("stream_silver_sales", "crm_sales_details"),
+                                         ("stream_latest_customers", "crm_cust_info")])
 def test_streams_read_a_table_of_part_files(spark, sf_small, tmp_path, name, table):
     spark.read.parquet(table_path(sf_small, table)).repartition(3).write.parquet(table_path(str(tmp_path), table))
 
