@@ -37,16 +37,10 @@ def parse_yyyymmdd(col: Column | str) -> Column:
     """An integer date ``yyyymmdd`` as a date.
 
     NULL when the value is NULL or 0, when its decimal text is not eight
-    characters long or when it is not a real calendar date.  Built from
-    integer arithmetic (no text formatting or parsing): a value is valid when
-    it has eight digits, its month is 1-12 and its day exists in that month.
+    characters long or when it is not a real calendar date.  The expression is
+    short on purpose: a filter repeats it for each use of a date, and Java runs
+    very long generated methods without compiling them.
     """
     c = _col(col)
-    year = ((c - c % 10000) / 10000).cast("int")
-    month = (((c - c % 100) / 100) % 100).cast("int")
-    day = (c % 100).cast("int")
-    eight_digits = c.between(10000000, 99999999)
-    valid_month = eight_digits & month.between(1, 12)
-    first = F.when(valid_month, F.make_date(year, month, F.lit(1)))
-    return F.when(valid_month & (day >= 1) & (day <= F.dayofmonth(F.last_day(first))),
-                  F.date_add(first, day - 1))
+    year_first = F.overlay(c.cast("string"), F.lit("-"), 7, 0)  # yyyymm-dd
+    return F.when(c.between(10000000, 99999999), F.overlay(year_first, F.lit("-"), 5, 0).try_cast("date"))

@@ -20,7 +20,7 @@ from spokehouse.functions import (
     standardize_country,
 )
 from spokehouse.plans import quality, reports, silver
-from spokehouse.schemas import BRONZE_DDL
+from spokehouse.schemas import BRONZE_DDL, columns_of
 
 D = date.fromisoformat
 
@@ -49,6 +49,14 @@ def sales_rows(spark, triples, dates=(20230228, 20230228, 20230228)):
     return spark.createDataFrame(rows, BRONZE_DDL["crm_sales_details"])
 
 
+def test_date_check_stays_short_enough_to_be_compiled(spark, capsys):
+    """Java interprets methods over 8000 bytes, which makes each row many times slower."""
+    raw = spark.range(9).select(*[F.col("id").cast(kind).alias(n) for n, kind in columns_of(BRONZE_DDL["crm_sales_details"])])
+    quality.check_sales_date_order(silver.silver_crm_sales_details(raw)).explain("codegen")
+    sizes = [int(part.split(";")[0]) for part in capsys.readouterr().out.split("maxMethodCodeSize:")[1:]]
+    assert sizes and max(sizes) < 8000
+
+
 def test_amount_repair(spark):
     raw = sales_rows(spark, [c[0] for c in AMOUNT_CASES])
     out = silver.silver_crm_sales_details(raw).select("sls_sales", "sls_quantity", "sls_price").collect()
