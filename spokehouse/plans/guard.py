@@ -13,12 +13,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from spokehouse import DEFAULT_AS_OF
-from spokehouse.operators import materialize
+from spokehouse.operators import store
 from spokehouse.plans.checks import summarize, table_checks
 from spokehouse.plans.gold import build_gold
-from spokehouse.plans.history import keep_by_load, load_names, raw_tables_of
+from spokehouse.plans.history import keep_by_load, load_names, raw_tables_of, split_by_load
 from spokehouse.plans.silver import build_silver
 from spokehouse.schemas import RAW_TABLES
+from spokehouse.sources import RawTables
 from spokehouse.sources.warehouse import Warehouse
 
 LAYER = "accepted"
@@ -31,12 +32,10 @@ def measure_loads(warehouse: Warehouse, lines: DataFrame, as_of: date = DEFAULT_
 
     A load is measured once and its figures are kept.
     """
-    def measure(load: str) -> DataFrame:
-        raw = raw_tables_of(lines, load)
-        # these three are read by several checks each; the lines of sales are parsed once
-        raw = replace(raw, crm_sales_details=materialize(raw.crm_sales_details))
+    def measure(raw: RawTables) -> DataFrame:
         silver = build_silver(raw, as_of)
-        silver = replace(silver, crm_cust_info=materialize(silver.crm_cust_info), crm_prd_info=materialize(silver.crm_prd_info))
+        # these two are read by several checks each
+        silver = replace(silver, crm_cust_info=store(silver.crm_cust_info), crm_prd_info=store(silver.crm_prd_info))
         return summarize(raw.as_dict() | table_checks(raw, silver, as_of)).toDF("measure", "rows")
 
     return keep_by_load(warehouse, "load_measures", lines, MEASURES, measure)
@@ -71,6 +70,6 @@ def guarded_refresh(warehouse: Warehouse, lines: DataFrame, as_of: date = DEFAUL
         published = None
     if newest != published and newest in load_names(lines):
         source = lines.sparkSession.createDataFrame([(newest,)], "load_name string")
-        gold = build_gold(build_silver(raw_tables_of(lines, newest), as_of))
+        gold = build_gold(build_silver(raw_tables_of(split_by_load(lines, [newest]), newest), as_of))
         warehouse.publish_set(LAYER, gold.as_dict() | {"source_load": source})
     return lines.sparkSession.createDataFrame(decisions, DECISIONS)

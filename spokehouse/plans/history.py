@@ -8,7 +8,7 @@ those names, one for each load, are ever collected.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from hashlib import sha256
 
@@ -16,17 +16,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse import DEFAULT_AS_OF
-from spokehouse.operators import materialize, number_rows
+from spokehouse.operators import materialize, number_rows, store
 from spokehouse.plans.checks import run_checks, summarize
 from spokehouse.plans.gold import GoldTables, build_gold
 from spokehouse.plans.silver import SilverTables, build_silver, silver_crm_cust_info, silver_crm_sales_details
 from spokehouse.schemas import BRONZE_DDL, RAW_TABLES, columns_of
+from spokehouse.session import scratch_root
 from spokehouse.sources import RawTables
-from spokehouse.sources.extract import REASON, bronze_from_lines, comparable_rows, parse_lines
+from spokehouse.sources.extract import LINE_COLUMNS, REASON, bronze_from_lines, comparable_rows, parse_lines, table_for_file
 from spokehouse.sources.warehouse import Warehouse, new_version
 
 DETAILS = {"customer_number": "cst_key", "first_name": "cst_firstname", "last_name": "cst_lastname",
            "marital_status": "cst_material_status", "gender": "cst_gndr", "create_date": "cst_create_date"}
+LOAD_FOLDER, TABLE_FOLDER = "_of_load", "_of_table"
 HISTORY_COLUMNS = ["customer_key", "customer_id", *DETAILS, "valid_from", "valid_to"]
 
 
@@ -172,24 +174,35 @@ class LoadLayers:
     as_of: date
 
 
-def raw_tables_of(lines: DataFrame, load: str) -> RawTables:
-    """The raw tables of one load; a table without a file is empty."""
-    mine = lines.where(load_of() == load)
-    return RawTables(**{t: bronze_from_lines(mine, t) for t in RAW_TABLES})
+def raw_tables_of(split: DataFrame, load: str) -> RawTables:
+    """The raw tables of one load of ``split_by_load``, parsed once; a table without a file is empty."""
+    mine = split.where(F.col(LOAD_FOLDER) == load)
+    return RawTables(**{t: store(bronze_from_lines(mine.where(F.col(TABLE_FOLDER) == t), t)) for t in RAW_TABLES})
+
+
+def split_by_load(lines: DataFrame, loads: list[str]) -> DataFrame:
+    """The lines of ``loads``, stored so that reading one load or one table of it leaves out all others."""
+    path = scratch_root(lines.sparkSession, "loads")
+    lines.where(load_of().isin(loads)).select(*LINE_COLUMNS, load_of().alias(LOAD_FOLDER),
+                                              table_for_file(F.col("file_name")).alias(TABLE_FOLDER)) \
+        .write.partitionBy(LOAD_FOLDER, TABLE_FOLDER).parquet(path)
+    return lines.sparkSession.read.schema(f"file_name string, line_no bigint, line string, {LOAD_FOLDER} string, "
+                                          f"{TABLE_FOLDER} string").parquet(path)
 
 
 def keep_by_load(warehouse: Warehouse, table: str, lines: DataFrame, ddl: str,
-                 summarise: Callable[[str], DataFrame]) -> DataFrame:
+                 summarise: Callable[[RawTables], DataFrame]) -> DataFrame:
     """Summarise every load in ``lines`` that ``quality/<table>`` lacks, and return the summaries of all loads.
 
     A summary is written as one version, and an interrupted one is never read, so each load has exactly one.
     """
     root = f"{warehouse.root}/quality/{table}"
-    for name in load_names(lines):
-        folder = f"{root}/{sha256(name.encode()).hexdigest()[:16]}"
-        if not warehouse.latest_version(folder):
-            summary = summarise(name).select(F.lit(name).alias("load_name"), "*")
-            warehouse.write_version(summary.coalesce(1), f"{folder}/{new_version()}")
+    folders = {name: f"{root}/{sha256(name.encode()).hexdigest()[:16]}" for name in load_names(lines)}
+    missing = [name for name, folder in folders.items() if not warehouse.latest_version(folder)]
+    split = split_by_load(lines, missing) if missing else None
+    for name in missing:
+        summary = summarise(raw_tables_of(split, name)).select(F.lit(name).alias("load_name"), "*")
+        warehouse.write_version(summary.coalesce(1), f"{folders[name]}/{new_version()}")
     versions = {f: warehouse.latest_version(f"{root}/{f}") for f in warehouse.children(root)}
     paths = [f"{root}/{folder}/{version}" for folder, version in versions.items() if version]
     return lines.sparkSession.read.schema(ddl).parquet(*paths) if paths else lines.sparkSession.createDataFrame([], ddl)
@@ -198,11 +211,13 @@ def keep_by_load(warehouse: Warehouse, table: str, lines: DataFrame, ddl: str,
 def update_quality_history(warehouse: Warehouse, lines: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Check every load that the stored quality history lacks, append its summary, and return the history.
 
-    Each load is parsed, cleansed and checked by itself.
+    Each load is cleansed and checked by itself.  What several checks read is computed once.
     """
-    def summarise(load: str) -> DataFrame:
-        raw = raw_tables_of(lines, load)
+    def summarise(raw: RawTables) -> DataFrame:
         silver = build_silver(raw, as_of)
-        return summarize(run_checks(LoadLayers(raw, silver, build_gold(silver), as_of)))
+        silver = replace(silver, crm_cust_info=store(silver.crm_cust_info), crm_prd_info=store(silver.crm_prd_info))
+        gold = build_gold(silver)
+        gold = replace(gold, fact_sales=store(gold.fact_sales))
+        return summarize(run_checks(LoadLayers(raw, silver, gold, as_of)))
 
     return keep_by_load(warehouse, "by_load", lines, "load_name string, check_name string, offending_rows bigint", summarise)
