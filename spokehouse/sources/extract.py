@@ -69,8 +69,9 @@ def _field_value(text: Column, kind: str) -> tuple[Column, Column]:
 def _split_lines(lines: DataFrame) -> DataFrame:
     """The lines without headers and blank ones, and their fields."""
     text = F.regexp_replace(F.col("line"), r"\r\z", "")
-    return lines.where(F.col("line_no") != 1).select(*LINE_COLUMNS, text.alias("_text")) \
-        .where(F.col("_text") != "").withColumn("_fields", F.split(F.col("_text"), ",", -1))
+    # exploding an array of one keeps later filters from splitting the line again for each field that they read
+    return lines.where((F.col("line_no") != 1) & ~F.col("line").isin("", "\r")) \
+        .select(*LINE_COLUMNS, F.explode(F.array(F.split(text, ",", -1))).alias("_fields"))
 
 
 def _typed(table: str) -> tuple[list[Column], Column]:
@@ -125,7 +126,8 @@ def comparable_rows(lines: DataFrame) -> DataFrame:
     typed = {table: _typed(table) for table in EXTRACT_FILES}
     return _split_lines(lines).select(
         "file_name", table_for_file(F.col("file_name")).alias("table_name"),
-        _of_its_table({t: F.when(reason.isNull(), F.to_json(F.struct(*values))) for t, (values, reason) in typed.items()})
+        F.explode(F.array(_of_its_table(
+            {t: F.when(reason.isNull(), F.to_json(F.struct(*values))) for t, (values, reason) in typed.items()})))
         .alias("row")).where(F.col("row").isNotNull())
 
 
