@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse import DEFAULT_AS_OF
-from spokehouse.operators import materialize
+from spokehouse.operators import store
 from spokehouse.plans import gold as gold_plans
 from spokehouse.plans import quality, reconcile, reports
 from spokehouse.plans import silver as silver_plans
@@ -79,12 +79,12 @@ class Load:
 
     def store_fact(self) -> Load:
         """Compute the fact once, for jobs that read it several times."""
-        self._gold = replace(self.gold, fact_sales=materialize(self.gold.fact_sales))
+        self._gold = replace(self.gold, fact_sales=store(self.gold.fact_sales))
         return self
 
     def store_layers(self) -> Load:
         """Compute the cleansed tables and the fact once, for jobs that read them several times."""
-        self._silver = SilverTables(**{name: materialize(rows) for name, rows in self.silver.as_dict().items()})
+        self._silver = SilverTables(**{name: store(rows) for name, rows in self.silver.as_dict().items()})
         return self.store_fact()
 
     def report_customers(self) -> DataFrame:
