@@ -307,7 +307,7 @@ def check_product_number_unique_gold(spark: SparkSession, folder: str) -> DataFr
 
 
 def check_fact_orphans(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    gold = Load(spark, folder, as_of).gold
+    gold = Load(spark, folder, as_of).store_fact().gold
     return quality.check_fact_orphans(gold.fact_sales, gold.dim_customers, gold.dim_products)
 
 

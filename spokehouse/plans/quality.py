@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spokehouse import DEFAULT_AS_OF
 from spokehouse.functions import has_outer_spaces, match_key
-from spokehouse.operators import broadcast_if_small, left_lookup
+from spokehouse.operators import broadcast_if_small, left_lookup, materialize
 
 OLDEST_BIRTHDATE = date(1924, 1, 1)
 RAW_DATE_MIN = 19000101
@@ -168,9 +168,17 @@ def check_product_number_unique_gold(products: DataFrame) -> DataFrame:
 
 
 def check_fact_orphans(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Fact lines without a customer or without a product, a NULL key included."""
-    c = customers.select(F.col("customer_key").alias("_ck"), F.lit(True).alias("_has_c")).distinct()
-    p = products.select(F.col("product_key").alias("_pk"), F.lit(True).alias("_has_p")).distinct()
-    with_customer = left_lookup(fact, "customer_key", broadcast_if_small(c), "_ck", ["_has_c"], unique=True)
-    looked_up = left_lookup(with_customer, "product_key", broadcast_if_small(p), "_pk", ["_has_p"], unique=True)
-    return looked_up.where(F.col("_has_c").isNull() | F.col("_has_p").isNull()).select(*fact.columns)
+    """Fact lines without a customer or without a product, a NULL key included.
+
+    The distinct keys of the fact are compared with the dimensions.  The few
+    that are missing there then select the lines, so the lines themselves aren't shuffled.
+    """
+    marked = fact
+    for key, dimension in (("customer_key", customers), ("product_key", products)):
+        lost = materialize(left_unmatched(fact.where(F.col(key).isNotNull()).select(key).distinct(), F.col(key),
+                                          dimension, F.col(key)))
+        lost = lost.select(F.col(key).alias(f"_{key}"), F.lit(True).alias(f"_lost_{key}"))
+        marked = left_lookup(marked, key, broadcast_if_small(lost), f"_{key}", [f"_lost_{key}"], unique=True)
+    orphan = F.col("customer_key").isNull() | F.col("product_key").isNull() \
+        | F.col("_lost_customer_key").isNotNull() | F.col("_lost_product_key").isNotNull()
+    return marked.where(orphan).select(*fact.columns)
