@@ -7,11 +7,11 @@ small before anything is joined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions import calendar_months, match_key
-from spokehouse.operators import left_lookup
+from spokehouse.operators import left_lookup, store
 
 
 def customer_retention(sales: DataFrame) -> DataFrame:
@@ -71,17 +71,22 @@ def products_bought_together(sales: DataFrame) -> DataFrame:
     Lift compares the common orders with those expected if both products were
     ordered independently; above 1 they attract each other.
     """
-    items = sales.where(F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull()) \
-        .select(match_key("sls_ord_num").alias("_order"), match_key("sls_prd_key").alias("_product")).distinct()
-    pairs = items.withColumnRenamed("_product", "product_a") \
-        .join(items.withColumnRenamed("_product", "product_b"), "_order") \
-        .where(F.col("product_a") < F.col("product_b")) \
-        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
-    per_product = items.groupBy("_product").agg(F.count(F.lit(1)).alias("_orders"))
-    orders = items.agg(F.count_distinct("_order")).scalar()
+    baskets = sales.where(F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull()) \
+        .groupBy(match_key("sls_ord_num").alias("_order")) \
+        .agg(F.collect_set(match_key("sls_prd_key")).alias("_products"))
+    seen = Observation("orders")
+    # a product paired with itself tells in how many orders it is, so the lines are read and shuffled once
+    counted = store(baskets.observe(seen, F.count(F.lit(1)).alias("orders"))
+                    .select(F.explode("_products").alias("product_a"), "_products")
+                    .select("product_a", F.explode("_products").alias("product_b"))
+                    .where(F.col("product_a") <= F.col("product_b"))
+                    .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")))
+    orders = F.lit(seen.get["orders"])
+    pairs = counted.where(F.col("product_a") < F.col("product_b"))
+    per_product = counted.where(F.col("product_a") == F.col("product_b"))
     for side in ("a", "b"):
-        pairs = pairs.join(per_product.select(F.col("_product").alias(f"product_{side}"),
-                                              F.col("_orders").alias(f"orders_{side}")), f"product_{side}")
+        pairs = pairs.join(per_product.select(F.col("product_a").alias(f"product_{side}"),
+                                              F.col("orders_together").alias(f"orders_{side}")), f"product_{side}")
     expected = F.col("orders_a").cast("double") * F.col("orders_b")
     return pairs.select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
                         (F.col("orders_together").cast("double") * orders / expected).alias("lift"))
