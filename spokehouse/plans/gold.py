@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions import match_key
 from spokehouse.functions.codes import NOT_AVAILABLE
-from spokehouse.operators import broadcast_if_small, left_lookup, number_rows
+from spokehouse.operators import broadcast_if_small, left_lookup, number_rows, shared_lookup, shares_of
 from spokehouse.plans.silver import SilverTables
 
 CUSTOMER_COLUMNS = ["customer_id", "customer_number", "first_name", "last_name", "country",
@@ -25,6 +25,7 @@ PRODUCT_COLUMNS = ["product_id", "product_number", "product_name", "category_id"
                    "subcategory", "maintenance", "cost", "product_line", "start_date"]
 FACT_COLUMNS = ["order_number", "product_key", "customer_key", "order_date", "shipping_date", "due_date",
                 "sales_amount", "quantity", "price"]
+_DEALS = 1 << 15
 
 
 def customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
@@ -95,15 +96,21 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     """Cleansed sales lines with surrogate keys instead of natural keys.
 
     Unmatched lines keep a NULL key; a repeated dimension row repeats the
-    line.  The sales lines are read once.  A dimension whose keys are measured
-    to be small is broadcast; otherwise the join shuffles, and adaptive
-    execution splits hot customers or products.
+    line.  The join reads the sales lines once.  A dimension whose keys are measured
+    to be small is broadcast; otherwise the lines are dealt to as many tasks as they
+    fill, those of a hot customer or product to several.
     """
     s = sales.withColumn("_p_key", match_key("sls_prd_key"))
     p = products.select(match_key("product_number").alias("_d_key"), "product_key")
     c = customers.select(F.col("customer_id").alias("_c_id"), "customer_key")
-    with_product = left_lookup(s, "_p_key", broadcast_if_small(p), "_d_key", ["product_key"], unique=True)
-    joined = left_lookup(with_product, "sls_cust_id", broadcast_if_small(c), "_c_id", ["customer_key"], unique=True)
+    # drawn while the lines are read, so a task that runs again deals them as before
+    joined = s.withColumn("_deal", (F.rand(7) * _DEALS).cast("int"))
+    for key, side, side_key, value in (("_p_key", p, "_d_key", "product_key"), ("sls_cust_id", c, "_c_id", "customer_key")):
+        small = broadcast_if_small(side)
+        if small is side:
+            joined = shared_lookup(joined, key, side, side_key, [value], shares_of(s, key), "_deal")
+        else:
+            joined = left_lookup(joined, key, small, side_key, [value], unique=True)
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
