@@ -39,6 +39,7 @@ class Load:
         self._raw: RawTables | None = None
         self._silver: SilverTables | None = None
         self._gold: GoldTables | None = None
+        self._fact_stored = False
         self._customers: tuple[DataFrame, int] | None = None
         self._products: tuple[DataFrame, int] | None = None
 
@@ -79,7 +80,9 @@ class Load:
 
     def store_fact(self) -> Load:
         """Compute the fact once, for jobs that read it several times."""
-        self._gold = replace(self.gold, fact_sales=store(self.gold.fact_sales))
+        if not self._fact_stored:
+            self._gold = replace(self.gold, fact_sales=store(self.gold.fact_sales))
+            self._fact_stored = True
         return self
 
     def store_layers(self) -> Load:
@@ -88,11 +91,12 @@ class Load:
         return self.store_fact()
 
     def report_customers(self) -> DataFrame:
-        return reports.report_customers(self.gold.fact_sales, self.gold.dim_customers, self.as_of,
-                                        self.as_written)
+        gold = self.store_fact().gold
+        return reports.report_customers(gold.fact_sales, gold.dim_customers, self.as_of, self.as_written)
 
     def report_products(self) -> DataFrame:
-        return reports.report_products(self.gold.fact_sales, self.gold.dim_products, self.as_of)
+        gold = self.store_fact().gold
+        return reports.report_products(gold.fact_sales, gold.dim_products, self.as_of)
 
 
 def _raw(spark: SparkSession, folder: str, name: str) -> DataFrame:

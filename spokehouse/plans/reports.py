@@ -4,9 +4,10 @@ The fact is aggregated per surrogate key *before* it meets a dimension.
 Within one load every non-NULL fact key exists exactly once in its
 dimension, so this equals joining first and grouping by the dimension
 attributes, but the join then touches one row per customer or product
-instead of every sales line.  Sums are combined on the map side, and the
-exact distinct counts are planned by Spark as two aggregation steps, so a
-customer holding a large share of all lines never lands whole in one task.
+instead of every sales line.  The lines are dealt to as many tasks as they fill,
+and those of a customer holding a large share of all lines to several
+(``operators.aggregate_by_key``).  It reads the fact several times, so pass a
+stored one.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from spokehouse import DEFAULT_AS_OF
 from spokehouse.functions import calendar_months, truncating_div, year_difference
+from spokehouse.operators import aggregate_by_key
 
 AGE_GROUPS = [(20, "Under 20"), (30, "20-29"), (40, "30-39"), (50, "40-49")]
 AGE_GROUP_OTHER = "50 and above"
@@ -107,15 +109,14 @@ def product_measures(fact: DataFrame) -> DataFrame:
     # decimal quotients are off by less than 1e-11, and so is their mean
     unit = F.when(F.col("quantity") != 0,
                   F.col("sales_amount").cast("decimal(20,0)") / F.col("quantity").cast("decimal(10,0)"))
-    return _dated(fact).groupBy("product_key").agg(
+    counts = {"total_orders": "order_number", "total_customers": "customer_key"}
+    return aggregate_by_key(_dated(fact), "product_key", counts, [
         F.min("order_date").alias("first_sale_date"),
         F.max("order_date").alias("last_sale_date"),
-        F.count_distinct("order_number").alias("total_orders"),
         F.sum("sales_amount").alias("total_sales"),
         F.sum("quantity").alias("total_quantity_sold"),
-        F.count_distinct("customer_key").alias("total_customers"),
         F.avg(unit).alias("_avg_unit_price"),
-    )
+    ])
 
 
 def round_half_away(col: str, digits: int) -> F.Column:

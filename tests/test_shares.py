@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokehouse.operators import aggregate_by_key, left_lookup, shared_lookup, shares, shares_of
-from spokehouse.plans import gold
+from spokehouse.plans import gold, reports
 
 
 @pytest.fixture
@@ -63,3 +63,12 @@ def test_aggregate_by_key_equals_plain_counts(small_tasks, lines):
     assert got.schema == expected.schema
     assert got.count() == expected.count()
     assert got.exceptAll(expected).isEmpty()
+
+
+def test_reports_deal_lines_to_as_many_tasks_as_they_fill(spark, small_tasks):
+    fact = spark.range(20_000).selectExpr(
+        "concat('S', id) AS order_number", "id % 400 AS product_key", "id % 3000 AS customer_key",
+        "date'2024-01-05' AS order_date", "1 AS sales_amount", "1 AS quantity")
+    for measures in (reports.product_measures(fact),):
+        plan = measures._jdf.queryExecution().executedPlan().toString()
+        assert ", 20), REPARTITION_BY_NUM" in plan
