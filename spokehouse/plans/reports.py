@@ -52,14 +52,13 @@ def _dated(fact: DataFrame) -> DataFrame:
 
 def customer_measures(fact: DataFrame) -> DataFrame:
     """Per customer_key over dated lines: orders, products, totals, first and last order."""
-    return _dated(fact).groupBy("customer_key").agg(
-        F.count_distinct("order_number").alias("total_orders"),
+    counts = {"total_orders": "order_number", "total_products": "product_key"}
+    return aggregate_by_key(_dated(fact), "customer_key", counts, [
         F.sum("sales_amount").alias("total_sales"),
         F.sum("quantity").alias("total_quantity"),
-        F.count_distinct("product_key").alias("total_products"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
-    )
+    ])
 
 
 def report_customers(fact: DataFrame, customers: DataFrame, as_of: date = DEFAULT_AS_OF,

@@ -69,6 +69,6 @@ def test_reports_deal_lines_to_as_many_tasks_as_they_fill(spark, small_tasks):
     fact = spark.range(20_000).selectExpr(
         "concat('S', id) AS order_number", "id % 400 AS product_key", "id % 3000 AS customer_key",
         "date'2024-01-05' AS order_date", "1 AS sales_amount", "1 AS quantity")
-    for measures in (reports.product_measures(fact),):
+    for measures in (reports.customer_measures(fact), reports.product_measures(fact)):
         plan = measures._jdf.queryExecution().executedPlan().toString()
         assert ", 20), REPARTITION_BY_NUM" in plan
