@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions import calendar_months, match_key
-from spokehouse.operators import left_lookup, store
+from spokehouse.operators import broadcast_if_small, left_lookup, shared_lookup, shares_of, store
 
 
 def customer_retention(sales: DataFrame) -> DataFrame:
@@ -95,13 +95,25 @@ def products_bought_together(sales: DataFrame) -> DataFrame:
 def report_customers_by_country(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Customers, orders and dated sales per country of the customer dimension.
 
-    Customers without a country and lines without a customer share the NULL row.
+    Customers without a country and lines without a customer share the NULL row.  Orders are dealt to as many
+    tasks as the lines fill.  The fact is read twice, so pass a stored one.
     """
-    baskets = fact.where(F.col("order_date").isNotNull()) \
-        .groupBy("customer_key", match_key("order_number").alias("_order")).agg(F.sum("sales_amount").alias("_sales"))
+    dated = fact.where(F.col("order_date").isNotNull())
+    shares = shares_of(dated, "customer_key")
+    order = match_key("order_number")
+    baskets = dated.select("customer_key", order.alias("_order"), "sales_amount") \
+        .repartition(shares.tasks, "customer_key", "_order") \
+        .groupBy("customer_key", "_order").agg(F.sum("sales_amount").alias("_sales")) \
+        .withColumn("_deal", F.pmod(F.hash("_order"), F.lit(1 << 15)))
     countries = customers.select("customer_key", "country")
-    bought = baskets.join(countries, "customer_key", "left").groupBy("country") \
-        .agg(F.lit(0).cast("bigint").alias("total_customers"), F.count_distinct("_order").alias("total_orders"),
+    small = broadcast_if_small(countries)
+    if small is countries:
+        located = shared_lookup(baskets, "customer_key", countries, "customer_key", ["country"], shares, "_deal")
+    else:
+        located = left_lookup(baskets, "customer_key", small, "customer_key", ["country"], unique=True)
+    bought = located.select("country", "_order", "_sales").repartition(shares.tasks, "country", "_order") \
+        .groupBy("country", "_order").agg(F.sum("_sales").alias("_sales")).groupBy("country") \
+        .agg(F.lit(0).cast("bigint").alias("total_customers"), F.count("_order").alias("total_orders"),
              F.sum("_sales").alias("total_sales"))
     living = customers.groupBy("country").agg(
         F.count_distinct("customer_id").alias("total_customers"), F.lit(0).cast("bigint").alias("total_orders"),

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokehouse.operators import aggregate_by_key, left_lookup, shared_lookup, shares, shares_of
-from spokehouse.plans import gold, reports
+from spokehouse.plans import gold, insights, reports
 
 
 @pytest.fixture
@@ -72,3 +72,15 @@ def test_reports_deal_lines_to_as_many_tasks_as_they_fill(spark, small_tasks):
     for measures in (reports.customer_measures(fact), reports.product_measures(fact)):
         plan = measures._jdf.queryExecution().executedPlan().toString()
         assert ", 20), REPARTITION_BY_NUM" in plan
+
+
+def test_country_report_counts_each_order_once(spark, small_tasks, monkeypatch):
+    monkeypatch.setattr(insights, "broadcast_if_small", lambda side: side)
+    # customer 0 has half of the lines; every order has two lines
+    fact = spark.range(20_000).selectExpr(
+        "concat('S', id div 2) AS order_number", "if(id div 2 % 2 = 0, 0, id div 2 % 1000) AS customer_key",
+        "date'2024-01-05' AS order_date", "1 AS sales_amount")
+    customers = spark.range(1000).selectExpr("id AS customer_key", "id AS customer_id", "if(id = 0, 'A', 'B') AS country")
+    report = insights.report_customers_by_country(fact, customers)
+    assert ", 20), REPARTITION_BY_NUM" in report._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, report.collect())) == [("A", 1, 5000, 10_000), ("B", 999, 5000, 10_000)]
