@@ -8,10 +8,12 @@ those names, one for each load, are ever collected.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from datetime import date
 from hashlib import sha256
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ from spokehouse.sources.warehouse import Warehouse, new_version
 
 DETAILS = {"customer_number": "cst_key", "first_name": "cst_firstname", "last_name": "cst_lastname",
            "marital_status": "cst_material_status", "gender": "cst_gndr", "create_date": "cst_create_date"}
+LOADS_AT_A_TIME = 4
 LOAD_FOLDER, TABLE_FOLDER = "_of_load", "_of_table"
 HISTORY_COLUMNS = ["customer_key", "customer_id", *DETAILS, "valid_from", "valid_to"]
 
@@ -195,14 +198,19 @@ def keep_by_load(warehouse: Warehouse, table: str, lines: DataFrame, ddl: str,
     """Summarise every load in ``lines`` that ``quality/<table>`` lacks, and return the summaries of all loads.
 
     A summary is written as one version, and an interrupted one is never read, so each load has exactly one.
+    Several loads are summarised at a time, since each of them is a long row of jobs that leave most cores idle.
     """
     root = f"{warehouse.root}/quality/{table}"
     folders = {name: f"{root}/{sha256(name.encode()).hexdigest()[:16]}" for name in load_names(lines)}
     missing = [name for name, folder in folders.items() if not warehouse.latest_version(folder)]
     split = split_by_load(lines, missing) if missing else None
-    for name in missing:
+
+    def keep(name: str) -> None:
         summary = summarise(raw_tables_of(split, name)).select(F.lit(name).alias("load_name"), "*")
         warehouse.write_version(summary.coalesce(1), f"{folders[name]}/{new_version()}")
+
+    with ThreadPoolExecutor(LOADS_AT_A_TIME) as pool:
+        list(pool.map(inheritable_thread_target(lines.sparkSession)(keep), missing))
     versions = {f: warehouse.latest_version(f"{root}/{f}") for f in warehouse.children(root)}
     paths = [f"{root}/{folder}/{version}" for folder, version in versions.items() if version]
     return lines.sparkSession.read.schema(ddl).parquet(*paths) if paths else lines.sparkSession.createDataFrame([], ddl)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from threading import Barrier
+
 import pytest
 
 from spokehouse.plans.guard import guarded_refresh
+from spokehouse.plans.history import keep_by_load
 from spokehouse.sources.warehouse import Warehouse
 
 CUSTOMERS = [f"{i},AW{i},Ann,Ash,S,F,2020-01-01" for i in range(1, 9)]
@@ -49,3 +52,15 @@ def test_refused_and_repeated_loads_change_no_published_table(spark, warehouse):
 
 def test_no_lines(spark, warehouse):
     assert guarded_refresh(warehouse, lines_of(spark)).isEmpty()
+
+
+def test_loads_are_summarised_side_by_side(spark, warehouse):
+    both = Barrier(2, timeout=60)
+
+    def summarise(raw):
+        both.wait()  # fails unless the other load is being summarised too
+        return raw.crm_cust_info.groupBy().count()
+
+    kept = keep_by_load(warehouse, "customers", lines_of(spark, "2024-01", "2024-02"), "load_name string, count bigint",
+                        summarise)
+    assert sorted(map(tuple, kept.collect())) == [("2024-01", 8), ("2024-02", 3)]
